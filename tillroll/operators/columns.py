@@ -1,0 +1,13 @@
+"""Control over where an expensive column is evaluated."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like ``withColumn``, but the value is computed exactly here and once per row.
+
+    Catalyst copies a column's expression into every filter on it and pushes that filter towards
+    the scan, whatever the expression costs. It does neither with the output of a generator.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
