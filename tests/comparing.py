@@ -34,10 +34,11 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, "list" if pa.types.is_list(field.type) else str(field.type)) for field in table.schema]
 
 
-def assert_matches_sql(result: DataFrame, sql: str, tables: str) -> None:
-    """The result has the columns, types and rows of the statement, in any row order."""
+def assert_matches_sql(result: DataFrame, sql: str, tables: str) -> int:
+    """The result has the columns, types and rows of the statement, in any order. Returns the row count."""
     actual, expected = result.toArrow(), connect(tables).sql(sql).to_arrow_table()
     assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert all(map(_same, got, wanted)), f"{got} is not {wanted}"
+    return actual.num_rows

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.measures import or_zero
+from tillroll.functions.measures import or_zero, total
 from tillroll.operators.affinity import basket_lines
 from tillroll.operators.baskets import Baskets, Giants, both_ways
 from tillroll.sources.scratch import materialize
@@ -23,6 +23,7 @@ class CoPurchaseGraph:
     nodes: DataFrame
     edges: DataFrame
     cliques: tuple[str, ...]
+    total_strength: float
 
 
 def _with_cliques(nodes: DataFrame, giants: Giants, cliques: tuple[str, ...]) -> DataFrame:
@@ -55,4 +56,5 @@ def copurchase_graph(sales: DataFrame) -> CoPurchaseGraph:
     cliques = tuple(f"clique_{number}" for number in range(giants.count))
     if cliques:
         nodes = _with_cliques(nodes, giants, cliques)
-    return CoPurchaseGraph(materialize(nodes.where(F.col("strength") > 0)), edges, cliques)
+    nodes = materialize(nodes.where(F.col("strength") > 0))
+    return CoPurchaseGraph(nodes, edges, cliques, float(nodes.agg(total("strength")).first()[0]))
