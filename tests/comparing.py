@@ -1,6 +1,7 @@
-"""Comparing a Spark result with what DuckDB gives for the same tables."""
+"""Checking a Spark result against what DuckDB gives for the same tables, and checking its plan."""
 
 import math
+import re
 from pathlib import Path
 
 import duckdb
@@ -42,3 +43,12 @@ def assert_matches_sql(result: DataFrame, sql: str, tables: str) -> int:
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert all(map(_same, got, wanted)), f"{got} is not {wanted}"
     return actual.num_rows
+
+
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_scales(rows: DataFrame) -> None:
+    """The plan has no join without a key and no step that leaves the JVM."""
+    assert not re.findall("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", physical_plan(rows))

@@ -4,8 +4,10 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.building import SHOP_CSV, session_settings
+from tests.comparing import assert_scales
 from tests.odd_tables import write_odd_tables
 from tillroll.operators.baskets import TILE_SIZE_SETTING
 from tillroll.operators.prepare import typed_lines
@@ -43,6 +45,18 @@ def split_up(spark):
         yield
 
 
+@pytest.fixture
+def checked_plans(monkeypatch):
+    """Check the plan of every table that is written during the test, intermediate ones included."""
+    write = DataFrameWriter.parquet
+
+    def check_and_write(writer, *args, **kwargs):
+        assert_scales(writer._df)
+        write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", check_and_write)
+
+
 @pytest.fixture(scope="session")
 def small_tables():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))

@@ -15,8 +15,9 @@ from tests.building import arrow_table, as_text, line
 from tillroll.functions.csv_fields import HEADER
 from tillroll.schema import FEED_DELIVERY
 
-# The last two codes sort differently by code point and by UTF-16 unit.
-CODES = ["9", "20", "020", "20 ", "a", "A", "m", "M", "POST", "Poster", "gift_1", "giftwrap", "", "\uff5e", "\U0001f381"]
+CODES = ["9", "20", "020", "20 ", "a", "A", "m", "M", "POST", "Poster", "gift_1", "giftwrap", ""]
+# These two sort differently by code point and by UTF-16 unit.
+CODES += ["\uff5e", "\U0001f381"]
 BUNDLE = ["B1", "B2", "B3", "B4"]
 ODD_DESCRIPTIONS = [
     None,

@@ -50,7 +50,8 @@ def test_top_partners(spark, split_up, contents):
     for code in CODES:
         best = sorted((-count, other) for (one, other), count in counts.items() if one == code)[:3]
         expected += [(code, place, other, -count) for place, (count, other) in enumerate(best, start=1)]
-    assert rows_of(code_baskets(basket_sales(spark, contents)).top_partners(3), "a", "place", "b", "baskets") == expected
+    partners = code_baskets(basket_sales(spark, contents)).top_partners(3)
+    assert rows_of(partners, "a", "place", "b", "baskets") == expected
 
 
 def test_a_giant_is_never_expanded(spark):

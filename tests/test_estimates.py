@@ -68,7 +68,8 @@ def test_rfm_scores_are_close_to_equal_fifths_and_never_split_a_tie(spark, table
         assert len(set(ranked)) == len(set(values))
         for value, score in ranked:
             first, last = bisect_left(values, value) + 1, bisect_right(values, value)
-            assert math.ceil(5 * (first - slack) / len(rows)) <= score <= min(math.ceil(5 * (last + slack) / len(rows)), 5)
+            best, worst = (math.ceil(5 * place / len(rows)) for place in (first - slack, last + slack))
+            assert max(best, 1) <= score <= min(worst, 5)
 
 
 def test_percentiles_are_actual_values_near_their_place(spark, tables):

@@ -56,7 +56,7 @@ def test_other_time_formats_keep_a_time_that_daylight_saving_skips(spark):
 
 
 def test_the_start_of_an_hour_that_daylight_saving_skips(spark):
-    expected = {datetime(2024, 3, 10, 2, 30): datetime(2024, 3, 10, 2), datetime(2024, 3, 10, 9, 1): datetime(2024, 3, 10, 9)}
+    expected = {datetime(2024, 3, 10, hour, 30): datetime(2024, 3, 10, hour) for hour in (1, 2, 3, 9)}
     assert_maps(spark, lambda _: times.hour_of("value"), expected, "timestamp_ntz")
 
 

@@ -18,7 +18,7 @@ from tillroll.queries.shared_sql import BASES
 SHAPES = {
     "one pair": [["a", "b"], ["alone"]],
     "star and path": [["hub", leaf] for leaf in "abcde"] + [[f"p{number}", f"p{number + 1}"] for number in range(7)],
-    "ring of triangles": [CODES[at : at + 3] for at in range(0, 18, 3)] + [CODES[at : at + 2] for at in range(2, 17, 3)],
+    "linked triangles": [CODES[at : at + 3] for at in range(0, 18, 3)] + [CODES[at : at + 2] for at in range(2, 17, 3)],
     "giants alone": [CODES[:25], CODES[24:45], CODES[44:]],
     "giants among small baskets": mixed_baskets(2),
 }
@@ -84,7 +84,7 @@ def test_page_rank_of_odd_shapes(spark, split_up, shape):
     assert_is_page_rank(product_centrality(basket_sales(spark, SHAPES[shape])), SHAPES[shape])
 
 
-def test_page_rank_of_a_shop(spark, small_tables):
+def test_page_rank_of_a_shop(spark, small_tables, checked_plans):
     assert_is_page_rank(graph.product_centrality(spark, small_tables), stored_baskets(small_tables))
 
 
@@ -93,7 +93,7 @@ def test_communities_of_odd_shapes(spark, split_up, shape):
     assert_are_good_communities(copurchase_communities(basket_sales(spark, SHAPES[shape])), SHAPES[shape])
 
 
-def test_communities_of_a_shop(spark, small_tables):
+def test_communities_of_a_shop(spark, small_tables, checked_plans):
     assert_are_good_communities(graph.copurchase_communities(spark, small_tables), stored_baskets(small_tables))
 
 

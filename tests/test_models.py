@@ -44,7 +44,9 @@ FACTS = {
     ),
     "hourly_order_forecast": (
         ["predicted_orders"],
-        f"""{AGED}, counts AS (SELECT age, hour(invoice_ts) AS hour, count(DISTINCT invoice_no) AS n FROM aged GROUP BY ALL)
+        f"""{AGED}, counts AS (
+            SELECT age, hour(invoice_ts) AS hour, count(DISTINCT invoice_no) AS n FROM aged GROUP BY ALL
+        )
         SELECT (SELECT max(day) FROM aged) - back::INT + to_hours(clock) AS hour_start,
             coalesce((SELECT n FROM counts WHERE age = back AND hour = clock), 0) AS actual_orders,
             coalesce((SELECT n FROM counts WHERE age = 28 + back % 7 AND hour = clock), 0) AS naive_orders
@@ -52,7 +54,8 @@ FACTS = {
     ),
     "rfm_clusters": (
         ["cluster_no"],
-        f"{BASES} SELECT customer_id, recency, frequency, monetary::DOUBLE AS monetary FROM customers WHERE recency >= 0",
+        f"""{BASES} SELECT customer_id, recency, frequency, monetary::DOUBLE AS monetary
+        FROM customers WHERE recency IS NOT NULL""",
     ),
     "admin_description_classifier": (
         ["probability", "predicted_admin"],
@@ -73,19 +76,24 @@ def checked(spark, tables: str, name: str) -> pd.DataFrame:
     return rows
 
 
+def days_before_the_last_sale(lines):
+    return F.datediff(F.lit(sales_lines(lines).agg(F.max("invoice_ts")).first()[0].date()), "invoice_ts")
+
+
 def area_under_roc(outcome: pd.Series, score: pd.Series) -> float:
     positives = outcome.sum()
     return (score.rank()[outcome].sum() - positives * (positives + 1) / 2) / positives / (~outcome).sum()
 
 
 @pytest.mark.parametrize("name", FACTS)
-def test_odd_rows(spark, odd_tables, name):
+def test_odd_rows(spark, odd_tables, checked_plans, name):
     checked(spark, odd_tables, name)
 
 
 def test_repurchase_chances_rank_like_recency_and_beat_a_constant(spark, medium_tables):
     rows = checked(spark, medium_tables, "repurchase_prediction")
-    assert area_under_roc(rows.bought_again, rows.probability) >= area_under_roc(rows.bought_again, -rows.recency) - 0.03
+    by_recency = area_under_roc(rows.bought_again, -rows.recency)
+    assert area_under_roc(rows.bought_again, rows.probability) >= by_recency - 0.03
     assert ((rows.probability - rows.bought_again) ** 2).mean() < 0.8 * rows.bought_again.var(ddof=0)
 
 
@@ -104,7 +112,8 @@ def test_return_risk_ranks_at_least_like_the_products_own_record(spark, medium_t
 
 def test_the_order_forecast_beats_repeating_last_week(spark, medium_tables):
     rows = checked(spark, medium_tables, "hourly_order_forecast")
-    assert ((rows.predicted_orders - rows.actual_orders) ** 2).sum() < ((rows.naive_orders - rows.actual_orders) ** 2).sum()
+    squared_error = (rows[["predicted_orders", "naive_orders"]].sub(rows.actual_orders, axis=0) ** 2).sum()
+    assert squared_error.predicted_orders < squared_error.naive_orders
 
 
 def test_a_week_that_always_repeats_is_forecast_exactly(spark):
@@ -143,7 +152,9 @@ def test_recommendations_hit_more_often_than_best_sellers(spark, medium_tables):
     buyers = Counter(code for _, code in earlier)
     best_sellers = sorted(buyers, key=lambda code: (-buyers[code], code))
     baseline = {
-        pair for customer in known for pair in [(customer, c) for c in best_sellers if (customer, c) not in earlier][:10]
+        (customer, code)
+        for customer in known
+        for code in [code for code in best_sellers if (customer, code) not in earlier][:10]
     }
 
     rows = rows_of(models.product_recommendations(spark, medium_tables))
@@ -166,7 +177,8 @@ def test_the_classifier_makes_far_fewer_mistakes_than_the_keywords(spark, medium
     verdicts = checked(spark, medium_tables, "admin_description_classifier")
     reviews = load(spark, medium_tables, "description_labels").where("label_id % 5 = 0").dropna().toArrow().to_pandas()
     held_out = reviews.merge(verdicts)
-    assert (held_out.predicted_admin != held_out.is_admin).sum() <= (held_out.keyword_match != held_out.is_admin).sum() / 2
+    mistakes = held_out[["predicted_admin", "keyword_match"]].ne(held_out.is_admin, axis=0).sum()
+    assert mistakes.predicted_admin <= mistakes.keyword_match / 2
 
 
 def test_the_classifier_ignores_case_padding_and_held_out_reviews(spark):
@@ -181,27 +193,23 @@ def test_the_classifier_ignores_case_padding_and_held_out_reviews(spark):
 @pytest.mark.parametrize(
     ("model", "held_out_days", "columns"),
     [
-        (lambda lines: customers.repurchase_prediction(sales_lines(lines)), 90, ["customer_id", "probability"]),
-        (lambda lines: customers.future_value_prediction(sales_lines(lines)), 90, ["customer_id", "predicted_value"]),
-        (lambda lines: order_forecast.hourly_order_forecast(sales_lines(lines)), 28, ["hour_start", "predicted_orders"]),
-        (
-            lambda lines: recommendations.product_recommendations(sales_lines(lines)),
-            90,
-            ["customer_id", "stock_code", "score"],
-        ),
+        (customers.repurchase_prediction, 90, ["customer_id", "probability"]),
+        (customers.future_value_prediction, 90, ["customer_id", "predicted_value"]),
+        (order_forecast.hourly_order_forecast, 28, ["hour_start", "predicted_orders"]),
+        (recommendations.product_recommendations, 90, ["customer_id", "stock_code", "score"]),
     ],
 )
 def test_forecasts_do_not_change_with_the_held_out_days(spark, small_tables, model, held_out_days, columns):
-    lines = load_lines(spark, small_tables)
-    age = F.datediff(F.lit(sales_lines(lines).agg(F.max("invoice_ts")).first()[0].date()), "invoice_ts")
-    thinned = lines.where((age >= held_out_days) | (age == 0))
-    expected = [(*row[:-1], pytest.approx(row[-1], rel=1e-6)) for row in rows_of(model(lines), *columns)]
+    sales = sales_lines(load_lines(spark, small_tables))
+    age = days_before_the_last_sale(sales)
+    thinned = sales.where((age >= held_out_days) | (age == 0))
+    expected = [(*row[:-1], pytest.approx(row[-1], rel=1e-6)) for row in rows_of(model(sales), *columns)]
     assert rows_of(model(thinned), *columns) == expected
 
 
 def test_return_risk_does_not_change_with_recent_returns(spark, small_tables):
     lines = load_lines(spark, small_tables)
-    age = F.datediff(F.lit(sales_lines(lines).agg(F.max("invoice_ts")).first()[0].date()), "invoice_ts")
+    age = days_before_the_last_sale(lines)
     with_all, without = (
         [row[-1] for row in rows_of(return_risk.return_risk_prediction(rows))]
         for rows in (lines, lines.where((F.col("quantity") > 0) | (age >= 90)))

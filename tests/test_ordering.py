@@ -6,9 +6,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.building import frame, line, rows_of, typed
-from tillroll.operators.ordering import equal_count_bucket, with_position, with_preceding
-from tillroll.operators.value import value_concentration
+from tests.building import frame, rows_of
+from tillroll.operators.ordering import equal_count_bucket, with_position, with_preceding, with_running_share
 
 
 @pytest.fixture(scope="module")
@@ -53,6 +52,8 @@ def test_preceding_aggregates_carry_over_periods(scores, split_up, aggregate):
     assert rows_of(actual) == rows_of(scores.withColumn("so_far", aggregate("score").over(earlier)))
 
 
-def test_revenue_shares_do_not_depend_on_the_rows_per_task(spark):
-    sales = typed(spark, [line(customer_id=number, quantity=number % 4 + 1) for number in range(20)])
-    assert rows_of(value_concentration(sales, rows_per_task=3)) == rows_of(value_concentration(sales))
+def test_running_shares_do_not_depend_on_the_rows_per_task(scores):
+    scored = scores.dropna(subset=["score"])
+    in_blocks = with_running_share(scored, "score", "id", rows_per_task=3)
+    assert rows_of(in_blocks) == rows_of(with_running_share(scored, "score", "id"))
+    assert tuple(in_blocks.agg(F.min("share_before"), F.max("share_so_far")).first()) == (0, 1)

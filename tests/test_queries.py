@@ -1,21 +1,23 @@
 """Every named query gives what its SQL statement gives, on ordinary, odd and empty tables."""
 
-import sys
+from inspect import getmodule
 
 import pytest
 
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_scales
 from tillroll.queries import catalogue
 
 QUERIES = catalogue()
-STATEMENTS = {name: getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None) for name, query in QUERIES.items()}
+STATEMENTS = {name: getattr(getmodule(query), f"{name.upper()}_SQL", None) for name, query in QUERIES.items()}
 STATED = [name for name, statement in STATEMENTS.items() if statement]
 UNSTATED = [name for name, statement in STATEMENTS.items() if not statement]
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_ordinary_tables(spark, small_tables, name):
-    assert_matches_sql(QUERIES[name](spark, small_tables), STATEMENTS[name], small_tables)
+def test_ordinary_tables(spark, small_tables, checked_plans, name):
+    result = QUERIES[name](spark, small_tables)
+    assert_scales(result)
+    assert_matches_sql(result, STATEMENTS[name], small_tables)
 
 
 @pytest.mark.parametrize("name", STATED)

@@ -42,7 +42,7 @@ def test_few_folders_make_up_any_version():
 def test_a_store_inserts_updates_and_deletes_across_a_merge(spark, tmp_path):
     for version in range(1, 10):
         changes = [(None, 1), (f"new in {version}", 5), (f"new in {version - 1}", -5 if version > 1 else 0)]
-        Store(spark, tmp_path, [COUNTS]).commit({COUNTS: frame(spark, changes, COUNTS.columns)})
+        Store(spark, tmp_path, [COUNTS]).commit({COUNTS: COUNTS.folded(frame(spark, changes, COUNTS.columns))})
     reopened = Store(spark, tmp_path, [COUNTS])
     assert len(reopened.superseded_folders()) == 7
     for folder in reopened.superseded_folders():

@@ -15,7 +15,9 @@ def wall_clock_time(text: Column, fmt: str = INVOICE_TIME_FORMAT) -> Column:
     A time that daylight saving skips in the session's zone is valid and is not moved.
     """
     if fmt == INVOICE_TIME_FORMAT:
-        return F.regexp_replace(text, _INVOICE_TIME_PARTS, "$3-$1-$2$4").try_cast("timestamp_ntz")
+        # A failed cast costs Spark an exception, so text of the wrong shape is made null before it.
+        iso = F.nullif(F.regexp_replace(text, _INVOICE_TIME_PARTS, "$3-$1-$2$4"), F.lit("--"))
+        return iso.try_cast("timestamp_ntz")
     as_utc = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{fmt} X"))
     return F.timestamp_add("MICROSECOND", F.unix_micros(as_utc), F.lit("1970-01-01").cast("timestamp_ntz"))
 

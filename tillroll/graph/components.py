@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.measures import ratio
 from tillroll.operators.baskets import both_ways, code_baskets
+from tillroll.operators.layout import with_group_totals
 from tillroll.schema import PRODUCT
 from tillroll.sources.scratch import materialize
 
@@ -29,16 +30,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return links.toDF("node", "root")
         # Every node hands its higher neighbours, and then its lower ones, to the lowest that it knows.
         lifted = links.join(nodes.select(F.col("a").alias("b"), "lowest"), "b").select("a", "lowest")
-        parents = lifted.groupBy("a").agg(F.min("lowest").alias("b"))
-        links = downward(lifted.join(parents, "a").select(F.explode(F.array("a", "lowest")).alias("a"), "b"))
+        lifted = with_group_totals(lifted, "a", F.min("lowest").alias("b"))
+        links = downward(lifted.select(F.explode(F.array("a", "lowest")).alias("a"), "b"))
 
 
 def _with_code_groups(rows: DataFrame, edges: DataFrame, code_name: str, size_name: str) -> DataFrame:
     """Add the first code of the component of each row's ``stock_code``, and the component's rows."""
     roots = connected_components(edges).withColumnRenamed("node", "stock_code")
     grouped = rows.join(roots, "stock_code", "left").withColumn(code_name, F.coalesce("root", "stock_code"))
-    sizes = grouped.groupBy(code_name).agg(F.count("*").alias(size_name))
-    return grouped.join(sizes, code_name).select(*rows.columns, code_name, size_name)
+    sized = with_group_totals(grouped, code_name, F.count("*").alias(size_name))
+    return sized.select(*rows.columns, code_name, size_name)
 
 
 def copurchase_families(sales: DataFrame, min_count: int = 3, min_overlap: float = 0.1) -> DataFrame:
@@ -66,6 +67,5 @@ def product_identity_groups(sales: DataFrame) -> DataFrame:
     """
     named = sales.where((F.col("stock_code") != "") & (F.col("description") != ""))
     products = materialize(named.select(*PRODUCT).distinct())
-    first_codes = products.groupBy("description").agg(F.min("stock_code").alias("b"))
-    links = products.join(first_codes, "description").withColumnRenamed("stock_code", "a")
+    links = with_group_totals(products.toDF("a", "description"), "description", F.min("a").alias("b"))
     return _with_code_groups(products, links, "group_code", "group_size")

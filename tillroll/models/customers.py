@@ -43,7 +43,7 @@ def _standing(days: DataFrame, cutoff: int, horizon: int) -> DataFrame:
 def _features() -> list[Column]:
     missed_visits = F.col("recency") * F.col("visits") / (F.col("tenure") - F.col("recency") + 30)
     spend_per_visit = F.col("past_value") / F.col("visits")
-    return [F.log1p(value) for value in ("recency", "tenure", "visits", "recent_visits", missed_visits, spend_per_visit)]
+    return list(map(F.log1p, ["recency", "tenure", "visits", "recent_visits", missed_visits, spend_per_visit]))
 
 
 def _training_and_test(sales: DataFrame, horizon: int) -> tuple[DataFrame, DataFrame]:

@@ -28,7 +28,7 @@ def with_note_probability(descriptions: DataFrame, reviews: DataFrame) -> DataFr
     examples = reviews.dropna(subset=["description", "is_admin"]).withColumn("label", F.col("is_admin").cast("double"))
     if (constant := chance_without_contrast(examples)) is not None:
         return descriptions.withColumn("probability", F.lit(constant))
-    learner = LogisticRegression(regParam=1e-3, standardization=False, tol=1e-4, probabilityCol="chances")
+    learner = LogisticRegression(regParam=1e-3, standardization=False, tol=1e-3, maxIter=40, probabilityCol="chances")
     scored = learner.fit(_with_features(examples)).transform(_with_features(descriptions))
     return scored.select(*descriptions.columns, vector_to_array("chances")[1].alias("probability"))
 
@@ -38,7 +38,7 @@ def classify_descriptions(
 ) -> DataFrame:
     """Every description on a line or in a review, with the model's verdict beside that of the keywords.
 
-    Reviews whose ``label_id`` is a multiple of ``hold_out_every`` are left out to judge the model by.
+    Reviews whose ``label_id`` is a multiple of ``hold_out_every`` are left out to test the model on.
     """
     descriptions = lines.select("description").union(reviews.select("description")).dropna().distinct()
     training = reviews.where(F.col("label_id") % hold_out_every != 0)

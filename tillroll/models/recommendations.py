@@ -7,20 +7,25 @@ from tillroll.functions.measures import ratio
 from tillroll.functions.times import day_of
 from tillroll.models.history import with_age
 from tillroll.operators.affinity import owned_codes, proposals
-from tillroll.operators.baskets import code_baskets, spread
+from tillroll.operators.baskets import both_ways, code_baskets
+from tillroll.operators.layout import spread
 from tillroll.operators.ordering import top_per_group, with_position
 from tillroll.operators.prepare import dated
 from tillroll.sources.scratch import materialize
 
 # A product seen in few baskets says little; this many imagined lone purchases damp its advice.
 DAMPING_BASKETS = 10
+# Most pairs meet just once, by chance, and say nothing about taste.
+MIN_SHARED_BASKETS = 2
 _PLACES_PER_TASK = 10_000
 
 
 def learn_neighbours(sales: DataFrame, neighbours: int) -> DataFrame:
     """The model: each code's nearest codes with the ``chance`` that a basket with it also holds them."""
     baskets = code_baskets(sales).stored()
-    partners = baskets.top_partners(neighbours).join(baskets.item_counts().toDF("a", "baskets_a"), "a")
+    pairs = both_ways(baskets.pair_counts(MIN_SHARED_BASKETS))
+    nearest = top_per_group(pairs, neighbours, [F.desc("baskets"), "b"], ["a"])
+    partners = nearest.join(baskets.item_counts().toDF("a", "baskets_a"), "a")
     chance = ratio("baskets", F.col("baskets_a") + DAMPING_BASKETS)
     return partners.select("a", "place", "b", chance).toDF("stock_code", "place", "other_code", "chance")
 
@@ -44,7 +49,7 @@ def _best_sellers_lacking(owned: DataFrame, customers: DataFrame, k: int) -> Dat
     )
 
 
-def recommend(sales: DataFrame, k: int = 10, neighbours: int = 20) -> DataFrame:
+def recommend(sales: DataFrame, k: int = 10, neighbours: int = 10) -> DataFrame:
     """For every customer, the ``k`` codes that they are most likely to want and haven't bought.
 
     A code's score adds up its chances given each code that the customer owns, so only neighbours
@@ -71,7 +76,7 @@ def recommend(sales: DataFrame, k: int = 10, neighbours: int = 20) -> DataFrame:
 
 
 def product_recommendations(sales: DataFrame, k: int = 10, held_out_days: int = 90) -> DataFrame:
-    """:func:`recommend` from the sales before the last ``held_out_days``, which are left to judge it by."""
+    """:func:`recommend` from the sales before the last ``held_out_days``, which are left to test it on."""
     coded = dated(sales.where(F.col("stock_code").isNotNull()))
     lines = with_age(coded.select("invoice_no", "customer_id", "stock_code", day_of("invoice_ts").alias("day")), "day")
     return recommend(lines.where(F.col("age") >= held_out_days), k)

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.labels import product_label
 from tillroll.functions.measures import ratio
-from tillroll.operators.baskets import Baskets, both_ways, code_baskets, spread
+from tillroll.operators.baskets import Baskets, both_ways, code_baskets
+from tillroll.operators.layout import spread
 from tillroll.operators.ordering import top_per_group, with_position
 from tillroll.operators.prepare import dated
 from tillroll.schema import PRODUCT
@@ -24,32 +25,32 @@ def basket_items(sales: DataFrame) -> DataFrame:
     return sales.select("invoice_no", *PRODUCT).distinct()
 
 
-def product_pairs(sales: DataFrame) -> DataFrame:
-    """Every two products with different codes that share an invoice, the lower code first.
+def product_affinity(sales: DataFrame, label_len: int = 40) -> DataFrame:
+    """Every two products with different codes that share an invoice, and the number of such invoices.
 
-    Pairs outnumber lines, so they are counted on product numbers; descriptions return afterwards.
+    The lower code comes first, and ``pair_label`` reads like ``RED MUG (10A) + BLUE PLATE (20)``.
+    Pairs outnumber lines, so they are counted on product numbers; the texts are joined on afterwards.
     """
     lines = basket_lines(sales)
+    in_code_order = lines.select(*PRODUCT).distinct().orderBy(*PRODUCT)
+    label = product_label(F.col("stock_code"), F.col("description"), label_len).alias("label")
+    catalogue = materialize(in_code_order.select(F.monotonically_increasing_id().alias("number"), *PRODUCT, label))
+    # As a struct, a product without a description still equals itself.
     product = F.struct(*PRODUCT).alias("product")
-    catalogue = materialize(
-        lines.select(*PRODUCT).distinct().select(F.monotonically_increasing_id().alias("number"), product)
-    )
-    numbered = lines.select("invoice_no", product).join(catalogue, "product")
-    counts = Baskets.pack(numbered, "invoice_no", "number").pair_counts()
+    numbered = lines.select("invoice_no", product).join(catalogue.select("number", product), "product")
     return (
-        counts.join(catalogue.toDF("a", "one"), "a")
-        .join(catalogue.toDF("b", "other"), "b")
-        .where(F.col("one.stock_code") != F.col("other.stock_code"))
-        .select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"), "baskets")
-        .select("a.*", "b.*", "baskets")
-        .toDF(*PAIR_COLUMNS, "purchase_count")
+        Baskets.pack(numbered, "invoice_no", "number")
+        .pair_counts()
+        .join(catalogue.toDF("a", "item_a_code", "item_a_desc", "label_a"), "a")
+        .join(catalogue.toDF("b", "item_b_code", "item_b_desc", "label_b"), "b")
+        .where("item_a_code != item_b_code")
+        .selectExpr(*PAIR_COLUMNS, "concat(label_a, ' + ', label_b) AS pair_label", "baskets AS purchase_count")
     )
 
 
-def product_affinity(sales: DataFrame, label_len: int = 40) -> DataFrame:
-    """:func:`product_pairs` with a ``pair_label`` such as ``RED MUG (10A) + BLUE PLATE (20)``."""
-    sides = [product_label(F.col(f"{item}_code"), F.col(f"{item}_desc"), label_len) for item in ("item_a", "item_b")]
-    return product_pairs(sales).select(*PAIR_COLUMNS, F.concat_ws(" + ", *sides).alias("pair_label"), "purchase_count")
+def product_pairs(sales: DataFrame) -> DataFrame:
+    """:func:`product_affinity` without the label."""
+    return product_affinity(sales).drop("pair_label")
 
 
 def association_rules(sales: DataFrame, min_count: int = 5) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.measures import or_zero
+from tillroll.operators.layout import spread
 from tillroll.operators.ordering import top_per_group
 from tillroll.sources.scratch import materialize
 
@@ -26,11 +27,6 @@ DEFAULT_TILE_SIZE = 1000
 MAX_GIANTS = 4
 
 
-def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Shuffle rows that are about to be multiplied; adaptive execution would merge them into few tasks."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
-
-
 def both_ways(pairs: DataFrame) -> DataFrame:
     """Every row twice, the second time with ``a`` and ``b`` swapped."""
     ends = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -63,6 +59,8 @@ class Giants:
 
     def add_to(self, counts: DataFrame) -> DataFrame:
         """Complete pair counts that were taken without the giants."""
+        if not self.count:
+            return counts
         return self.with_shared(counts).select("a", "b", (F.col("baskets") + F.col("shared_giants")).alias("baskets"))
 
     def leading_pairs(self, k: int) -> DataFrame:

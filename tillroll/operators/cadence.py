@@ -9,6 +9,7 @@ from tillroll.operators.ordering import with_preceding
 from tillroll.operators.prepare import dated
 from tillroll.operators.rfm import with_recency
 from tillroll.operators.value import customer_totals
+from tillroll.sources.scratch import materialize
 
 
 def purchase_gaps(sales: DataFrame) -> DataFrame:
@@ -26,7 +27,7 @@ def purchase_gaps(sales: DataFrame) -> DataFrame:
         period=month_of("invoice_ts"),
         order=["invoice_ts"],
     )
-    return linked.where(F.col("previous_ts").isNotNull()).withColumn("gap_days", F.datediff("invoice_ts", "previous_ts"))
+    return linked.dropna(subset=["previous_ts"]).withColumn("gap_days", F.datediff("invoice_ts", "previous_ts"))
 
 
 def purchase_cadence(sales: DataFrame) -> DataFrame:
@@ -75,3 +76,27 @@ def product_reorder_cadence(sales: DataFrame) -> DataFrame:
         F.avg("gap").alias("mean_gap_days"),
         F.median("gap").alias("median_gap_days"),
     )
+
+
+def repurchase_survival(sales: DataFrame, max_purchase_no: int = 5) -> DataFrame:
+    """The share of customers who have bought again within so many ``days`` of their nth day of purchase.
+
+    A mean gap ignores everyone who has not come back. This Kaplan-Meier estimate counts them as
+    ``still_waiting`` up to the latest sale. Purchases beyond ``max_purchase_no`` join its curve.
+    Both windows hold one row per calendar day.
+    """
+    visits = materialize(dated(sales).select("customer_id", day_of("invoice_ts").alias("day")).distinct())
+    history = Window.partitionBy("customer_id").orderBy("day")
+    waits = visits.withColumns(
+        {
+            "purchase_no": F.least(F.row_number().over(history), F.lit(max_purchase_no)),
+            "next_day": F.lead("day").over(history),
+        }
+    ).withColumn("days", F.datediff(F.coalesce("next_day", visits.agg(F.max("day")).scalar()), "day"))
+    ends = waits.groupBy("purchase_no", "days").agg(
+        F.count("next_day").alias("bought_again"), F.count_if(F.col("next_day").isNull()).alias("still_waiting")
+    )
+    curve = Window.partitionBy("purchase_no")
+    at_risk = F.sum(F.col("bought_again") + F.col("still_waiting")).over(curve.orderBy(F.desc("days")))
+    not_back = F.product(1 - ratio("bought_again", "at_risk")).over(curve.orderBy("days"))
+    return ends.withColumn("at_risk", at_risk).withColumn("share_back", 1 - not_back)

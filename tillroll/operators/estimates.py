@@ -81,7 +81,7 @@ def approx_rfm_scores(sales: DataFrame, buckets: int = 5) -> DataFrame:
 
 def approx_value_percentiles(sales: DataFrame, percents: Sequence[int] = (1, 5, 25, 50, 75, 95, 99)) -> DataFrame:
     """Approximate percentiles of the metrics ``aov``, ``clv`` and ``cadence``; each is an actual value."""
-    cadences = purchase_cadence(sales).select(F.lit("cadence").alias("metric"), F.col("avg_cadence_days").alias("value"))
+    cadences = purchase_cadence(sales).selectExpr("'cadence' AS metric", "avg_cadence_days AS value")
     values = aov_clv_summary(sales).unpivot([], ["aov", "clv"], "metric", "value").unionByName(cadences)
     amounts = F.percentile_approx("value", [percent / 100 for percent in percents], PERCENTILE_ACCURACY)
     return (

@@ -35,7 +35,7 @@ def _starting_points(baskets: Baskets, frequent_pairs: DataFrame) -> DataFrame:
 
 def _advance(occurrences: DataFrame, frequent: DataFrame) -> DataFrame:
     """Move one code from ``rest`` to ``prefix``, and keep in ``rest`` what extends that to a frequent set."""
-    extensions = frequent.groupBy("prefix").agg(F.collect_list("item").alias("extensions"))
+    extensions = materialize(frequent.groupBy("prefix").agg(F.collect_list("item").alias("extensions")))
     return (
         occurrences.withColumn("item", F.explode("rest"))
         .withColumn("prefix", _grown_set())

@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.measures import or_zero, ratio
 from tillroll.sources.scratch import materialize
 
 
@@ -21,12 +22,12 @@ def number_runs(rows: DataFrame, run: Column, by: Sequence[str] = ()) -> DataFra
     """
     stored = materialize(rows.withColumns({"_run": run, "_serial": F.monotonically_increasing_id()}))
     piece = F.struct(*by, "_run").alias("_piece")
-    group = Window.partitionBy(*by).orderBy("_run")
+    group = Window.partitionBy(*by)
     runs = stored.groupBy(*by, "_run").agg(F.count("*").alias("_rows"), F.max("_serial").alias("_last"))
     offsets = runs.select(
         piece,
-        (F.sum("_rows").over(group) - F.col("_last")).alias("_offset"),
-        F.sum("_rows").over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("population"),
+        (F.sum("_rows").over(group.orderBy("_run")) - F.col("_last")).alias("_offset"),
+        F.sum("_rows").over(group).alias("population"),
     )
     placed = stored.select("*", piece).join(offsets, "_piece")
     return placed.select(*rows.columns, (F.col("_serial") + F.col("_offset")).alias("position"), "population")
@@ -88,6 +89,20 @@ def with_preceding(
     )
 
 
+def with_running_share(rows: DataFrame, amount: str, key: str, rows_per_task: int = 250_000) -> DataFrame:
+    """Rank rows by falling ``amount``, ties by ``key``, and add the running share of its total.
+
+    Adds the columns of :func:`with_position`, ``share_before`` the row and ``share_so_far`` with it.
+    """
+    ranked = with_position(rows, [F.desc(amount), key])
+    block = F.floor(F.col("position") / rows_per_task)
+    running = with_preceding(ranked, "_before", F.sum, F.col(amount), order=["position"], period=block)
+    everything = ranked.agg(F.sum(amount)).scalar()
+    before = or_zero("_before")
+    shares = {"share_before": ratio(before, everything), "share_so_far": ratio(before + F.col(amount), everything)}
+    return running.withColumns(shares).drop("_before")
+
+
 def top_per_group(rows: DataFrame, k: int, order: Sequence[Column | str], by: Sequence[str]) -> DataFrame:
     """The first ``k`` rows of every group with their ``place``.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.text import contains_any, starts_with_any
 from tillroll.functions.times import INVOICE_TIME_FORMAT, wall_clock_time
-from tillroll.operators.columns import with_computed
+from tillroll.operators.layout import with_computed
 
 
 @dataclass(frozen=True)
@@ -124,6 +124,6 @@ def product_lines(lines: DataFrame, rules: ProductRules = DEFAULT_RULES) -> Data
     return lines.where(is_product(rules))
 
 
-def product_groups(groups: DataFrame, rules: ProductRules = DEFAULT_RULES) -> DataFrame:
-    """:func:`product_lines` for rows already grouped by product: text is searched per group, not per line."""
-    return with_computed(groups, "_is_product", is_product(rules)).where("_is_product").drop("_is_product")
+def product_rows_only(rows: DataFrame, rules: ProductRules = DEFAULT_RULES) -> DataFrame:
+    """:func:`product_lines` that Spark won't move to the scan, for rows that grouping or a join has made few."""
+    return with_computed(rows, "_is_product", is_product(rules)).where("_is_product").drop("_is_product")

@@ -8,15 +8,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.measures import ratio, units_returned, units_sold
-from tillroll.functions.times import month_number, month_of
+from tillroll.functions.times import day_of, month_number, month_of
 from tillroll.operators.ordering import with_preceding
 from tillroll.operators.prepare import (
     DEFAULT_RULES,
     ProductRules,
     dated,
     is_return,
-    product_groups,
     product_lines,
+    product_rows_only,
     sales_lines,
 )
 from tillroll.schema import PRODUCT
@@ -35,7 +35,7 @@ def _volumes(lines: DataFrame, rules: ProductRules, *period: Column) -> DataFram
     groups = lines.groupBy(*PRODUCT, *period).agg(
         F.sum(units_sold()).alias("total_sold"), F.sum(units_returned()).alias("total_returned")
     )
-    return product_groups(groups, rules)
+    return product_rows_only(groups, rules)
 
 
 def _rated(volumes: DataFrame, min_sold: int, smoothing: float) -> DataFrame:
@@ -103,3 +103,31 @@ def match_returns_to_sales(lines: DataFrame, rules: ProductRules = DEFAULT_RULES
         "sale.sale_ts",
         F.datediff("invoice_ts", "sale.sale_ts").alias("days_to_return"),
     )
+
+
+def excess_returns(lines: DataFrame, rules: ProductRules = DEFAULT_RULES) -> DataFrame:
+    """Customers who by the end of some day had returned more of a code than they had bought.
+
+    ``excess_units`` is the largest such deficit. These returns inflate a product's rate and point
+    to a wrong code, a credit given twice or fraud. The window holds one row per calendar day.
+    """
+    purchase = ["customer_id", "stock_code"]
+    known = lines.where(F.col("customer_id").isNotNull())
+    returned = materialize(product_lines(known.where(is_return()), rules).select(*purchase).distinct())
+    days = (
+        dated(product_rows_only(known.join(returned, purchase, "left_semi"), rules))
+        .groupBy(*purchase, day_of("invoice_ts").alias("day"))
+        .agg(F.sum(units_sold()).alias("bought"), F.sum(units_returned()).alias("returned"))
+    )
+    deficit = F.sum(F.col("returned") - F.col("bought")).over(Window.partitionBy(*purchase).orderBy("day"))
+    return (
+        days.withColumn("deficit", deficit)
+        .groupBy(*purchase)
+        .agg(
+            F.sum("bought").alias("units_bought"),
+            F.sum("returned").alias("units_returned"),
+            F.max("deficit").alias("excess_units"),
+            F.min(F.when(F.col("deficit") > 0, F.col("day"))).alias("first_excess_day"),
+        )
+        .where(F.col("excess_units") > 0)
+    )

@@ -133,9 +133,9 @@ def _quarterly_metrics(sales: DataFrame) -> DataFrame:
         "calendar",
         lambda quarter: (quarter >= F.col("quarter")) & F.coalesce(quarter < F.col("next_active"), F.lit(True)),
     )
-    quarter_end = F.last_day(F.add_months("quarter_start", 2))
+    recency = F.datediff(F.last_day(F.add_months("quarter_start", 2)), "last_purchase").alias("recency")
     return standings.withColumn("quarter_start", F.explode(unchanged_in)).select(
-        "quarter_start", "customer_id", F.datediff(quarter_end, "last_purchase").alias("recency"), "frequency", "monetary"
+        "quarter_start", "customer_id", recency, "frequency", "monetary"
     )
 
 

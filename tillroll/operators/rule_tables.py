@@ -35,7 +35,8 @@ def rule_matches(products: DataFrame, rule_table: DataFrame) -> DataFrame:
         *(F.lit("prefix"), F.array(F.substring(code, 1, key_length))),
         *(F.lit("keyword"), character_grams(description, key_length)),
     )
-    probes = products.select("*", F.explode(keys_by_kind).alias("rule_kind", "keys")).withColumn("key", F.explode("keys"))
+    by_kind = products.select("*", F.explode(keys_by_kind).alias("rule_kind", "keys"))
+    probes = by_kind.withColumn("key", F.explode("keys"))
     matches = (
         F.when(kind == "prefix", code.startswith(literal))
         .when(kind == "keyword", description.contains(literal))

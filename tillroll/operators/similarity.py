@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.measures import ratio
 from tillroll.operators.affinity import owned_codes
 from tillroll.operators.baskets import Baskets
+from tillroll.operators.layout import with_group_totals
 from tillroll.operators.ordering import with_position
 from tillroll.sources.scratch import materialize
 
@@ -29,8 +30,8 @@ def _candidates(buyers: DataFrame, threshold: float, min_buyers: int) -> DataFra
     def still_to_follow(overlap: Column) -> Column:
         return F.floor(overlap * 2 / 3)
 
-    breadth = buyers.groupBy("customer_id").agg(F.count("*").alias("breadth"))
-    listed = with_position(buyers.join(breadth, "customer_id"), ["breadth", "customer_id"], by=["stock_code"])
+    with_breadth = with_group_totals(buyers, "customer_id", F.count("*").alias("breadth"))
+    listed = with_position(with_breadth, ["breadth", "customer_id"], by=["stock_code"])
     size, following = F.col("population"), F.col("population") - F.col("position")
     smallest_partner = F.greatest(size * threshold, F.lit(min_buyers))
     early = listed.where((size >= min_buyers) & (following >= still_to_follow(overlap_needed(size, smallest_partner))))

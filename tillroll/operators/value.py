@@ -7,13 +7,10 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.measures import as_double, mean_gap_days, ratio, total
 from tillroll.functions.times import month_number, month_of
-from tillroll.operators.ordering import with_position, with_preceding
+from tillroll.operators.ordering import with_running_share
 from tillroll.operators.prepare import dated, is_return
 from tillroll.schema import PRODUCT
 
-# How many neighbours in a ranking one task adds up.
-RUNNING_TOTAL_ROWS = 250_000
-
 
 def customer_totals(sales: DataFrame, by: Sequence[str] = ("customer_id",)) -> DataFrame:
     """``last_purchase``, ``frequency``, exact ``monetary`` and ``avg_cadence_days`` per customer.
@@ -77,20 +74,15 @@ def net_customer_value(products: DataFrame) -> DataFrame:
     )
 
 
-def value_concentration(sales: DataFrame, rows_per_task: int = RUNNING_TOTAL_ROWS) -> DataFrame:
+def value_concentration(sales: DataFrame) -> DataFrame:
     """All customers by falling lifetime value, with the running shares of customers and revenue."""
     values = customer_totals(sales).select("customer_id", F.col("monetary").alias("clv"))
-    ranked = with_position(values, [F.desc("clv"), "customer_id"])
-    running = with_preceding(
-        ranked, "clv_before", F.sum, F.col("clv"), order=["position"], period=F.floor(F.col("position") / rows_per_task)
-    )
-    revenue_so_far = F.coalesce(F.col("clv_before") + F.col("clv"), F.col("clv"))
-    return running.select(
+    return with_running_share(values, "clv", "customer_id").select(
         "customer_id",
         as_double("clv"),
         F.col("position").alias("place"),
         ratio("position", "population").alias("customer_share"),
-        ratio(revenue_so_far, ranked.agg(F.sum("clv")).scalar()).alias("revenue_share"),
+        F.col("share_so_far").alias("revenue_share"),
     )
 
 

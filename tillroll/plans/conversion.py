@@ -36,7 +36,8 @@ def load_with_quarantine(raw: DataFrame, dst: str, quarantine: str) -> DataFrame
     """
     rejected = F.col("reason").isNotNull()
     origin = ["file_name", "line_no", "raw_text"]
+    origin_if_rejected = {name: F.when(rejected, F.col(name)) for name in origin}
     with scratch_scope(raw.sparkSession):
-        checked = materialize(validate_exports(raw).withColumns({name: F.when(rejected, F.col(name)) for name in origin}))
+        checked = materialize(validate_exports(raw).withColumns(origin_if_rejected))
         write_table(checked.where(~rejected).select(INVOICE_LINE.names), dst)
         return write_table(checked.where(rejected).select(*origin, "reason"), quarantine)

@@ -28,7 +28,10 @@ class Chart(NamedTuple):
 
 
 def _histogram(result: str, shown: ChartRange) -> Chart:
-    return Chart((result,), lambda rows: distributions.distribution(rows, *shown).histogram(), "bin", None, "value_count")
+    def build(rows: DataFrame) -> DataFrame:
+        return distributions.distribution(rows, *shown).histogram()
+
+    return Chart((result,), build, "bin", None, "value_count")
 
 
 CHARTS = {

@@ -16,6 +16,7 @@ from tillroll.queries import (
     customers,
     estimates,
     graph,
+    growth,
     jobs,
     lines,
     models,
@@ -24,7 +25,8 @@ from tillroll.queries import (
     streams,
 )
 
-TOPICS = (lines, quality, customers, baskets, returns, activity, charts, graph, estimates, models, jobs, streams)
+_ANALYSES = (lines, quality, customers, growth, baskets, returns, activity, charts, graph, estimates, models)
+TOPICS = (*_ANALYSES, jobs, streams)
 
 
 def catalogue() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

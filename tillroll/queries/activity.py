@@ -11,7 +11,8 @@ def peak_purchase_hours(
     spark: SparkSession, tables: str, output: str | None = None, single_file: bool = False
 ) -> DataFrame:
     """Store the orders per hour of the day."""
-    return published(activity.peak_purchase_hours(load_sales(spark, tables)), "peak_purchase_hours", output, single_file)
+    hours = activity.peak_purchase_hours(load_sales(spark, tables))
+    return published(hours, "peak_purchase_hours", output, single_file)
 
 
 PEAK_PURCHASE_HOURS_SQL = f"{BASES} FROM hours"
@@ -21,7 +22,8 @@ def peak_purchase_days(
     spark: SparkSession, tables: str, output: str | None = None, single_file: bool = False
 ) -> DataFrame:
     """Store the orders per day of the week."""
-    return published(activity.peak_purchase_days(load_sales(spark, tables)), "peak_purchase_days", output, single_file)
+    days = activity.peak_purchase_days(load_sales(spark, tables))
+    return published(days, "peak_purchase_days", output, single_file)
 
 
 PEAK_PURCHASE_DAYS_SQL = f"{BASES} FROM weekdays"

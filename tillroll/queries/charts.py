@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import charts, distributions
-from tillroll.operators.affinity import product_affinity
 from tillroll.operators.activity import peak_purchase_days
+from tillroll.operators.affinity import product_affinity
 from tillroll.operators.cadence import purchase_cadence
 from tillroll.operators.distributions import AOV_RANGE, CADENCE_RANGE, CLV_RANGE, distribution
 from tillroll.operators.returns import return_rates
@@ -37,8 +37,10 @@ def top_product_pairs(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _stacked_sql(width: int) -> str:
-    left, right = (f"if(length({side}) > {width}, left({side}, {width - 3}) || '...', {side})" for side in ("one", "other"))
-    return f"{left} || if(other = '', '', chr(10) || '+ ' || {right})"
+    def cut(side: str) -> str:
+        return f"if(length({side}) > {width}, left({side}, {width - 3}) || '...', {side})"
+
+    return f"{cut('one')} || if(other = '', '', chr(10) || '+ ' || {cut('other')})"
 
 
 TOP_PRODUCT_PAIRS_SQL = rf"""{BASES}, ranked AS (

@@ -22,7 +22,8 @@ SNAPSHOT_TIME_SQL = f"{BASES} SELECT max(invoice_ts) AS snapshot_ts FROM sales"
 
 def rfm_metrics(spark: SparkSession, tables: str) -> DataFrame:
     """Recency, frequency and spend of every customer, without scores."""
-    return rfm.rfm_metrics(load_sales(spark, tables)).select("customer_id", "recency", "frequency", as_double("monetary"))
+    metrics = rfm.rfm_metrics(load_sales(spark, tables))
+    return metrics.select("customer_id", "recency", "frequency", as_double("monetary"))
 
 
 RFM_METRICS_SQL = f"{BASES} SELECT customer_id, recency, frequency, monetary::DOUBLE AS monetary FROM customers"
@@ -40,7 +41,9 @@ SELECT customer_id, max(invoice_ts) AS last_purchase, (DATE '2024-06-30' - last_
 FROM sales WHERE invoice_ts::DATE <= DATE '2024-06-30' GROUP BY customer_id"""
 
 
-def rfm_segmentation(spark: SparkSession, tables: str, output: str | None = None, single_file: bool = False) -> DataFrame:
+def rfm_segmentation(
+    spark: SparkSession, tables: str, output: str | None = None, single_file: bool = False
+) -> DataFrame:
     """Score every customer on recency, frequency and spend in equal fifths, and store the segments."""
     return published(rfm.rfm_segmentation(load_sales(spark, tables)), "rfm_segmentation", output, single_file)
 
@@ -93,7 +96,9 @@ SELECT rfm_segment, count(*) AS customers, sum(frequency)::BIGINT AS total_order
 FROM segments LEFT JOIN cadences USING (customer_id) GROUP BY rfm_segment"""
 
 
-def aov_clv_summary(spark: SparkSession, tables: str, output: str | None = None, single_file: bool = False) -> DataFrame:
+def aov_clv_summary(
+    spark: SparkSession, tables: str, output: str | None = None, single_file: bool = False
+) -> DataFrame:
     """Store lifetime value, orders and average order value of each customer in each country."""
     return published(value.aov_clv_summary(load_sales(spark, tables)), "aov_clv_summary", output, single_file)
 
@@ -162,8 +167,8 @@ def monthly_country_rollup(spark: SparkSession, tables: str) -> DataFrame:
 
 
 MONTHLY_COUNTRY_ROLLUP_SQL = f"""{BASES}
-SELECT ['month_country', 'month', 'country', 'total'][grouping(month_start, country) + 1] AS grain, month_start, country,
-    sum(line_total)::DOUBLE AS revenue, count(DISTINCT invoice_no) AS total_orders,
+SELECT ['month_country', 'month', 'country', 'total'][grouping(month_start, country) + 1] AS grain,
+    month_start, country, sum(line_total)::DOUBLE AS revenue, count(DISTINCT invoice_no) AS total_orders,
     count(DISTINCT customer_id) AS customers, revenue / nullif(total_orders, 0) AS aov
 FROM (SELECT *, date_trunc('month', invoice_ts)::DATE AS month_start FROM sales)
 GROUP BY CUBE (month_start, country) HAVING count(*) > 0"""
@@ -177,7 +182,9 @@ def purchase_gaps(spark: SparkSession, tables: str) -> DataFrame:
 PURCHASE_GAPS_SQL = f"{BASES} FROM gaps"
 
 
-def purchase_cadence(spark: SparkSession, tables: str, output: str | None = None, single_file: bool = False) -> DataFrame:
+def purchase_cadence(
+    spark: SparkSession, tables: str, output: str | None = None, single_file: bool = False
+) -> DataFrame:
     """Store the mean number of days between purchases of every repeat customer."""
     return published(cadence.purchase_cadence(load_sales(spark, tables)), "purchase_cadence", output, single_file)
 
@@ -185,6 +192,25 @@ def purchase_cadence(spark: SparkSession, tables: str, output: str | None = None
 PURCHASE_CADENCE_SQL = f"{BASES} FROM cadences"
 
 
+def repurchase_survival(spark: SparkSession, tables: str) -> DataFrame:
+    """How soon customers buy again after their first to fifth purchase, counting those who haven't yet."""
+    return cadence.repurchase_survival(load_sales(spark, tables))
+
+
+REPURCHASE_SURVIVAL_SQL = f"""{BASES}, waits AS (
+    SELECT least(row_number() OVER history, 5)::INT AS purchase_no, lead(day) OVER history AS next_day,
+        (coalesce(next_day, max(day) OVER ()) - day)::INT AS days
+    FROM (SELECT DISTINCT customer_id, invoice_ts::DATE AS day FROM dated_sales)
+    WINDOW history AS (PARTITION BY customer_id ORDER BY day)
+), ends AS (
+    SELECT purchase_no, days, count(next_day) AS bought_again, count(*) - count(next_day) AS still_waiting,
+        (SELECT count(*) FROM waits w WHERE w.purchase_no = waits.purchase_no AND w.days >= waits.days) AS at_risk
+    FROM waits GROUP BY purchase_no, days
+)
+SELECT *, 1 - product(1 - bought_again / at_risk) OVER (PARTITION BY purchase_no ORDER BY days) AS share_back
+FROM ends"""
+
+
 def overdue_customers(spark: SparkSession, tables: str) -> DataFrame:
     """Repeat customers who have been silent for more than twice their usual gap."""
     return cadence.overdue_customers(load_sales(spark, tables))

@@ -38,4 +38,5 @@ def approx_top_pairs(spark: SparkSession, tables: str) -> DataFrame:
 
 APPROX_TOP_PAIRS_SQL = f"""{BASES}
 SELECT stock_code AS item_a_code, other_code AS item_b_code, purchase_count AS approx_count
-FROM code_pairs WHERE stock_code < other_code AND 500 * purchase_count >= (SELECT count(DISTINCT invoice_no) FROM baskets)"""
+FROM code_pairs
+WHERE stock_code < other_code AND 500 * purchase_count >= (SELECT count(DISTINCT invoice_no) FROM baskets)"""

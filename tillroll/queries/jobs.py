@@ -7,14 +7,17 @@ from tillroll.plans.analysis import run_analyses
 from tillroll.queries import charts
 from tillroll.queries.activity import PEAK_PURCHASE_HOURS_SQL
 from tillroll.queries.inputs import load_feed, load_history, table_path
-from tillroll.queries.shared_sql import BASES, CURRENT_FEED, LINE_COLUMNS, bases
+from tillroll.queries.shared_sql import BASES, CURRENT_FEED, bases
 from tillroll.sources.filesystem import child
 from tillroll.sources.scratch import scratch_path
 
 
-def run_all_analyses(spark: SparkSession, tables: str, output: str | None = None, single_file: bool = False) -> DataFrame:
+def run_all_analyses(
+    spark: SparkSession, tables: str, output: str | None = None, single_file: bool = False
+) -> DataFrame:
     """Write all seven main results and return their row counts."""
-    return run_analyses(spark, table_path(tables, "invoice_lines"), output or scratch_path(spark, "results"), single_file)
+    output = output or scratch_path(spark, "results")
+    return run_analyses(spark, table_path(tables, "invoice_lines"), output, single_file)
 
 
 RESULT_ROW_COUNTS = """
@@ -57,7 +60,7 @@ def feed_upsert(spark: SparkSession, tables: str, output: str | None = None) ->
 
 FEED_UPSERT_SQL = f"FROM {CURRENT_FEED}"
 
-_HISTORY_AND_FEED = bases(f"(SELECT {LINE_COLUMNS} FROM invoice_lines UNION ALL SELECT {LINE_COLUMNS} FROM {CURRENT_FEED})")
+_HISTORY_AND_FEED = bases(f"(FROM invoice_lines UNION ALL BY NAME FROM {CURRENT_FEED})")
 
 
 def customer_value_refresh(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

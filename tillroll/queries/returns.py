@@ -27,7 +27,8 @@ RETURN_RATES_SQL = f"{BASES} FROM rates"
 
 def return_rates_custom_rules(spark: SparkSession, tables: str) -> DataFrame:
     """Return rates without the products that the shop's own exclusion rules remove."""
-    return exclude_by_rule_table(returns.return_rates(load_history(spark, tables)), load(spark, tables, "exclusion_rules"))
+    rates = returns.return_rates(load_history(spark, tables))
+    return exclude_by_rule_table(rates, load(spark, tables, "exclusion_rules"))
 
 
 RETURN_RATES_CUSTOM_RULES_SQL = f"{BASES} FROM rates WHERE NOT EXISTS (FROM exclusion_rules WHERE {RULE_MATCHES})"
@@ -60,3 +61,18 @@ FROM (SELECT *, row_number() OVER () AS line FROM products WHERE quantity < 0) b
 LEFT JOIN sales sale
     ON sale.customer_id = back.customer_id AND sale.stock_code = back.stock_code AND sale.invoice_ts <= back.invoice_ts
 QUALIFY row_number() OVER (PARTITION BY line ORDER BY sale.invoice_ts DESC, sale.invoice_no DESC NULLS LAST) = 1"""
+
+
+def excess_returns(spark: SparkSession, tables: str) -> DataFrame:
+    """Customers who returned more of a product than they had bought, which inflates its rate."""
+    return returns.excess_returns(load_lines(spark, tables))
+
+
+EXCESS_RETURNS_SQL = f"""{BASES}, balances AS (
+    SELECT *, -sum(quantity) OVER (PARTITION BY customer_id, stock_code ORDER BY invoice_ts::DATE) AS deficit
+    FROM products WHERE customer_id IS NOT NULL AND invoice_ts IS NOT NULL
+)
+SELECT customer_id, stock_code, sum(greatest(quantity, 0))::BIGINT AS units_bought,
+    -sum(least(quantity, 0))::BIGINT AS units_returned, max(deficit)::BIGINT AS excess_units,
+    min(invoice_ts::DATE) FILTER (deficit > 0) AS first_excess_day
+FROM balances GROUP BY ALL HAVING excess_units > 0"""

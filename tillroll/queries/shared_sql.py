@@ -1,5 +1,7 @@
 """Common table expressions that the SQL statements of many queries start from."""
 
+from tillroll.operators.prepare import DEFAULT_RULES
+
 
 def invoice_time(text: str) -> str:
     """SQL for the time in a text column, or null."""
@@ -8,10 +10,9 @@ def invoice_time(text: str) -> str:
 
 
 IS_SALE = "customer_id IS NOT NULL AND quantity > 0 AND unit_price > 0"
-HAS_FEE_CODE = "stock_code IN ('POST', 'D', 'M', 'BANK CHARGE', 'AMAZONFEE', 'CRUK', 'DOT', 'S', 'gift_0001_20')"
-HAS_FEE_PREFIX = "regexp_matches(lower(stock_code), '^(gift_|post|bank|amazonfee|fee|cruk)')"
-HAS_NOTE_KEYWORD = """regexp_matches(lower(description),
-    'manual|adjust|error|test|wrongly coded|incorrectly credited|broken|found|thrown away|gift card|postage|bank charge')"""
+HAS_FEE_CODE = f"stock_code IN {DEFAULT_RULES.codes}"
+HAS_FEE_PREFIX = f"regexp_matches(lower(stock_code), '^({'|'.join(DEFAULT_RULES.prefixes)})')"
+HAS_NOTE_KEYWORD = f"regexp_matches(lower(description), '{'|'.join(DEFAULT_RULES.keywords)}')"
 IS_PRODUCT = f"coalesce(NOT ({HAS_FEE_CODE} OR {HAS_FEE_PREFIX} OR {HAS_NOTE_KEYWORD}), false)"
 
 LINE_COLUMNS = "invoice_no, stock_code, description, quantity, invoice_date, unit_price, customer_id, country"

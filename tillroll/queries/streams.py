@@ -43,7 +43,8 @@ def stream_product_pairs(spark: SparkSession, tables: str, output: str | None =
 
 
 STREAM_PRODUCT_PAIRS_SQL = f"""{BASES}
-SELECT stock_code AS item_a_code, other_code AS item_b_code, purchase_count FROM code_pairs WHERE stock_code < other_code"""
+SELECT stock_code AS item_a_code, other_code AS item_b_code, purchase_count
+FROM code_pairs WHERE stock_code < other_code"""
 
 
 def stream_quick_returns(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Iterative and streaming jobs run the same few hundred generated classes again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Jobs add no jars of their own, and a class loader per session makes Spark compile its code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -15,12 +15,12 @@ def conform(rows: DataFrame, schema: StructType = INVOICE_LINE, columns: Mapping
     Export titles such as ``InvoiceNo`` are recognised; ``columns`` maps any other names to ours.
     """
     names = {**dict(zip(EXPORT_COLUMNS, INVOICE_LINE.names)), **(columns or {})}
-    stored = {names.get(field.name, field.name): field for field in rows.schema}
+    stored = {names.get(name, name): name for name in rows.columns}
     if missing := [name for name in schema.names if name not in stored]:
         raise ValueError(f"The table lacks the columns {missing}; it has {rows.columns}.")
     if ddl(rows.schema) == ddl(schema):
         return rows
-    return rows.select([F.col(f"`{stored[field.name].name}`").cast(field.dataType).alias(field.name) for field in schema])
+    return rows.select([F.col(f"`{stored[field.name]}`").cast(field.dataType).alias(field.name) for field in schema])
 
 
 def read_transactions(spark: SparkSession, path: str, columns: Mapping[str, str] | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ read few without rewriting a table for each change. A store has one writer at a
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +31,18 @@ class StoredTable:
     columns: str
     merge: Callable[[DataFrame], DataFrame]
 
+    @cached_property
+    def schema(self) -> StructType:
+        return StructType.fromDDL(self.columns)
+
+    def shaped(self, rows: DataFrame) -> DataFrame:
+        """Only the table's columns, in its types."""
+        return rows.to(self.schema)
+
+    def folded(self, rows: DataFrame) -> DataFrame:
+        """One row per key."""
+        return self.merge(self.shaped(rows))
+
 
 def adding_up(*key: str, **other_rules: Callable[[str], Column]) -> Callable[[DataFrame], DataFrame]:
     """A merge rule: a change is added to the stored row, and a row whose sums are all 0 is deleted.
@@ -72,8 +84,7 @@ class Store:
 
     def _scan(self, table: StoredTable, versions: Sequence[int]) -> DataFrame:
         if not versions:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(table.columns)]
-            return self.spark.range(0).limit(0).select(nulls)
+            return table.shaped(self.spark.range(0).limit(0))
         return self.spark.read.schema(table.columns).parquet(*[self._folder(table, number) for number in versions])
 
     def read(self, table: StoredTable) -> DataFrame:
@@ -98,16 +109,15 @@ class Store:
         return matching.select(rows.columns)
 
     def commit(self, changes: Mapping[StoredTable, DataFrame]) -> None:
-        """Merge changed rows into their tables as one new version: an insert, update or delete per key."""
+        """Insert, update or delete keys as one new version. ``changes`` hold one row per changed key."""
         version = self.version + 1
         absorbed = [number for number in live_versions(self.version) if number not in live_versions(version)]
 
         def write(table: StoredTable) -> None:
-            rows = self._scan(table, absorbed)
-            typed = [F.col(field.name).cast(field.dataType) for field in rows.schema]
-            if table in changes:
-                rows = rows.unionByName(changes[table].select(typed))
-            table.merge(rows).select(typed).write.mode("overwrite").parquet(self._folder(table, version))
+            rows = table.shaped(changes[table]) if table in changes else self._scan(table, [])
+            if absorbed:
+                rows = table.shaped(table.merge(self._scan(table, absorbed).union(rows)))
+            rows.write.mode("overwrite").parquet(self._folder(table, version))
 
         run_together(self.spark, {table.name: partial(write, table) for table in self.tables})
         create_marker(self.spark, child(self.path, "_commits", f"{version:09d}"))

@@ -48,7 +48,7 @@ def live_return_rates(rules: ProductRules = DEFAULT_RULES, min_sold: int = MIN_S
     def changes(store: Store, lines: DataFrame) -> TableChanges:
         weight = F.col("weight")
         moved = {"total_sold": weight * units_sold(), "total_returned": weight * units_returned(), "lines": weight}
-        return {VOLUMES: product_lines(lines, rules).withColumns(moved)}
+        return {VOLUMES: VOLUMES.folded(product_lines(lines, rules).withColumns(moved))}
 
     def rows(store: Store) -> DataFrame:
         rated = {"return_rate": return_rate(), "well_sold": F.col("total_sold") > min_sold}
@@ -72,7 +72,7 @@ def live_feed_lateness(late_after_minutes: int = 60) -> LiveResult:
             F.when(time.isNull(), weight).alias("undated_lines"),
         )
         days = arrivals.unionByName(batch.select(day, F.lit(1).alias("deliveries")), allowMissingColumns=True)
-        return {FIRST_DELIVERIES: firsts.where(weight > 0), DAYS: days}
+        return {FIRST_DELIVERIES: firsts.where(weight > 0), DAYS: DAYS.folded(days)}
 
     def rows(store: Store) -> DataFrame:
         resent = (F.col("deliveries") - F.col("new_lines")).alias("resent")

@@ -26,7 +26,9 @@ _STATE_SETTINGS = {
 }
 
 
-def read_parquet_stream(spark: SparkSession, path: str, schema: StructType, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+def read_parquet_stream(
+    spark: SparkSession, path: str, schema: StructType, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """The Parquet files at ``path``, and those that arrive later, as a stream."""
     path = str(path)
     if is_file(spark, path):

@@ -55,7 +55,7 @@ HOURLY_ORDERS = LiveResult(
     INVOICE_LINE,
     (HOURS,),
     _hour_updates,
-    lambda store, batch: {HOURS: batch},
+    lambda store, batch: {HOURS: HOURS.folded(batch)},
     lambda store: store.read(HOURS).withColumn("revenue", as_double("revenue")),
 )
 
@@ -81,15 +81,22 @@ def _customer_rows(store: Store) -> DataFrame:
 
 
 CUSTOMER_METRICS = LiveResult(
-    INVOICE_LINE, (CUSTOMERS,), _customer_updates, lambda store, batch: {CUSTOMERS: batch}, _customer_rows
+    INVOICE_LINE,
+    (CUSTOMERS,),
+    _customer_updates,
+    lambda store, batch: {CUSTOMERS: CUSTOMERS.folded(batch)},
+    _customer_rows,
 )
 
 
 def _pair_changes(store: Store, batch: DataFrame) -> dict[StoredTable, DataFrame]:
     """Pair the codes that are new to an invoice with each other and with those it already has."""
+    if not store.version:
+        pairs = code_baskets(batch).pair_counts().toDF(*CODE_PAIRS.schema.names)
+        return {CODE_LINES: CODE_LINES.folded(batch.withColumnRenamed("weight", "lines")), CODE_PAIRS: pairs}
     codes = materialize(presence_changes(store.lookup(CODE_LINES, batch, "invoice_no"), batch))
-    pairs = pair_count_changes(codes, ["stock_code"]) if store.version else code_baskets(codes).pair_counts()
-    return {CODE_LINES: codes, CODE_PAIRS: pairs.toDF("item_a_code", "item_b_code", "purchase_count")}
+    pairs = pair_count_changes(codes, ["stock_code"]).toDF(*CODE_PAIRS.schema.names)
+    return {CODE_LINES: codes.where("lines != 0"), CODE_PAIRS: CODE_PAIRS.folded(pairs)}
 
 
 PRODUCT_PAIRS = LiveResult(
@@ -131,7 +138,7 @@ def _quick_returns(lines: DataFrame) -> DataFrame:
 
 def _new_alerts(store: Store, batch: DataFrame) -> dict[StoredTable, DataFrame]:
     """A further line of a day reports its matches again, so keep those not raised before."""
-    matches = materialize(batch)
+    matches = materialize(ALERTS.folded(batch))
     return {ALERTS: matches.join(store.lookup(ALERTS, matches, "return_ts"), matches.columns, "left_anti")}
 
 
