@@ -2,6 +2,8 @@
 
 import math
 import re
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -52,3 +54,16 @@ def physical_plan(rows: DataFrame) -> str:
 def assert_scales(rows: DataFrame) -> None:
     """The plan has no join without a key and no step that leaves the JVM."""
     assert not re.findall("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", physical_plan(rows))
+
+
+def side_by_side(check: Callable, cases: Iterable) -> None:
+    """Check several cases at once and report all that fail. One small Spark job leaves most cores idle."""
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        futures = [(case, pool.submit(check, case)) for case in cases]
+    failures = []
+    for case, future in futures:
+        if error := future.exception():
+            error.add_note(f"in the case {case}")
+            failures.append(error)
+    if failures:
+        raise ExceptionGroup("some cases failed", failures)

@@ -133,6 +133,7 @@ def odd_history(seed: int = 0) -> list[dict]:
         line(customer_id=90, invoice_no=None),
         line(customer_id=91, invoice_date="pending"),
         line(customer_id=92, quantity=-2),
+        line(customer_id=94, invoice_no=None, stock_code=None, invoice_date="10/20/2024 9:00"),
         line(customer_id=93, quantity=2**31 - 1, unit_price=Decimal("999999999999999.999")),
     ]
 

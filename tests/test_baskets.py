@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.building import basket_sales, rows_of
+from tillroll.operators.affinity import leading_affinity, product_affinity
 from tillroll.operators.baskets import MAX_GIANTS, code_baskets, share_of
+from tillroll.operators.charts import top_product_pairs
 from tillroll.operators.itemsets import frequent_itemsets
 from tillroll.operators.similarity import similar_products
 
@@ -62,6 +64,14 @@ def test_a_giant_is_never_expanded(spark):
     assert baskets.top_partners(2).count() == 60_000
 
 
+@pytest.mark.parametrize("first_try", [2, 12, 40])
+def test_leading_pairs_are_those_of_the_full_count(spark, split_up, first_try):
+    loners = [[f"always alone {number}"] for number in range(3)] * 20
+    sales = basket_sales(spark, mixed_baskets(4) + loners + [["rare", "twin"]] * 6)
+    leading = top_product_pairs(leading_affinity(sales, k=5, first_try=first_try), k=5)
+    assert rows_of(leading) == rows_of(top_product_pairs(product_affinity(sales), k=5))
+
+
 def test_itemsets_of_any_size(spark, split_up):
     chance = random.Random(1)
     contents = [CODES[:6]] * 3 + [chance.sample(CODES[:12], chance.randint(1, 8)) for _ in range(25)]

@@ -7,10 +7,10 @@ import numpy as np
 import pytest
 
 from tests.building import basket_sales, frame, rows_of
-from tests.comparing import connect
+from tests.comparing import connect, side_by_side
 from tests.test_baskets import CODES, mixed_baskets
+from tillroll.graph import communities
 from tillroll.graph.centrality import product_centrality
-from tillroll.graph.communities import copurchase_communities
 from tillroll.graph.components import connected_components
 from tillroll.queries import graph
 from tillroll.queries.shared_sql import BASES
@@ -79,18 +79,25 @@ def assert_are_good_communities(result, baskets) -> None:
     assert modularity >= 0.9 * sequential_louvain_modularity(surplus) - 1e-12
 
 
-@pytest.mark.parametrize("shape", SHAPES)
-def test_page_rank_of_odd_shapes(spark, split_up, shape):
-    assert_is_page_rank(product_centrality(basket_sales(spark, SHAPES[shape])), SHAPES[shape])
+def test_page_rank_of_odd_shapes(spark, split_up):
+    def check(shape: str) -> None:
+        assert_is_page_rank(product_centrality(basket_sales(spark, SHAPES[shape])), SHAPES[shape])
+
+    side_by_side(check, SHAPES)
 
 
 def test_page_rank_of_a_shop(spark, small_tables, checked_plans):
     assert_is_page_rank(graph.product_centrality(spark, small_tables), stored_baskets(small_tables))
 
 
-@pytest.mark.parametrize("shape", SHAPES)
-def test_communities_of_odd_shapes(spark, split_up, shape):
-    assert_are_good_communities(copurchase_communities(basket_sales(spark, SHAPES[shape])), SHAPES[shape])
+@pytest.mark.parametrize("matrix_nodes", [communities.MATRIX_NODES, 20])
+def test_communities_of_odd_shapes(spark, split_up, monkeypatch, matrix_nodes):
+    def check(shape: str) -> None:
+        found = communities.copurchase_communities(basket_sales(spark, SHAPES[shape]))
+        assert_are_good_communities(found, SHAPES[shape])
+
+    monkeypatch.setattr(communities, "MATRIX_NODES", matrix_nodes)
+    side_by_side(check, SHAPES)
 
 
 def test_communities_of_a_shop(spark, small_tables, checked_plans):

@@ -97,9 +97,11 @@ def test_repurchase_chances_rank_like_recency_and_beat_a_constant(spark, medium_
     assert ((rows.probability - rows.bought_again) ** 2).mean() < 0.8 * rows.bought_again.var(ddof=0)
 
 
-def test_future_value_ranks_like_previous_value(spark, medium_tables):
-    correlation = checked(spark, medium_tables, "future_value_prediction").rank().corr().actual_value
+def test_future_value_ranks_like_previous_value_and_adds_up(spark, medium_tables):
+    rows = checked(spark, medium_tables, "future_value_prediction")
+    correlation = rows.rank().corr().actual_value
     assert correlation.predicted_value >= correlation.previous_value - 0.03
+    assert rows.predicted_value.sum() == pytest.approx(rows.actual_value.sum(), rel=0.25)
 
 
 def test_return_risk_ranks_at_least_like_the_products_own_record(spark, medium_tables):

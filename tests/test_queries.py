@@ -4,7 +4,7 @@ from inspect import getmodule
 
 import pytest
 
-from tests.comparing import assert_matches_sql, assert_scales
+from tests.comparing import assert_matches_sql, assert_scales, side_by_side
 from tillroll.queries import catalogue
 
 QUERIES = catalogue()
@@ -13,23 +13,43 @@ STATED = [name for name, statement in STATEMENTS.items() if statement]
 UNSTATED = [name for name, statement in STATEMENTS.items() if not statement]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_ordinary_tables(spark, small_tables, checked_plans, name):
-    result = QUERIES[name](spark, small_tables)
-    assert_scales(result)
-    assert_matches_sql(result, STATEMENTS[name], small_tables)
+def by_topic(names: list[str]):
+    """Parametrise a test with the query names of one module at a time."""
+    topics = {}
+    for name in names:
+        topics.setdefault(QUERIES[name].__module__.rpartition(".")[2], []).append(name)
+    return pytest.mark.parametrize("names", list(topics.values()), ids=list(topics))
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_odd_tables_split_over_many_tasks(spark, split_up, odd_tables, name):
-    assert assert_matches_sql(QUERIES[name](spark, odd_tables), STATEMENTS[name], odd_tables) > 0
+@by_topic(STATED)
+def test_ordinary_tables(spark, small_tables, checked_plans, names):
+    def check(name: str) -> None:
+        result = QUERIES[name](spark, small_tables)
+        assert_scales(result)
+        assert_matches_sql(result, STATEMENTS[name], small_tables)
 
+    side_by_side(check, names)
 
-@pytest.mark.parametrize("name", STATED)
-def test_empty_tables(spark, empty_tables, name):
-    assert_matches_sql(QUERIES[name](spark, empty_tables), STATEMENTS[name], empty_tables)
 
+@by_topic(STATED)
+def test_odd_tables_split_over_many_tasks(spark, split_up, odd_tables, names):
+    def check(name: str) -> None:
+        assert assert_matches_sql(QUERIES[name](spark, odd_tables), STATEMENTS[name], odd_tables) > 0
 
-@pytest.mark.parametrize("name", UNSTATED)
-def test_estimates_and_models_of_nothing_are_empty(spark, empty_tables, name):
-    assert QUERIES[name](spark, empty_tables).collect() == []
+    side_by_side(check, names)
+
+
+@by_topic(STATED)
+def test_empty_tables(spark, empty_tables, names):
+    def check(name: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, empty_tables), STATEMENTS[name], empty_tables)
+
+    side_by_side(check, names)
+
+
+@by_topic(UNSTATED)
+def test_estimates_and_models_of_nothing_are_empty(spark, empty_tables, names):
+    def check(name: str) -> None:
+        assert QUERIES[name](spark, empty_tables).collect() == []
+
+    side_by_side(check, names)

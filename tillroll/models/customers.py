@@ -1,13 +1,15 @@
 """Forecasts of what customers do next, tested on the last days of the history.
 
-The model learns on an earlier stretch: how customers looked at its start, and what they did in
-it. It then forecasts the held-out days from how they looked just before those.
+The models learn on several earlier stretches: how customers looked at the start of each, and what
+they did in it. They then forecast the held-out days from how customers looked just before those.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.measures import total
+from tillroll.functions.measures import ratio, total
 from tillroll.functions.times import day_of
 from tillroll.models.fitting import fit_amount, fit_chance
 from tillroll.models.history import with_age
@@ -15,61 +17,83 @@ from tillroll.operators.prepare import dated
 from tillroll.sources.scratch import materialize
 
 HORIZON_DAYS = 90
+YEAR_DAYS = 365
+# Four stretches of the usual horizon show the models every season.
+TRAINING_STRETCHES = 4
+
+
+def _daily_spend(sales: DataFrame) -> DataFrame:
+    visits = dated(sales).groupBy("customer_id", day_of("invoice_ts").alias("day"))
+    return with_age(visits.agg(F.sum("line_total").alias("spent")), "day")
 
 
-def _standing(days: DataFrame, cutoff: int, horizon: int) -> DataFrame:
-    """Customers as they looked ``cutoff`` days before the end, and their spend in the next ``horizon`` days."""
-    days_before = F.col("age") - cutoff
-    is_past = days_before >= 0
+def _standing(days: DataFrame, cutoffs: Sequence[int], horizon: int) -> DataFrame:
+    """Customers as they looked at each cutoff, in days before the end, and their spend in the ``horizon`` after it."""
+    days_before = F.col("age") - F.col("cutoff")
+    is_past, is_recent = days_before >= 0, days_before.between(0, horizon - 1)
 
     def spend(when: Column) -> Column:
         return total(F.when(when, F.col("spent"))).cast("double")
 
     return (
-        days.groupBy("customer_id")
+        days.withColumn("cutoff", F.explode(F.lit(list(cutoffs))))
+        .where(days_before >= -horizon)
+        .groupBy("customer_id", "cutoff")
         .agg(
             F.min(F.when(is_past, days_before)).alias("recency"),
-            F.max(days_before).alias("tenure"),
             F.count_if(is_past).alias("visits"),
-            F.count_if(days_before.between(0, horizon - 1)).alias("recent_visits"),
+            F.count_if(is_recent).alias("recent_visits"),
             spend(is_past).alias("past_value"),
-            spend(days_before.between(0, horizon - 1)).alias("previous_value"),
-            spend(days_before.between(-horizon, -1)).alias("actual_value"),
+            spend(is_recent).alias("previous_value"),
+            spend(~is_past).alias("actual_value"),
         )
         .where(F.col("visits") > 0)
     )
 
 
+def _training(days: DataFrame, horizon: int) -> DataFrame:
+    known = days.where(F.col("age") >= horizon)
+    known_days = (known.agg(F.max("age")).first()[0] or 0) + 1 - horizon
+    # A short history is halved, so that there is both something to look at and something to learn.
+    stretch = max(min(horizon, known_days // 2), 1)
+    return _standing(known, [horizon + stretch * (number + 1) for number in range(TRAINING_STRETCHES)], stretch)
+
+
 def _features() -> list[Column]:
-    missed_visits = F.col("recency") * F.col("visits") / (F.col("tenure") - F.col("recency") + 30)
-    spend_per_visit = F.col("past_value") / F.col("visits")
-    return list(map(F.log1p, ["recency", "tenure", "visits", "recent_visits", missed_visits, spend_per_visit]))
+    return [F.sqrt("recency"), F.log1p("visits"), F.log1p("recent_visits"), F.log1p(ratio("past_value", "visits"))]
 
 
-def _training_and_test(sales: DataFrame, horizon: int) -> tuple[DataFrame, DataFrame]:
-    visits = dated(sales).groupBy("customer_id", day_of("invoice_ts").alias("day"))
-    days = with_age(visits.agg(F.sum("line_total").alias("spent")), "day")
-    known_days = (days.agg(F.max("age")).first()[0] or 0) + 1 - horizon
-    # A short history is halved, so that there is both something to look at and something to learn.
-    stretch = max(min(horizon, known_days // 2), 1)
-    return _standing(days, horizon + stretch, stretch), _standing(days, horizon, horizon)
+def _seasonal_factor(days: DataFrame, horizon: int) -> float:
+    """Daily revenue a year before the forecast days, over that of the last known year; 1 without such a year."""
+
+    def daily_revenue(youngest: int, length: int) -> Column:
+        is_within = F.col("age").between(youngest, youngest + length - 1)
+        return F.sum(F.when(is_within, F.col("spent"))).cast("double") / length
+
+    is_covered = F.max("age") >= YEAR_DAYS + horizon - 1
+    factor = F.when(is_covered, ratio(daily_revenue(YEAR_DAYS, horizon), daily_revenue(horizon, YEAR_DAYS)))
+    return days.where(F.col("age") >= horizon).agg(factor).first()[0] or 1.0
 
 
 def repurchase_prediction(sales: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Each earlier customer's ``probability`` of buying in the last ``horizon`` days, and whether they did."""
-    training, test = _training_and_test(sales, horizon)
+    days = _daily_spend(sales)
     bought_again = F.col("actual_value") > 0
-    chance = fit_chance(training, _features(), bought_again)
-    return test.select("customer_id", "recency", bought_again.alias("bought_again"), chance.alias("probability"))
+    chance = fit_chance(_training(days, horizon), _features(), bought_again)
+    return _standing(days, [horizon], horizon).select(
+        "customer_id", "recency", bought_again.alias("bought_again"), chance.alias("probability")
+    )
 
 
 def future_value_prediction(sales: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Each earlier customer's forecast spend in the last ``horizon`` days, beside the actual and previous.
 
-    Most customers spend nothing, so the forecast is the chance of buying times the spend if they do.
+    Most customers spend nothing, so the forecast is the chance of buying times the spend if they
+    do, adjusted for the season.
     """
-    training, test = _training_and_test(sales, horizon)
-    training = materialize(training)
-    spend = F.col("actual_value")
-    forecast = fit_chance(training, _features(), spend > 0) * fit_amount(training.where(spend > 0), _features(), spend)
-    return test.select("customer_id", "previous_value", "actual_value", forecast.alias("predicted_value"))
+    days = _daily_spend(sales)
+    training, features, spend = materialize(_training(days, horizon)), _features(), F.col("actual_value")
+    chance = fit_chance(training, features, spend > 0)
+    amount = fit_amount(training.where(spend > 0), features, spend)
+    forecast = (chance * amount * _seasonal_factor(days, horizon)).alias("predicted_value")
+    return _standing(days, [horizon], horizon).select("customer_id", "previous_value", "actual_value", forecast)

@@ -20,7 +20,7 @@ def purchase_outcomes(lines: DataFrame, return_days: int = 30) -> DataFrame:
 
     The window holds one row per calendar day of a customer and code.
     """
-    moves = dated(lines.where(is_sale() | is_return()).dropna(subset=["customer_id", "stock_code"]))
+    moves = dated(lines.where(is_sale() | is_return()).dropna(subset=["customer_id"]))
     days = moves.groupBy("customer_id", "stock_code", day_of("invoice_ts").alias("sale_day")).agg(
         F.sum(F.when(~is_return(), F.col("quantity"))).alias("units"),
         F.max(F.when(~is_return(), F.col("unit_price"))).cast("double").alias("price"),
@@ -57,7 +57,8 @@ def return_risk_prediction(lines: DataFrame, return_days: int = 30, held_out_day
     inputs are the return shares of the product and the customer; a training purchase sees those
     from the other folds only, so that it can't read its own outcome in them.
     """
-    purchases = with_age(purchase_outcomes(lines, return_days), "sale_day")
+    # A sale without a code is no purchase, but it can still be the latest sale.
+    purchases = with_age(purchase_outcomes(lines, return_days), "sale_day").dropna(subset=["stock_code"])
     settled = purchases.where(F.col("age") >= held_out_days + return_days).withColumn(
         "fold", F.pmod(F.unix_date("sale_day"), F.lit(FOLDS))
     )

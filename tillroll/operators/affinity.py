@@ -25,29 +25,53 @@ def basket_items(sales: DataFrame) -> DataFrame:
     return sales.select("invoice_no", *PRODUCT).distinct()
 
 
-def product_affinity(sales: DataFrame, label_len: int = 40) -> DataFrame:
-    """Every two products with different codes that share an invoice, and the number of such invoices.
+def _catalogue(lines: DataFrame, label_len: int) -> DataFrame:
+    """Every product with a ``number`` that rises with its code, its ``label`` and its ``line_count``."""
+    in_code_order = lines.groupBy(*PRODUCT).agg(F.count("*").alias("line_count")).orderBy(*PRODUCT)
+    label = product_label(F.col("stock_code"), F.col("description"), label_len)
+    return materialize(in_code_order.withColumns({"number": F.monotonically_increasing_id(), "label": label}))
 
-    The lower code comes first, and ``pair_label`` reads like ``RED MUG (10A) + BLUE PLATE (20)``.
-    Pairs outnumber lines, so they are counted on product numbers; the texts are joined on afterwards.
-    """
-    lines = basket_lines(sales)
-    in_code_order = lines.select(*PRODUCT).distinct().orderBy(*PRODUCT)
-    label = product_label(F.col("stock_code"), F.col("description"), label_len).alias("label")
-    catalogue = materialize(in_code_order.select(F.monotonically_increasing_id().alias("number"), *PRODUCT, label))
+
+def _labelled_pairs(lines: DataFrame, catalogue: DataFrame, min_count: int = 1) -> DataFrame:
+    """Pairs outnumber lines, so they are counted on product numbers and get their texts afterwards."""
     # As a struct, a product without a description still equals itself.
     product = F.struct(*PRODUCT).alias("product")
     numbered = lines.select("invoice_no", product).join(catalogue.select("number", product), "product")
+    texts = catalogue.select("number", *PRODUCT, "label")
     return (
         Baskets.pack(numbered, "invoice_no", "number")
-        .pair_counts()
-        .join(catalogue.toDF("a", "item_a_code", "item_a_desc", "label_a"), "a")
-        .join(catalogue.toDF("b", "item_b_code", "item_b_desc", "label_b"), "b")
+        .pair_counts(min_count)
+        .join(texts.toDF("a", "item_a_code", "item_a_desc", "label_a"), "a")
+        .join(texts.toDF("b", "item_b_code", "item_b_desc", "label_b"), "b")
         .where("item_a_code != item_b_code")
         .selectExpr(*PAIR_COLUMNS, "concat(label_a, ' + ', label_b) AS pair_label", "baskets AS purchase_count")
     )
 
 
+def product_affinity(sales: DataFrame, label_len: int = 40) -> DataFrame:
+    """Every two products with different codes that share an invoice, and the number of such invoices.
+
+    The lower code comes first, and ``pair_label`` reads like ``RED MUG (10A) + BLUE PLATE (20)``.
+    """
+    lines = basket_lines(sales)
+    return _labelled_pairs(lines, _catalogue(lines, label_len))
+
+
+def leading_affinity(sales: DataFrame, k: int = 15, label_len: int = 40, first_try: int = 200) -> DataFrame:
+    """Some rows of :func:`product_affinity` that are sure to include the top ``k`` and all ties with them.
+
+    The ``first_try`` best sellers are paired first. No product with fewer lines than the count of
+    their kth pair can be in the top, so the search is repeated only if others have that many.
+    """
+    lines = basket_lines(sales)
+    catalogue = _catalogue(lines, label_len)
+    pairs = materialize(_labelled_pairs(lines, catalogue.orderBy(F.desc("line_count"), "number").limit(first_try)))
+    counts = pairs.select("purchase_count").orderBy(F.desc("purchase_count")).take(k)
+    needed = counts[-1].purchase_count if 0 < k == len(counts) else 1
+    contenders = catalogue.where(F.col("line_count") >= needed)
+    return pairs if contenders.count() <= first_try else _labelled_pairs(lines, contenders, needed)
+
+
 def product_pairs(sales: DataFrame) -> DataFrame:
     """:func:`product_affinity` without the label."""
     return product_affinity(sales).drop("pair_label")

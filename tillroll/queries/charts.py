@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import charts, distributions
 from tillroll.operators.activity import peak_purchase_days
-from tillroll.operators.affinity import product_affinity
+from tillroll.operators.affinity import leading_affinity
 from tillroll.operators.cadence import purchase_cadence
 from tillroll.operators.distributions import AOV_RANGE, CADENCE_RANGE, CLV_RANGE, distribution
 from tillroll.operators.returns import return_rates
@@ -33,7 +33,7 @@ FROM sizes QUALIFY place <= 15"""
 
 def top_product_pairs(spark: SparkSession, tables: str) -> DataFrame:
     """The 15 most frequent product pairs with two-line labels, and compact labels for the first ten."""
-    return charts.top_product_pairs(product_affinity(load_sales(spark, tables)))
+    return charts.top_product_pairs(leading_affinity(load_sales(spark, tables)))
 
 
 def _stacked_sql(width: int) -> str:
