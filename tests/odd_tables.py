@@ -130,7 +130,7 @@ def odd_lines(chance: random.Random, invoices: range) -> list[dict]:
 def odd_history(seed: int = 0) -> list[dict]:
     return [
         *odd_lines(random.Random(seed), range(110)),
-        line(customer_id=90, invoice_no=None),
+        line(customer_id=90, invoice_no=None, stock_code="in no basket"),
         line(customer_id=91, invoice_date="pending"),
         line(customer_id=92, quantity=-2),
         line(customer_id=94, invoice_no=None, stock_code=None, invoice_date="10/20/2024 9:00"),

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.building import basket_sales, rows_of
-from tillroll.operators.affinity import leading_affinity, product_affinity
-from tillroll.operators.baskets import MAX_GIANTS, code_baskets, share_of
+from tillroll.operators.affinity import code_pairs, leading_affinity, product_affinity
+from tillroll.operators.baskets import MAX_GIANTS, Baskets, pack_baskets, share_of
+from tillroll.operators.catalogue import Catalogue
 from tillroll.operators.charts import top_product_pairs
 from tillroll.operators.itemsets import frequent_itemsets
 from tillroll.operators.similarity import similar_products
@@ -24,14 +25,19 @@ def mixed_baskets(seed: int) -> list[list[str]]:
     return large + [chance.choices(CODES[:30], k=chance.randint(1, 4)) for _ in range(60)]
 
 
+def code_baskets(sales) -> Baskets:
+    return pack_baskets(sales, "invoice_no", "stock_code")
+
+
 def brute_pair_counts(baskets) -> Counter:
     return Counter(pair for codes in baskets for pair in combinations(sorted(set(codes)), 2))
 
 
 def test_no_tile_holds_much_of_a_large_basket(spark, split_up):
-    baskets = code_baskets(basket_sales(spark, mixed_baskets(0)))
+    codes = Catalogue.of(basket_sales(spark, mixed_baskets(0)))
+    baskets = codes.baskets()
     assert len(baskets.largest) == MAX_GIANTS
-    assert baskets.count() == 66
+    assert codes.sizes.basket_count() == 66
     assert baskets.tiles.agg(F.max(F.size("items"))).first()[0] <= 12
 
 
@@ -39,10 +45,10 @@ def test_no_tile_holds_much_of_a_large_basket(spark, split_up):
 def test_pair_counts(spark, split_up, min_count):
     contents = mixed_baskets(min_count) + [CODES[:4]] * 4
     expected = sorted((*pair, count) for pair, count in brute_pair_counts(contents).items() if count >= min_count)
-    baskets = code_baskets(basket_sales(spark, contents))
+    sales = basket_sales(spark, contents)
     assert expected
-    assert rows_of(baskets.pair_counts(min_count)) == expected
-    assert rows_of(baskets.frequent_pairs(min_count)) == expected
+    assert rows_of(code_baskets(sales).pair_counts(min_count)) == expected
+    assert rows_of(code_pairs(Catalogue.of(sales), min_count)) == expected
 
 
 @pytest.mark.parametrize("contents", [mixed_baskets(7), [CODES], [CODES[:40], CODES[20:], ["59", "00"]]])

@@ -5,9 +5,9 @@ from inspect import getmodule
 import pytest
 
 from tests.comparing import assert_matches_sql, assert_scales, side_by_side
-from tillroll.queries import catalogue
+from tillroll.queries import named_queries
 
-QUERIES = catalogue()
+QUERIES = named_queries()
 STATEMENTS = {name: getattr(getmodule(query), f"{name.upper()}_SQL", None) for name, query in QUERIES.items()}
 STATED = [name for name, statement in STATEMENTS.items() if statement]
 UNSTATED = [name for name, statement in STATEMENTS.items() if not statement]

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.measures import ratio
-from tillroll.operators.baskets import both_ways, code_baskets
+from tillroll.operators.affinity import basket_lines, pair_overlaps
+from tillroll.operators.baskets import both_ways
+from tillroll.operators.catalogue import Catalogue
 from tillroll.operators.layout import with_group_totals
 from tillroll.schema import PRODUCT
 from tillroll.sources.scratch import materialize
@@ -34,12 +36,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = downward(lifted.select(F.explode(F.array("a", "lowest")).alias("a"), "b"))
 
 
-def _with_code_groups(rows: DataFrame, edges: DataFrame, code_name: str, size_name: str) -> DataFrame:
-    """Add the first code of the component of each row's ``stock_code``, and the component's rows."""
-    roots = connected_components(edges).withColumnRenamed("node", "stock_code")
-    grouped = rows.join(roots, "stock_code", "left").withColumn(code_name, F.coalesce("root", "stock_code"))
-    sized = with_group_totals(grouped, code_name, F.count("*").alias(size_name))
-    return sized.select(*rows.columns, code_name, size_name)
+def _with_groups(rows: DataFrame, node: str, edges: DataFrame, group: str, size: str) -> DataFrame:
+    """Add ``group``, the lowest node of the component of each row's ``node``, and ``size``, the group's rows."""
+    roots = connected_components(edges).toDF(node, "root")
+    grouped = rows.join(roots, node, "left").withColumn(group, F.coalesce("root", node))
+    return with_group_totals(grouped, group, F.count("*").alias(size)).select(*rows.columns, group, size)
 
 
 def copurchase_families(sales: DataFrame, min_count: int = 3, min_overlap: float = 0.1) -> DataFrame:
@@ -48,15 +49,11 @@ def copurchase_families(sales: DataFrame, min_count: int = 3, min_overlap: float
     Two codes are linked if ``min_count`` baskets hold both and these are at least ``min_overlap`` of
     the baskets that hold either. A code without links is a family of one.
     """
-    baskets = code_baskets(sales).stored()
-    popularity = materialize(baskets.item_counts())
-    links = (
-        baskets.pair_counts(min_count)
-        .join(popularity.toDF("a", "baskets_a"), "a")
-        .join(popularity.toDF("b", "baskets_b"), "b")
-        .where(ratio("baskets", F.col("baskets_a") + F.col("baskets_b") - F.col("baskets")) >= min_overlap)
-    )
-    return _with_code_groups(popularity.select(F.col("item").alias("stock_code")), links, "family_code", "family_size")
+    codes = Catalogue.of(basket_lines(sales))
+    overlap = ratio("baskets", F.col("baskets_a") + F.col("baskets_b") - F.col("baskets"))
+    links = pair_overlaps(codes, min_count).where((F.col("a") < F.col("b")) & (overlap >= min_overlap))
+    families = _with_groups(codes.entries.select("item"), "item", links, "family", "family_size")
+    return codes.with_codes(families, item="stock_code", family="family_code")
 
 
 def product_identity_groups(sales: DataFrame) -> DataFrame:
@@ -68,4 +65,4 @@ def product_identity_groups(sales: DataFrame) -> DataFrame:
     named = sales.where((F.col("stock_code") != "") & (F.col("description") != ""))
     products = materialize(named.select(*PRODUCT).distinct())
     links = with_group_totals(products.toDF("a", "description"), "description", F.min("a").alias("b"))
-    return _with_code_groups(products, links, "group_code", "group_size")
+    return _with_groups(products, "stock_code", links, "group_code", "group_size")

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.measures import or_zero, total
-from tillroll.operators.affinity import basket_lines
-from tillroll.operators.baskets import Baskets, Giants, both_ways
+from tillroll.operators.baskets import Giants, both_ways
+from tillroll.operators.catalogue import Catalogue
 from tillroll.sources.scratch import materialize
 
 
@@ -43,9 +43,9 @@ def _with_cliques(nodes: DataFrame, giants: Giants, cliques: tuple[str, ...]) ->
 
 def copurchase_graph(sales: DataFrame) -> CoPurchaseGraph:
     """The graph of all codes that share a basket. Its nodes also carry ``stock_code`` and ``partners``."""
-    lines = basket_lines(sales)
-    codes = materialize(lines.select("stock_code").distinct().withColumn("node", F.monotonically_increasing_id()))
-    others, giants = Baskets.pack(lines.join(codes, "stock_code"), "invoice_no", "node").split_giants()
+    catalogue = Catalogue.of(sales)
+    codes = catalogue.entries.selectExpr("item AS node", "stock_code")
+    others, giants = catalogue.baskets().split_giants()
     edges = materialize(others.pair_counts().withColumnRenamed("baskets", "weight"))
     degrees = (
         both_ways(giants.with_shared(edges))

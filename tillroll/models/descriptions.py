@@ -25,10 +25,13 @@ def _with_features(rows: DataFrame) -> DataFrame:
 
 def with_note_probability(descriptions: DataFrame, reviews: DataFrame) -> DataFrame:
     """Add the ``probability`` that a ``description`` is a note, by logistic regression on ``reviews``."""
-    examples = reviews.dropna(subset=["description", "is_admin"]).withColumn("label", F.col("is_admin").cast("double"))
+    verdicts = reviews.select("description", F.col("is_admin").cast("double").alias("label")).dropna()
+    examples = verdicts.groupBy("description", "label").agg(F.count("*").alias("weight"))
     if (constant := chance_without_contrast(examples)) is not None:
         return descriptions.withColumn("probability", F.lit(constant))
-    learner = LogisticRegression(regParam=1e-3, standardization=False, tol=1e-3, maxIter=40, probabilityCol="chances")
+    learner = LogisticRegression(
+        regParam=1e-3, standardization=False, tol=1e-3, maxIter=40, weightCol="weight", probabilityCol="chances"
+    )
     scored = learner.fit(_with_features(examples)).transform(_with_features(descriptions))
     return scored.select(*descriptions.columns, vector_to_array("chances")[1].alias("probability"))
 

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tillroll.functions.measures import ratio
 from tillroll.functions.times import day_of
 from tillroll.models.history import with_age
-from tillroll.operators.affinity import owned_codes, proposals
-from tillroll.operators.baskets import both_ways, code_baskets
+from tillroll.operators.affinity import best_proposals, pair_overlaps, proposals
+from tillroll.operators.catalogue import Catalogue
 from tillroll.operators.layout import spread
 from tillroll.operators.ordering import top_per_group, with_position
 from tillroll.operators.prepare import dated
@@ -20,23 +20,12 @@ MIN_SHARED_BASKETS = 2
 _PLACES_PER_TASK = 10_000
 
 
-def learn_neighbours(sales: DataFrame, neighbours: int) -> DataFrame:
-    """The model: each code's nearest codes with the ``chance`` that a basket with it also holds them."""
-    baskets = code_baskets(sales).stored()
-    pairs = both_ways(baskets.pair_counts(MIN_SHARED_BASKETS))
-    nearest = top_per_group(pairs, neighbours, [F.desc("baskets"), "b"], ["a"])
-    partners = nearest.join(baskets.item_counts().toDF("a", "baskets_a"), "a")
-    chance = ratio("baskets", F.col("baskets_a") + DAMPING_BASKETS)
-    return partners.select("a", "place", "b", chance).toDF("stock_code", "place", "other_code", "chance")
-
-
 def _best_sellers_lacking(owned: DataFrame, customers: DataFrame, k: int) -> DataFrame:
-    """For some customers, at least the ``k`` codes with most buyers that they lack, with scores below 0.
+    """For some customers, at least the ``k`` items with most buyers that they lack, with scores below 0.
 
-    Someone who owns n codes finds them among the first n + k, so the work follows what they own.
+    Someone who owns n items finds them among the first n + k, so the work follows what they own.
     """
-    buyers = owned.groupBy("stock_code").agg(F.count("*").alias("buyers"))
-    ranking = with_position(buyers, [F.desc("buyers"), "stock_code"])
+    ranking = with_position(owned.groupBy("item").agg(F.count("*").alias("buyers")), [F.desc("buyers"), "item"])
     depth = customers.groupBy("customer_id").agg((F.count("*") + k).alias("depth"))
     stretches = depth.withColumn("start", F.explode(F.sequence(F.lit(1), "depth", F.lit(_PLACES_PER_TASK))))
     places = F.sequence("start", F.least("depth", F.col("start") + (_PLACES_PER_TASK - 1)))
@@ -44,35 +33,36 @@ def _best_sellers_lacking(owned: DataFrame, customers: DataFrame, k: int) -> Dat
         spread(stretches, "customer_id", "start")
         .select("customer_id", F.explode(places).alias("position"))
         .join(ranking, "position")
-        .join(customers, ["customer_id", "stock_code"], "left_anti")
-        .select("customer_id", "stock_code", (-ratio("position", "population")).alias("score"))
+        .join(customers, ["customer_id", "item"], "left_anti")
+        .select("customer_id", "item", (-ratio("position", "population")).alias("score"))
     )
 
 
 def recommend(sales: DataFrame, k: int = 10, neighbours: int = 10) -> DataFrame:
     """For every customer, the ``k`` codes that they are most likely to want and haven't bought.
 
-    A code's score adds up its chances given each code that the customer owns, so only neighbours
-    of owned codes are scored and never the whole catalogue. Best sellers fill any places left.
+    The model is each code's nearest ``neighbours`` with the chance that a basket with the code also
+    holds them. A score adds up these chances over the codes that a customer owns, so the whole
+    catalogue is never scored. Best sellers fill any places that are left.
     """
+    codes = Catalogue.of(sales)
+    owned = materialize(codes.numbered("customer_id").distinct())
+    nearest = top_per_group(pair_overlaps(codes, MIN_SHARED_BASKETS), neighbours, [F.desc("baskets"), "b"], ["a"])
+    # Chances are added as whole millionths, so that the order of adding never decides a tie.
+    chance = F.floor(1e6 * ratio("baskets", F.col("baskets_a") + DAMPING_BASKETS))
+    personal = best_proposals(proposals(owned, nearest, chance), k)
+    personal = materialize(personal.withColumn("score", F.col("score") / 1e6))
 
-    def best(candidates: DataFrame) -> DataFrame:
-        ranked = top_per_group(candidates, k, [F.desc("score"), "stock_code"], ["customer_id"])
-        return ranked.select("customer_id", "place", "stock_code", "score")
-
-    owned = materialize(owned_codes(sales))
-    scored = proposals(owned, learn_neighbours(sales, neighbours), "chance")
-    # Rounding keeps the order in which chances were added from deciding a tie.
-    personal = materialize(best(scored.withColumn("score", F.rint(F.col("score") * 1e9) / 1e9)))
     served = personal.where(F.col("place") == k).select("customer_id")
     filled = (
         personal.join(served, "customer_id", "left_anti")
         .drop("place")
         .unionByName(_best_sellers_lacking(owned, owned.join(served, "customer_id", "left_anti"), k))
-        .groupBy("customer_id", "stock_code")
+        .groupBy("customer_id", "item")
         .agg(F.max("score").alias("score"))
     )
-    return personal.join(served, "customer_id", "left_semi").unionByName(best(filled))
+    everyone = personal.join(served, "customer_id", "left_semi").unionByName(best_proposals(filled, k))
+    return codes.with_codes(everyone, item="stock_code")
 
 
 def product_recommendations(sales: DataFrame, k: int = 10, held_out_days: int = 90) -> DataFrame:

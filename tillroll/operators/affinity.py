@@ -1,11 +1,12 @@
 """Which products are bought together. Quantities and repeated lines never add weight."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.labels import product_label
 from tillroll.functions.measures import ratio
-from tillroll.operators.baskets import Baskets, both_ways, code_baskets
+from tillroll.operators.baskets import both_ways
+from tillroll.operators.catalogue import Catalogue
 from tillroll.operators.layout import spread
 from tillroll.operators.ordering import top_per_group, with_position
 from tillroll.operators.prepare import dated
@@ -25,21 +26,11 @@ def basket_items(sales: DataFrame) -> DataFrame:
     return sales.select("invoice_no", *PRODUCT).distinct()
 
 
-def _catalogue(lines: DataFrame, label_len: int) -> DataFrame:
-    """Every product with a ``number`` that rises with its code, its ``label`` and its ``line_count``."""
-    in_code_order = lines.groupBy(*PRODUCT).agg(F.count("*").alias("line_count")).orderBy(*PRODUCT)
+def _labelled_pairs(products: Catalogue, label_len: int, min_count: int = 1) -> DataFrame:
     label = product_label(F.col("stock_code"), F.col("description"), label_len)
-    return materialize(in_code_order.withColumns({"number": F.monotonically_increasing_id(), "label": label}))
-
-
-def _labelled_pairs(lines: DataFrame, catalogue: DataFrame, min_count: int = 1) -> DataFrame:
-    """Pairs outnumber lines, so they are counted on product numbers and get their texts afterwards."""
-    # As a struct, a product without a description still equals itself.
-    product = F.struct(*PRODUCT).alias("product")
-    numbered = lines.select("invoice_no", product).join(catalogue.select("number", product), "product")
-    texts = catalogue.select("number", *PRODUCT, "label")
+    texts = products.entries.select("item", *PRODUCT, label)
     return (
-        Baskets.pack(numbered, "invoice_no", "number")
+        products.baskets()
         .pair_counts(min_count)
         .join(texts.toDF("a", "item_a_code", "item_a_desc", "label_a"), "a")
         .join(texts.toDF("b", "item_b_code", "item_b_desc", "label_b"), "b")
@@ -53,85 +44,94 @@ def product_affinity(sales: DataFrame, label_len: int = 40) -> DataFrame:
 
     The lower code comes first, and ``pair_label`` reads like ``RED MUG (10A) + BLUE PLATE (20)``.
     """
-    lines = basket_lines(sales)
-    return _labelled_pairs(lines, _catalogue(lines, label_len))
+    return _labelled_pairs(Catalogue.of(sales, PRODUCT), label_len)
 
 
-def leading_affinity(sales: DataFrame, k: int = 15, label_len: int = 40, first_try: int = 200) -> DataFrame:
+def product_pairs(sales: DataFrame) -> DataFrame:
+    """:func:`product_affinity` without the label."""
+    return product_affinity(sales).drop("pair_label")
+
+
+def leading_affinity(sales: DataFrame, k: int = 15, label_len: int = 40, first_try: int = 500) -> DataFrame:
     """Some rows of :func:`product_affinity` that are sure to include the top ``k`` and all ties with them.
 
     The ``first_try`` best sellers are paired first. No product with fewer lines than the count of
     their kth pair can be in the top, so the search is repeated only if others have that many.
     """
-    lines = basket_lines(sales)
-    catalogue = _catalogue(lines, label_len)
-    pairs = materialize(_labelled_pairs(lines, catalogue.orderBy(F.desc("line_count"), "number").limit(first_try)))
+    products = Catalogue.of(sales, PRODUCT)
+    pairs = materialize(_labelled_pairs(products.best_sellers(first_try), label_len))
     counts = pairs.select("purchase_count").orderBy(F.desc("purchase_count")).take(k)
     needed = counts[-1].purchase_count if 0 < k == len(counts) else 1
-    contenders = catalogue.where(F.col("line_count") >= needed)
-    return pairs if contenders.count() <= first_try else _labelled_pairs(lines, contenders, needed)
+    contenders = products.on_at_least(needed)
+    return pairs if contenders.entries.count() <= first_try else _labelled_pairs(contenders, label_len, needed)
 
 
-def product_pairs(sales: DataFrame) -> DataFrame:
-    """:func:`product_affinity` without the label."""
-    return product_affinity(sales).drop("pair_label")
+def code_pairs(codes: Catalogue, min_count: int = 1) -> DataFrame:
+    """Every two stock codes that share at least ``min_count`` baskets, the lower one first."""
+    counts = codes.on_at_least(min_count).baskets().pair_counts(min_count)
+    return codes.with_codes(counts, a="item_a_code", b="item_b_code").withColumnRenamed("baskets", "purchase_count")
+
+
+def pair_overlaps(codes: Catalogue, min_count: int) -> DataFrame:
+    """Items ``a`` and ``b``, in both orders, with the ``baskets`` they share, ``baskets_a`` and ``baskets_b``."""
+    baskets = codes.on_at_least(min_count).baskets().stored()
+    popularity = materialize(baskets.item_counts())
+    pairs = both_ways(baskets.pair_counts(min_count))
+    return pairs.join(popularity.toDF("a", "baskets_a"), "a").join(popularity.toDF("b", "baskets_b"), "b")
 
 
 def association_rules(sales: DataFrame, min_count: int = 5) -> DataFrame:
     """Support, confidence and lift, in both directions, of codes that share ``min_count`` baskets."""
-    baskets = code_baskets(sales).stored()
-    all_baskets = F.lit(baskets.count())
-    popularity = materialize(baskets.item_counts())
+    codes = Catalogue.of(sales)
+    all_baskets = F.lit(codes.sizes.basket_count())
     confidence = ratio("baskets", "baskets_a")
-    return (
-        both_ways(baskets.pair_counts(min_count))
-        .join(popularity.toDF("a", "baskets_a"), "a")
-        .join(popularity.toDF("b", "baskets_b"), "b")
-        .select(
-            F.col("a").alias("from_code"),
-            F.col("b").alias("to_code"),
-            F.col("baskets").alias("purchase_count"),
-            ratio("baskets", all_baskets).alias("support"),
-            confidence.alias("confidence"),
-            ratio(confidence, ratio("baskets_b", all_baskets)).alias("lift"),
-        )
+    return codes.with_codes(pair_overlaps(codes, min_count), a="from_code", b="to_code").select(
+        "from_code",
+        "to_code",
+        F.col("baskets").alias("purchase_count"),
+        ratio("baskets", all_baskets).alias("support"),
+        confidence.alias("confidence"),
+        ratio(confidence, ratio("baskets_b", all_baskets)).alias("lift"),
     )
 
 
 def also_bought(sales: DataFrame, k: int = 5) -> DataFrame:
     """For every stock code, the ``k`` codes most often in a basket with it; ties go to the first code."""
-    partners = code_baskets(sales).top_partners(k)
-    return partners.select("a", "place", "b", "baskets").toDF("stock_code", "place", "other_code", "purchase_count")
+    codes = Catalogue.of(sales)
+    partners = codes.baskets().top_partners(k).select("a", "place", "b", F.col("baskets").alias("purchase_count"))
+    return codes.with_codes(partners, a="stock_code", b="other_code")
 
 
-def proposals(owned: DataFrame, partners: DataFrame, weight: str) -> DataFrame:
-    """The codes that a customer's ``owned`` codes propose and that they lack, with the summed ``score``.
+def proposals(owned: DataFrame, partners: DataFrame, weight: Column) -> DataFrame:
+    """Each ``item`` that a customer's ``owned`` items propose and that they lack, with its summed ``score``.
 
-    ``partners`` is shaped like :func:`also_bought`. Each code also proposes itself without a
-    weight, which marks it as owned in the same aggregation and saves an anti-join.
+    In ``partners``, item ``a`` proposes ``b`` at some ``place``. Each item also proposes itself without
+    a weight, which marks it as owned in the same aggregation and saves an anti-join.
     """
-    offer = F.struct(F.col("other_code").alias("proposed"), F.col(weight).alias("weight"))
-    itself = F.struct(F.col("stock_code").alias("proposed"), F.lit(None).alias("weight"))
+    offer = F.struct(F.col("b").alias("proposed"), weight.alias("weight"))
+    itself = F.struct(F.col("a").alias("proposed"), F.lit(None).alias("weight"))
     offers = F.when(F.col("place") == 1, F.array(offer, itself)).otherwise(F.array(offer))
     return (
-        owned.join(materialize(partners.select("stock_code", F.inline(offers))), "stock_code")
+        owned.join(materialize(partners.select(F.col("a").alias("item"), F.inline(offers))), "item")
         .groupBy("customer_id", "proposed")
         .agg(F.sum("weight").alias("score"), F.bool_or(F.col("weight").isNull()).alias("is_owned"))
         .where(~F.col("is_owned"))
-        .select("customer_id", F.col("proposed").alias("stock_code"), "score")
+        .select("customer_id", F.col("proposed").alias("item"), "score")
     )
 
 
-def owned_codes(sales: DataFrame) -> DataFrame:
-    """Each customer once with every stock code that they have bought."""
-    return sales.where(F.col("stock_code").isNotNull()).select("customer_id", "stock_code").distinct()
+def best_proposals(candidates: DataFrame, k: int) -> DataFrame:
+    """Each customer's ``k`` items with the highest ``score``, by ``place``."""
+    best = top_per_group(candidates, k, [F.desc("score"), "item"], ["customer_id"])
+    return best.select("customer_id", "place", "item", "score")
 
 
 def cross_sell_offers(sales: DataFrame, offers: int = 3, partners: int = 5) -> DataFrame:
     """Each customer's best ``offers``: codes often bought with theirs that they have never bought."""
-    candidates = proposals(owned_codes(sales), also_bought(sales, partners), "purchase_count")
-    best = top_per_group(candidates, offers, [F.desc("score"), "stock_code"], ["customer_id"])
-    return best.select("customer_id", "place", "stock_code", "score")
+    codes = Catalogue.of(sales)
+    owned = codes.numbered("customer_id").distinct()
+    candidates = proposals(owned, codes.baskets().top_partners(partners), F.col("baskets"))
+    return codes.with_codes(best_proposals(candidates, offers), item="stock_code")
 
 
 def next_order_affinity(sales: DataFrame, min_steps: int = 3) -> DataFrame:
@@ -140,22 +140,20 @@ def next_order_affinity(sales: DataFrame, min_steps: int = 3) -> DataFrame:
     Orders are numbered by a distributed sort and meet their successor in an equi-join, so a
     customer with very many orders is spread over the cluster.
     """
-    lines = dated(basket_lines(sales))
-    orders = lines.groupBy("customer_id", "invoice_no").agg(F.min("invoice_ts").alias("order_ts"))
+    order = ["customer_id", "invoice_no"]
+    lines = materialize(dated(basket_lines(sales)).select(*order, "stock_code", "invoice_ts"))
+    codes = Catalogue.of(lines, basket=F.struct(*order))
+    orders = lines.groupBy(*order).agg(F.min("invoice_ts").alias("order_ts"))
     sequence = with_position(orders, ["order_ts", "invoice_no"], by=["customer_id"])
-    tiles = Baskets.pack(lines, F.struct("customer_id", "invoice_no"), "stock_code").tiles
-    contents = materialize(
-        tiles.select("basket.*", "tile", "items")
-        .join(sequence, ["customer_id", "invoice_no"])
-        .select("customer_id", "position", "tile", "items")
-    )
-    earlier = contents.toDF("customer_id", "step", "from_tile", "from_codes")
-    later = contents.withColumn("position", F.col("position") - 1).toDF("customer_id", "step", "to_tile", "to_codes")
-    return (
+    tiles = codes.on_at_least(min_steps).baskets().tiles.select("basket.*", "tile", "items")
+    contents = materialize(tiles.join(sequence, order).select("customer_id", "position", "tile", "items"))
+    earlier = contents.toDF("customer_id", "step", "from_tile", "from_items")
+    later = contents.withColumn("position", F.col("position") - 1).toDF("customer_id", "step", "to_tile", "to_items")
+    steps = (
         spread(earlier.join(later, ["customer_id", "step"]), "customer_id", "step", "from_tile", "to_tile")
-        .withColumn("from_code", F.explode("from_codes"))
-        .withColumn("to_code", F.explode("to_codes"))
-        .groupBy("from_code", "to_code")
+        .withColumn("a", F.explode("from_items"))
+        .withColumn("b", F.explode("to_items"))
+        .groupBy("a", "b")
         .agg(F.count("*").alias("step_count"), F.count_distinct("customer_id").alias("customers"))
-        .where(F.col("step_count") >= min_steps)
     )
+    return codes.with_codes(steps.where(F.col("step_count") >= min_steps), a="from_code", b="to_code")

@@ -17,7 +17,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.measures import or_zero
+from tillroll.functions.measures import or_zero, total
 from tillroll.operators.layout import spread
 from tillroll.operators.ordering import top_per_group
 from tillroll.sources.scratch import materialize
@@ -90,45 +90,14 @@ class Baskets:
     tiles: DataFrame
     largest: tuple = ()
 
-    @classmethod
-    def pack(cls, rows: DataFrame, basket: Column | str, item: Column | str) -> "Baskets":
-        """Gather the distinct non-null items of every non-null basket.
-
-        A first pass estimates basket sizes with a tiny sketch. The estimate only decides the number
-        of tiles, never a result.
-        """
-        tile_size = int(rows.sparkSession.conf.get(TILE_SIZE_SETTING, str(DEFAULT_TILE_SIZE)))
-        members = rows.select(basket, item).toDF("basket", "item")
-        members = members.where(F.col("basket").isNotNull() & F.col("item").isNotNull())
-        tile_count = F.ceil(F.approx_count_distinct("item", rsd=0.2) / tile_size).cast("int")
-        oversize = materialize(members.groupBy("basket").agg(tile_count.alias("tile_count")).where("tile_count > 1"))
-        largest = tuple(row.basket for row in oversize.orderBy(F.desc("tile_count"), "basket").take(MAX_GIANTS))
-        if largest:
-            members = members.join(oversize, "basket", "left").fillna({"tile_count": 1})
-            members = members.withColumn("tile", F.pmod(F.xxhash64("item"), "tile_count").cast("int"))
-        else:
-            members = members.withColumns({"tile_count": F.lit(1), "tile": F.lit(0)})
-        tiles = members.groupBy("basket", "tile_count", "tile").agg(F.sort_array(F.collect_set("item")).alias("items"))
-        return cls(tiles, largest)
-
     def stored(self) -> "Baskets":
         """The same baskets, computed once for several uses."""
         return replace(self, tiles=materialize(self.tiles))
 
-    def count(self) -> int:
-        """The number of baskets."""
-        return self.tiles.select("basket").distinct().count() if self.largest else self.tiles.count()
-
     def item_counts(self) -> DataFrame:
         """Each ``item`` with the number of ``baskets`` that hold it."""
         return self.tiles.select(F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("baskets"))
 
-    def keeping(self, items: DataFrame) -> "Baskets":
-        """The baskets with only those items that stand in the column ``item`` of ``items``."""
-        members = self.tiles.withColumn("item", F.explode("items")).drop("items").join(items, "item", "left_semi")
-        tiles = members.groupBy("basket", "tile_count", "tile").agg(F.sort_array(F.collect_list("item")).alias("items"))
-        return replace(self, tiles=tiles)
-
     def split_giants(self, count: int = MAX_GIANTS) -> tuple["Baskets", Giants]:
         """Set up to ``count`` baskets aside. A basket that fits in one tile is never a giant."""
         names = self.largest[: max(count, 0)]
@@ -177,11 +146,6 @@ class Baskets:
         counts = others.pairs().groupBy("a", "b").agg(F.count("*").alias("baskets"))
         return giants.add_to(counts).where(F.col("baskets") >= min_count)
 
-    def frequent_pairs(self, min_count: int) -> DataFrame:
-        """:meth:`pair_counts` for a high threshold: items that miss it alone are never paired."""
-        frequent_items = materialize(self.item_counts().where(F.col("baskets") >= min_count))
-        return self.keeping(frequent_items).pair_counts(min_count)
-
     def top_partners(self, k: int) -> DataFrame:
         """Each item ``a`` with the ``k`` items ``b`` that share most ``baskets`` with it, by ``place``."""
 
@@ -196,6 +160,44 @@ class Baskets:
         return best(contenders.groupBy("a", "b").agg(F.max("baskets").alias("baskets")))
 
 
-def code_baskets(sales: DataFrame) -> Baskets:
-    """The stock codes on each invoice."""
-    return Baskets.pack(sales, "invoice_no", "stock_code")
+@dataclass(frozen=True)
+class BasketSizes:
+    """How many tiles baskets need. ``counts`` has a row per large ``basket`` and a null one for all others."""
+
+    counts: DataFrame
+    largest: tuple
+
+    @classmethod
+    def measure(cls, members: DataFrame) -> "BasketSizes":
+        """Size up rows of ``basket`` and ``item`` with tiny sketches, which decide tiles but never a result."""
+        tile_size = int(members.sparkSession.conf.get(TILE_SIZE_SETTING, str(DEFAULT_TILE_SIZE)))
+        counts = materialize(
+            members.where("basket IS NOT NULL")
+            .groupBy("basket")
+            .agg(F.ceil(F.approx_count_distinct("item", rsd=0.2) / tile_size).cast("int").alias("tile_count"))
+            .groupBy(F.expr("if(tile_count > 1, basket, NULL) AS basket"), "tile_count")
+            .agg(F.count("*").alias("baskets"))
+        )
+        largest = counts.where("tile_count > 1").orderBy(F.desc("tile_count"), "basket").take(MAX_GIANTS)
+        return cls(counts, tuple(row.basket for row in largest))
+
+    def basket_count(self) -> int:
+        """The exact number of baskets."""
+        return self.counts.agg(total("baskets")).first()[0]
+
+    def pack(self, members: DataFrame) -> Baskets:
+        """Gather the distinct items of each non-null basket, which are the measured ones or fewer."""
+        members = members.where("basket IS NOT NULL")
+        if self.largest:
+            members = members.join(self.counts, "basket", "left").fillna({"tile_count": 1})
+            members = members.withColumn("tile", F.pmod(F.xxhash64("item"), "tile_count").cast("int"))
+        else:
+            members = members.withColumns({"tile_count": F.lit(1), "tile": F.lit(0)})
+        tiles = members.groupBy("basket", "tile_count", "tile").agg(F.sort_array(F.collect_set("item")).alias("items"))
+        return Baskets(tiles, self.largest)
+
+
+def pack_baskets(rows: DataFrame, basket: Column | str, item: Column | str) -> Baskets:
+    """Baskets of any items that have an order."""
+    members = rows.select(basket, item).toDF("basket", "item")
+    return BasketSizes.measure(members).pack(members)

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from tillroll.functions.measures import as_double
 from tillroll.functions.times import day_of
 from tillroll.operators.activity import hour_slot, weekday_slot
-from tillroll.operators.baskets import code_baskets, share_of
+from tillroll.operators.affinity import code_pairs
+from tillroll.operators.baskets import share_of
 from tillroll.operators.cadence import purchase_cadence
+from tillroll.operators.catalogue import Catalogue
 from tillroll.operators.prepare import dated
 from tillroll.operators.rfm import best_first, rfm_metrics
 from tillroll.operators.value import aov_clv_summary
@@ -95,10 +97,10 @@ def approx_value_percentiles(sales: DataFrame, percents: Sequence[int] = (1, 5,
 def common_pairs(sales: DataFrame, min_support: float = 0.002) -> DataFrame:
     """The pairs of codes in at least ``min_support`` of all baskets, without a count for every pair.
 
-    Both codes of such a pair are that common themselves, and only mean basket size / ``min_support``
-    codes can be. Counters are kept for their pairs alone, so their number doesn't grow with the
-    data, and ``approx_count`` comes out exact.
+    Both codes of such a pair are that common themselves, and only mean lines per basket /
+    ``min_support`` codes can be. Counters are kept for their pairs alone, so their number doesn't
+    grow with the data, and ``approx_count`` comes out exact.
     """
-    baskets = code_baskets(sales).stored()
-    pairs = baskets.frequent_pairs(share_of(baskets.count(), min_support))
-    return pairs.toDF("item_a_code", "item_b_code", "approx_count")
+    codes = Catalogue.of(sales)
+    pairs = code_pairs(codes, share_of(codes.sizes.basket_count(), min_support))
+    return pairs.withColumnRenamed("purchase_count", "approx_count")

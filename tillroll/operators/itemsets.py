@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.measures import ratio
-from tillroll.operators.baskets import Baskets, code_baskets, share_of
+from tillroll.operators.baskets import Baskets, share_of
+from tillroll.operators.catalogue import Catalogue
 from tillroll.sources.scratch import materialize
 
 
@@ -14,20 +15,18 @@ def _grown_set() -> Column:
     return F.array_append("prefix", F.col("item"))
 
 
-def _starting_points(baskets: Baskets, frequent_pairs: DataFrame) -> DataFrame:
-    """Baskets cut down to the codes of frequent pairs, with equal ones merged into one ``weight``.
+def _starting_points(baskets: Baskets) -> DataFrame:
+    """Whole baskets of frequent items, with equal ones merged into one ``weight``.
 
-    Only mean basket size / minimum support codes can be frequent at all, which bounds these arrays
-    however large the catalogue or a basket is.
+    Only mean lines per basket / minimum support items can be frequent at all, which bounds these
+    arrays however large the catalogue or a basket is.
     """
-    paired_codes = frequent_pairs.select(F.explode(_grown_set()).alias("item"))
+    whole = baskets.tiles
+    if baskets.largest:
+        whole = whole.groupBy("basket").agg(F.flatten(F.collect_list("items")).alias("items"))
     return (
-        baskets.tiles.select("basket", F.explode("items").alias("item"))
-        .join(paired_codes, "item", "left_semi")
-        .groupBy("basket")
-        .agg(F.sort_array(F.collect_list("item")).alias("rest"))
-        .where(F.size("rest") > 2)
-        .groupBy("rest")
+        whole.where(F.size("items") > 2)
+        .groupBy(F.col("items").alias("rest"))
         .agg(F.count("*").alias("weight"))
         .withColumn("prefix", F.array().cast("array<string>"))
     )
@@ -63,12 +62,14 @@ def frequent_itemsets(sales: DataFrame, min_count: int = 10, min_support: float
     Sets grow by one code per pass, each as a sorted ``prefix`` and a last ``item``. Every pass is a
     join and a pre-aggregated count, so the baskets of a best seller never gather in one task.
     """
-    baskets = code_baskets(sales).stored()
-    all_baskets = baskets.count()
+    codes = Catalogue.of(sales)
+    all_baskets = codes.sizes.basket_count()
     threshold = max(min_count, share_of(all_baskets, min_support))
-    pairs = baskets.frequent_pairs(threshold)
+    frequent_lines = codes.lines.join(codes.on_at_least(threshold).entries, "stock_code", "left_semi")
+    baskets = codes.sizes.pack(frequent_lines.selectExpr("basket", "stock_code AS item")).stored()
+    pairs = baskets.pair_counts(threshold)
     levels = [materialize(pairs.select(F.array("a").alias("prefix"), F.col("b").alias("item"), "baskets"))]
-    occurrences = _starting_points(baskets, levels[0])
+    occurrences = _starting_points(baskets)
     # A frequent set of n codes has n frequent subsets that are one code smaller.
     while levels[-1].count() >= len(levels) + 2:
         occurrences = materialize(_advance(occurrences, levels[-1]))

@@ -29,7 +29,7 @@ def number_runs(rows: DataFrame, run: Column, by: Sequence[str] = ()) -> DataFra
         (F.sum("_rows").over(group.orderBy("_run")) - F.col("_last")).alias("_offset"),
         F.sum("_rows").over(group).alias("population"),
     )
-    placed = stored.select("*", piece).join(offsets, "_piece")
+    placed = stored.select("*", piece).join(materialize(offsets), "_piece")
     return placed.select(*rows.columns, (F.col("_serial") + F.col("_offset")).alias("position"), "population")
 
 

@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.measures import ratio
-from tillroll.operators.affinity import owned_codes
-from tillroll.operators.baskets import Baskets
+from tillroll.operators.baskets import pack_baskets
 from tillroll.operators.layout import with_group_totals
 from tillroll.operators.ordering import with_position
 from tillroll.sources.scratch import materialize
@@ -39,7 +38,7 @@ def _candidates(buyers: DataFrame, threshold: float, min_buyers: int) -> DataFra
 
     needed = overlap_needed(F.col("small_size"), F.col("large_size"))
     return (
-        Baskets.pack(early, "customer_id", entry)
+        pack_baskets(early, "customer_id", entry)
         .pairs()
         .select("a.*", "b.*")
         .toDF("small_size", "small", "small_following", "large_size", "large", "large_following")
@@ -54,7 +53,7 @@ def _candidates(buyers: DataFrame, threshold: float, min_buyers: int) -> DataFra
 
 def similar_products(sales: DataFrame, min_similarity: float = 0.4, min_buyers: int = 10) -> DataFrame:
     """All pairs of codes with ``min_buyers`` each whose buyers have a Jaccard index of ``min_similarity``."""
-    buyers = materialize(owned_codes(sales))
+    buyers = materialize(sales.select("customer_id", "stock_code").dropna().distinct())
     candidates = _candidates(buyers, min_similarity * _SLACK, min_buyers)
     overlaps = (
         candidates.join(buyers.toDF("customer_id", "small"), "small")

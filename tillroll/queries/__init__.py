@@ -29,7 +29,7 @@ _ANALYSES = (lines, quality, customers, growth, baskets, returns, activity, char
 TOPICS = (*_ANALYSES, jobs, streams)
 
 
-def catalogue() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """All named queries by name."""
     return {
         name: query

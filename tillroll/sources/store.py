@@ -19,17 +19,22 @@ from pyspark.sql.types import StructType
 from tillroll.concurrency import run_together
 from tillroll.functions.measures import total
 from tillroll.sources.filesystem import child, count_matches, create_marker
+from tillroll.sources.scratch import materialize
 
 FOLDERS_PER_MERGE = 8
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table's name, its columns in DDL, and the rule that folds several rows of one key into one."""
+    """A table's name, its columns in DDL, and the rule that folds several rows of one key into one.
+
+    Rows can be looked up by the column ``sorted_by``, in whose order each file is written.
+    """
 
     name: str
     columns: str
     merge: Callable[[DataFrame], DataFrame]
+    sorted_by: str | None = None
 
     @cached_property
     def schema(self) -> StructType:
@@ -93,20 +98,20 @@ class Store:
         rows = self._scan(table, versions)
         return table.merge(rows) if len(versions) > 1 else rows
 
-    def lookup(self, table: StoredTable, wanted: DataFrame, column: str) -> DataFrame:
-        """The stored rows, not yet merged, whose ``column`` has a value that it has in ``wanted``.
+    def lookup(self, table: StoredTable, wanted: DataFrame) -> DataFrame:
+        """The stored rows, not yet merged, whose ``sorted_by`` column has a value that it has in ``wanted``.
 
         Ids and times grow as data arrives, so the range of the wanted values lets the scan skip
         most of the history by its Parquet statistics.
         """
-        rows = self._scan(table, live_versions(self.version))
+        rows, column = self._scan(table, live_versions(self.version)), table.sorted_by
         if not self.version:
             return rows
+        values = materialize(wanted.select(column).distinct())
         # As text, the bounds survive the trip through Python unchanged, whatever their type.
-        bounds = wanted.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-        lo, hi = (F.lit(bound).cast(rows.schema[column].dataType) for bound in bounds)
-        matching = rows.where(F.col(column).between(lo, hi)).join(wanted.select(column), column, "left_semi")
-        return matching.select(rows.columns)
+        bounds = values.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+        lo, hi = (F.lit(bound).cast(table.schema[column].dataType) for bound in bounds)
+        return rows.where(F.col(column).between(lo, hi)).join(values, column, "left_semi").select(rows.columns)
 
     def commit(self, changes: Mapping[StoredTable, DataFrame]) -> None:
         """Insert, update or delete keys as one new version. ``changes`` hold one row per changed key."""
@@ -117,6 +122,8 @@ class Store:
             rows = table.shaped(changes[table]) if table in changes else self._scan(table, [])
             if absorbed:
                 rows = table.shaped(table.merge(self._scan(table, absorbed).union(rows)))
+            if table.sorted_by:
+                rows = rows.sortWithinPartitions(table.sorted_by)
             rows.write.mode("overwrite").parquet(self._folder(table, version))
 
         run_together(self.spark, {table.name: partial(write, table) for table in self.tables})

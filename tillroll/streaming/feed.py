@@ -27,6 +27,7 @@ FIRST_DELIVERIES = StoredTable(
     "first_deliveries",
     "line_id bigint, received_at timestamp_ntz, invoice_ts timestamp_ntz",
     lambda deliveries: one_version(deliveries, F.min),
+    sorted_by="line_id",
 )
 DAYS = StoredTable(
     "days",
@@ -61,7 +62,7 @@ def live_feed_lateness(late_after_minutes: int = 60) -> LiveResult:
     """Per day of arrival: deliveries, new and resent lines, and new lines that were late or undated."""
 
     def changes(store: Store, batch: DataFrame) -> TableChanges:
-        firsts = materialize(version_changes(store.lookup(FIRST_DELIVERIES, batch, "line_id"), batch, F.min))
+        firsts = materialize(version_changes(store.lookup(FIRST_DELIVERIES, batch), batch, F.min))
         weight, time = F.col("weight"), F.col("invoice_ts")
         is_late = F.col("received_at") > F.timestamp_add("MINUTE", F.lit(late_after_minutes), time)
         day = day_of("received_at").alias("received_day")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.measures import as_double, mean_gap_days
 from tillroll.functions.times import day_of, hour_of
-from tillroll.operators.affinity import basket_lines
-from tillroll.operators.baskets import code_baskets
+from tillroll.operators.affinity import basket_lines, code_pairs
+from tillroll.operators.catalogue import Catalogue
 from tillroll.operators.changes import pair_count_changes, presence_changes
 from tillroll.operators.prepare import dated, is_return, is_sale, sales_lines, typed_lines
 from tillroll.schema import INVOICE_LINE
@@ -26,7 +26,10 @@ CUSTOMERS = StoredTable(
     adding_up("customer_id", first_purchase=F.min, last_purchase=F.max),
 )
 CODE_LINES = StoredTable(
-    "code_lines", "invoice_no string, stock_code string, lines bigint", adding_up("invoice_no", "stock_code")
+    "code_lines",
+    "invoice_no string, stock_code string, lines bigint",
+    adding_up("invoice_no", "stock_code"),
+    sorted_by="invoice_no",
 )
 CODE_PAIRS = StoredTable(
     "code_pairs",
@@ -34,7 +37,10 @@ CODE_PAIRS = StoredTable(
     adding_up("item_a_code", "item_b_code"),
 )
 ALERTS = StoredTable(
-    "alerts", "customer_id bigint, stock_code string, return_ts timestamp_ntz", lambda alerts: alerts.distinct()
+    "alerts",
+    "customer_id bigint, stock_code string, return_ts timestamp_ntz",
+    lambda alerts: alerts.distinct(),
+    sorted_by="return_ts",
 )
 
 
@@ -92,9 +98,9 @@ CUSTOMER_METRICS = LiveResult(
 def _pair_changes(store: Store, batch: DataFrame) -> dict[StoredTable, DataFrame]:
     """Pair the codes that are new to an invoice with each other and with those it already has."""
     if not store.version:
-        pairs = code_baskets(batch).pair_counts().toDF(*CODE_PAIRS.schema.names)
-        return {CODE_LINES: CODE_LINES.folded(batch.withColumnRenamed("weight", "lines")), CODE_PAIRS: pairs}
-    codes = materialize(presence_changes(store.lookup(CODE_LINES, batch, "invoice_no"), batch))
+        codes = CODE_LINES.folded(batch.withColumnRenamed("weight", "lines"))
+        return {CODE_LINES: codes, CODE_PAIRS: code_pairs(Catalogue.of(batch))}
+    codes = materialize(presence_changes(store.lookup(CODE_LINES, batch), batch))
     pairs = pair_count_changes(codes, ["stock_code"]).toDF(*CODE_PAIRS.schema.names)
     return {CODE_LINES: codes.where("lines != 0"), CODE_PAIRS: CODE_PAIRS.folded(pairs)}
 
@@ -139,7 +145,7 @@ def _quick_returns(lines: DataFrame) -> DataFrame:
 def _new_alerts(store: Store, batch: DataFrame) -> dict[StoredTable, DataFrame]:
     """A further line of a day reports its matches again, so keep those not raised before."""
     matches = materialize(ALERTS.folded(batch))
-    return {ALERTS: matches.join(store.lookup(ALERTS, matches, "return_ts"), matches.columns, "left_anti")}
+    return {ALERTS: matches.join(store.lookup(ALERTS, matches), matches.columns, "left_anti")}
 
 
 QUICK_RETURNS = LiveResult(INVOICE_LINE, (ALERTS,), _quick_returns, _new_alerts, lambda store: store.read(ALERTS))
