@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.building import as_text, basket_sales, frame, line, rows_of, typed
 from tests.comparing import assert_matches_sql, connect
+from tests.odd_tables import odd_history
 from tillroll.models import anomalies, clusters, customers, descriptions, order_forecast, recommendations, return_risk
 from tillroll.operators.prepare import sales_lines
 from tillroll.queries import models
@@ -140,9 +141,10 @@ def test_clusters_are_settled_and_tighter_than_spend_fifths(spark, medium_tables
     assert scatter(rows.cluster_no) < scatter(pd.qcut(rows.monetary.rank(), 5, labels=False))
 
 
-def test_equal_customers_share_a_cluster(spark):
-    sales = typed(spark, [line(customer_id=number, unit_price=Decimal("0.1")) for number in range(7)])
-    assert len(set(rows_of(clusters.rfm_clusters(sales), "cluster_no"))) == 1
+@pytest.mark.parametrize("quantities", [[1], [1] * 7, [1, 1, 9, 9, 80]])
+def test_equal_customers_share_a_cluster(spark, quantities):
+    sales = typed(spark, [line(customer_id=number, quantity=units) for number, units in enumerate(quantities)])
+    assert len(set(rows_of(clusters.rfm_clusters(sales), "monetary", "cluster_no"))) == len(set(quantities))
 
 
 def test_recommendations_hit_more_often_than_best_sellers(spark, medium_tables):
@@ -209,6 +211,22 @@ def test_forecasts_do_not_change_with_the_held_out_days(spark, small_tables, mod
     assert rows_of(model(thinned), *columns) == expected
 
 
+@pytest.mark.parametrize(
+    ("outlook", "tested", "held_out_days", "columns"),
+    [
+        (customers.customer_outlook, customers.future_value_prediction, 90, ["customer_id", "predicted_value"]),
+        (order_forecast.order_outlook, order_forecast.hourly_order_forecast, 28, ["hour_start", "predicted_orders"]),
+    ],
+)
+def test_an_outlook_is_the_tested_forecast_of_a_shorter_history(spark, outlook, tested, held_out_days, columns):
+    today = datetime(2024, 10, 21, 9)
+    history = [*odd_history(), line(invoice_date=as_text(today))]
+    longer = [*history, line(invoice_date=as_text(today + timedelta(held_out_days)))]
+    expected = rows_of(tested(sales_lines(typed(spark, longer))), *columns)
+    actual = rows_of(outlook(sales_lines(typed(spark, history))), *columns)
+    assert actual == [(key, pytest.approx(value, rel=1e-6)) for key, value in expected] != []
+
+
 def test_return_risk_does_not_change_with_recent_returns(spark, small_tables):
     lines = load_lines(spark, small_tables)
     age = days_before_the_last_sale(lines)

@@ -50,6 +50,14 @@ def test_a_store_inserts_updates_and_deletes_across_a_merge(spark, tmp_path):
     assert rows_of(reopened.read(COUNTS)) == [(None, 9), ("new in 9", 5)]
 
 
+def test_a_store_cannot_be_opened_as_that_of_another_result(spark, tmp_path):
+    other = StoredTable("other", COUNTS.columns, COUNTS.merge)
+    Store(spark, tmp_path, [COUNTS, other]).commit({})
+    for tables in ([COUNTS], [COUNTS, refresh.CURRENT_LINES], [COUNTS, other, refresh.CURRENT_LINES]):
+        with pytest.raises(ValueError, match="another result"):
+            Store(spark, tmp_path, tables)
+
+
 @pytest.mark.parametrize(
     ("result", "statement"),
     [

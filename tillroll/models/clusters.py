@@ -26,5 +26,6 @@ def rfm_clusters(sales: DataFrame, clusters: int = 5, seed: int = 1) -> DataFram
         return customers.withColumn("cluster_no", F.lit(0))
     standardised = [(log - mean) / spread if spread else F.lit(0) for log, (mean, spread) in zip(logs, moments)]
     points = customers.select("*", as_vector(standardised))
-    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster_no").fit(points)
+    # The default block solver fails when there are fewer distinct points than clusters.
+    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01, solver="row", predictionCol="cluster_no").fit(points)
     return model.transform(points).drop("features")

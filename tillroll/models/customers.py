@@ -22,9 +22,9 @@ YEAR_DAYS = 365
 TRAINING_STRETCHES = 4
 
 
-def _daily_spend(sales: DataFrame) -> DataFrame:
+def _daily_spend(sales: DataFrame, days_ahead: int = 0) -> DataFrame:
     visits = dated(sales).groupBy("customer_id", day_of("invoice_ts").alias("day"))
-    return with_age(visits.agg(F.sum("line_total").alias("spent")), "day")
+    return with_age(visits.agg(F.sum("line_total").alias("spent")), "day", days_ahead)
 
 
 def _standing(days: DataFrame, cutoffs: Sequence[int], horizon: int) -> DataFrame:
@@ -85,15 +85,21 @@ def repurchase_prediction(sales: DataFrame, horizon: int = HORIZON_DAYS) -> Data
     )
 
 
-def future_value_prediction(sales: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
-    """Each earlier customer's forecast spend in the last ``horizon`` days, beside the actual and previous.
-
-    Most customers spend nothing, so the forecast is the chance of buying times the spend if they
-    do, adjusted for the season.
-    """
-    days = _daily_spend(sales)
+def _value_forecast(days: DataFrame, horizon: int) -> DataFrame:
+    """Most customers spend nothing, so a forecast is the chance of buying times the spend if they do."""
     training, features, spend = materialize(_training(days, horizon)), _features(), F.col("actual_value")
     chance = fit_chance(training, features, spend > 0)
-    amount = fit_amount(training.where(spend > 0), features, spend)
-    forecast = (chance * amount * _seasonal_factor(days, horizon)).alias("predicted_value")
-    return _standing(days, [horizon], horizon).select("customer_id", "previous_value", "actual_value", forecast)
+    amount = fit_amount(training.where(spend > 0), features, spend) * _seasonal_factor(days, horizon)
+    return _standing(days, [horizon], horizon).withColumns({"probability": chance, "predicted_value": chance * amount})
+
+
+def future_value_prediction(sales: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
+    """Each earlier customer's forecast spend in the last ``horizon`` days, beside the actual and previous."""
+    forecast = _value_forecast(_daily_spend(sales), horizon)
+    return forecast.select("customer_id", "previous_value", "actual_value", "predicted_value")
+
+
+def customer_outlook(sales: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
+    """Every customer's chance of buying, and expected spend, in the ``horizon`` days after the history."""
+    forecast = _value_forecast(_daily_spend(sales, days_ahead=horizon), horizon)
+    return forecast.select("customer_id", "recency", "probability", "predicted_value")

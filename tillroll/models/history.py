@@ -6,8 +6,11 @@ from pyspark.sql import functions as F
 from tillroll.sources.scratch import materialize
 
 
-def with_age(rows: DataFrame, day: str) -> DataFrame:
-    """The rows, computed once, with ``age``: the calendar days from their ``day`` to the latest one."""
+def with_age(rows: DataFrame, day: str, days_ahead: int = 0) -> DataFrame:
+    """The rows, computed once, with ``age``: the calendar days from their ``day`` to the latest one.
+
+    ``days_ahead`` counts from that much later, which turns a test on the last days into a forecast.
+    """
     stored = materialize(rows)
-    latest = stored.agg(F.max(F.unix_date(day))).first()[0]
-    return stored.withColumn("age", (latest or 0) - F.unix_date(day))
+    latest = stored.agg(F.max(F.unix_date(day))).first()[0] or 0
+    return stored.withColumn("age", latest + days_ahead - F.unix_date(day))

@@ -29,13 +29,9 @@ def _weekly_level(past: DataFrame) -> float:
     return trust * last_week + (1 - trust) * smoothed
 
 
-def hourly_order_forecast(sales: DataFrame, weeks: int = 4) -> DataFrame:
-    """A forecast for every hour of the last ``weeks`` from earlier sales alone.
-
-    Beside it stand the actual orders and the naive forecast, which repeats the week before.
-    """
+def _forecast(sales: DataFrame, weeks: int, days_ahead: int) -> DataFrame:
     hours = dated(sales).groupBy(day_of("invoice_ts").alias("day"), hour_slot())
-    counts = with_age(hours.agg(F.count_distinct("invoice_no").alias("orders")), "day")
+    counts = with_age(hours.agg(F.count_distinct("invoice_no").alias("orders")), "day", days_ahead)
     weekday = (F.col("age") % 7).alias("weekday")
     past = counts.withColumn("week", F.floor(F.col("age") / 7) - weeks).where(F.col("week") >= 0)
 
@@ -46,7 +42,7 @@ def hourly_order_forecast(sales: DataFrame, weeks: int = 4) -> DataFrame:
     predicted = ratio("faded", past.agg(faded_orders).scalar()) * _weekly_level(past)
 
     calendar = (
-        counts.agg(F.max("day").alias("last_day"))
+        counts.agg(F.date_add(F.max("day"), days_ahead).alias("last_day"))
         .dropna()
         .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(7 * weeks - 1))))
         .select("*", weekday, F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
@@ -61,3 +57,16 @@ def hourly_order_forecast(sales: DataFrame, weeks: int = 4) -> DataFrame:
             or_zero(predicted).alias("predicted_orders"),
         )
     )
+
+
+def hourly_order_forecast(sales: DataFrame, weeks: int = 4) -> DataFrame:
+    """A forecast for every hour of the last ``weeks`` from earlier sales alone.
+
+    Beside it stand the actual orders and the naive forecast, which repeats the week before.
+    """
+    return _forecast(sales, weeks, days_ahead=0)
+
+
+def order_outlook(sales: DataFrame, weeks: int = 4) -> DataFrame:
+    """A forecast for every hour of the ``weeks`` after the history."""
+    return _forecast(sales, weeks, days_ahead=7 * weeks).select("hour_start", "predicted_orders")

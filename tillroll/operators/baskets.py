@@ -33,9 +33,9 @@ def both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.inline(ends), *[name for name in pairs.columns if name not in ("a", "b")])
 
 
-def share_of(total: int, share: float) -> int:
-    """The smallest count that is at least ``share`` of ``total``, free of floating-point error."""
-    return math.ceil(total * Fraction(str(share)))
+def share_of(baskets: int, share: float) -> int:
+    """The smallest count that is at least ``share`` of ``baskets``, free of floating-point error."""
+    return math.ceil(baskets * Fraction(str(share)))
 
 
 @dataclass(frozen=True)
@@ -89,10 +89,11 @@ class Baskets:
 
     tiles: DataFrame
     largest: tuple = ()
+    is_stored: bool = False
 
     def stored(self) -> "Baskets":
         """The same baskets, computed once for several uses."""
-        return replace(self, tiles=materialize(self.tiles))
+        return self if self.is_stored else replace(self, tiles=materialize(self.tiles), is_stored=True)
 
     def item_counts(self) -> DataFrame:
         """Each ``item`` with the number of ``baskets`` that hold it."""
@@ -194,7 +195,8 @@ class BasketSizes:
         else:
             members = members.withColumns({"tile_count": F.lit(1), "tile": F.lit(0)})
         tiles = members.groupBy("basket", "tile_count", "tile").agg(F.sort_array(F.collect_set("item")).alias("items"))
-        return Baskets(tiles, self.largest)
+        # Large baskets are paired apart from the others, which would scan the members once for each kind.
+        return Baskets(tiles, self.largest).stored() if self.largest else Baskets(tiles)
 
 
 def pack_baskets(rows: DataFrame, basket: Column | str, item: Column | str) -> Baskets:

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from tillroll.operators.exports import validate_exports
 from tillroll.schema import INVOICE_LINE
 from tillroll.sources.csv_exports import read_csv, read_exports
+from tillroll.sources.filesystem import require_outside
 from tillroll.sources.results import write_table
 from tillroll.sources.scratch import materialize, scratch_scope
 
@@ -23,6 +24,7 @@ def csv_to_parquet(
     No record is dropped; see :func:`load_with_quarantine` for that. For files in another layout
     than the invoice export, give their ``schema`` or let Spark ``infer`` it.
     """
+    require_outside(spark, src, dst)
     rows = read_csv(spark, src, schema) if infer or schema else read_exports(spark, src)
     log.info("Converting %s to %s with the schema\n%s", src, dst, rows.schema.treeString())
     return write_table(rows, dst)
@@ -34,6 +36,7 @@ def load_with_quarantine(raw: DataFrame, dst: str, quarantine: str) -> DataFrame
     ``raw`` has ``file_name``, ``line_no`` and ``raw_text``, which a rejected line keeps beside its
     ``reason``. Lines are parsed once, and both outputs are replaced.
     """
+    require_outside(raw.sparkSession, dst, quarantine)
     rejected = F.col("reason").isNotNull()
     origin = ["file_name", "line_no", "raw_text"]
     origin_if_rejected = {name: F.when(rejected, F.col(name)) for name in origin}

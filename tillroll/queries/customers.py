@@ -41,6 +41,14 @@ SELECT customer_id, max(invoice_ts) AS last_purchase, (DATE '2024-06-30' - last_
 FROM sales WHERE invoice_ts::DATE <= DATE '2024-06-30' GROUP BY customer_id"""
 
 
+def rfm_scores(spark: SparkSession, tables: str, buckets: int = 5) -> DataFrame:
+    """Only the three scores of every customer, on a scale of any length."""
+    return rfm.rfm_scores(rfm.rfm_metrics(load_sales(spark, tables)), buckets).select("customer_id", *rfm.SCORES)
+
+
+RFM_SCORES_SQL = f"{BASES} SELECT customer_id, r_score, f_score, m_score FROM segments"
+
+
 def rfm_segmentation(
     spark: SparkSession, tables: str, output: str | None = None, single_file: bool = False
 ) -> DataFrame:

@@ -17,6 +17,22 @@ def read_transactions(spark: SparkSession, tables: str) -> DataFrame:
 READ_TRANSACTIONS_SQL = f"SELECT {LINE_COLUMNS} FROM invoice_lines"
 
 
+def parse_invoice_time(spark: SparkSession, tables: str) -> DataFrame:
+    """Every invoice line with its time, which is null where the date is unreadable."""
+    return prepare.parse_invoice_time(load_history(spark, tables))
+
+
+PARSE_INVOICE_TIME_SQL = f"{BASES} SELECT {LINE_COLUMNS}, invoice_ts FROM typed"
+
+
+def add_line_total(spark: SparkSession, tables: str) -> DataFrame:
+    """Every invoice line with its value as an exact decimal."""
+    return prepare.add_line_total(load_history(spark, tables))
+
+
+ADD_LINE_TOTAL_SQL = f"{BASES} SELECT {LINE_COLUMNS}, line_total::DECIMAL(29, 3) AS line_total FROM typed"
+
+
 def typed_invoice_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Every invoice line with its parsed time and its value."""
     return load_lines(spark, tables).withColumn("line_total", as_double("line_total"))

@@ -22,6 +22,11 @@ RECOMMENDED_SETTINGS = {
 }
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def build_session(name: str = "tillroll", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. The master and the resources are left to ``spark-submit``."""
     return SparkSession.builder.appName(name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()

@@ -20,6 +20,18 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return files.isFile(location)
 
 
+def require_outside(spark: SparkSession, kept: str, *replaced: str) -> None:
+    """Raise ``ValueError`` if replacing one of some output paths would take the path ``kept`` with it."""
+
+    def in_full(path: str) -> str:
+        files, location = locate(spark, path)
+        return files.makeQualified(location).toString().rstrip("/") + "/"
+
+    for output in replaced:
+        if in_full(kept).startswith(in_full(output)):
+            raise ValueError(f"Writing to {output} would remove {kept}.")
+
+
 def count_matches(spark: SparkSession, pattern: str) -> int:
     """How many files and folders a glob pattern matches."""
     files, location = locate(spark, pattern)

@@ -83,6 +83,15 @@ class Store:
         self.path = str(path)
         self.tables = tuple(tables)
         self.version = count_matches(spark, child(path, "_commits", "[0-9]*"))
+        if self.version:
+            self._require_same_tables()
+
+    def _require_same_tables(self) -> None:
+        """A commit that left out some of a store's tables would make them unreadable."""
+        names, latest = [table.name for table in self.tables], f"{self.version:09d}"
+        patterns = [child(self.path, folders, latest) for folders in ("[^_]*", "{" + ",".join(names) + "}")]
+        if any(count_matches(self.spark, pattern) != len(names) for pattern in patterns):
+            raise ValueError(f"The store at {self.path} belongs to another result: its tables are not {names}.")
 
     def _folder(self, table: StoredTable, version: int) -> str:
         return child(self.path, table.name, f"{version:09d}")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillroll.session import is_single_machine
 from tillroll.sources.filesystem import child, is_file
 from tillroll.sources.scratch import scratch_scope
 from tillroll.sources.store import Store, StoredTable
@@ -54,8 +55,12 @@ def first_sightings(stream: DataFrame, *key: str) -> DataFrame:
 
 
 @contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, inside the block, those settings that the user hasn't chosen."""
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Settings for the streams started inside the block, where the user hasn't chosen their own."""
+    settings = dict(_STATE_SETTINGS)
+    if is_single_machine(spark):
+        # Every shuffle partition gets a state store, and Spark's default is 200 of them.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     open_keys = [key for key in settings if spark.conf.get(key, None) is None]
     for key in open_keys:
         spark.conf.set(key, settings[key])
@@ -86,9 +91,9 @@ class LiveResult:
         Batch n becomes version n + 1 of the store, so a batch that Spark replays is not applied twice.
         """
         spark = stream.sparkSession
+        store = Store(spark, path, self.tables)
 
         def commit_batch(batch: DataFrame, batch_id: int) -> None:
-            store = Store(spark, path, self.tables)
             if batch_id == store.version:
                 with scratch_scope(spark):
                     store.commit(self.changes(store, batch))
@@ -99,7 +104,7 @@ class LiveResult:
                 raise RuntimeError(f"Batch {batch_id} doesn't follow version {store.version} of the store at {path}.")
 
         writer = self.updates(stream).writeStream.outputMode("update").foreachBatch(commit_batch)
-        with _unless_set(spark, _STATE_SETTINGS):
+        with _state_settings(spark):
             return triggered(writer, every).option("checkpointLocation", child(path, "_stream")).start()
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
