@@ -24,6 +24,8 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving, so that any dependence on the session's zone shows.
             "spark.sql.session.timeZone": "America/New_York",
+            # One test loses shuffle output far more often than a cluster would.
+            "spark.stage.maxConsecutiveAttempts": "100",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
         },

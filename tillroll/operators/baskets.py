@@ -29,8 +29,8 @@ MAX_GIANTS = 4
 
 def both_ways(pairs: DataFrame) -> DataFrame:
     """Every row twice, the second time with ``a`` and ``b`` swapped."""
-    ends = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
-    return pairs.select(F.inline(ends), *[name for name in pairs.columns if name not in ("a", "b")])
+    others = [name for name in pairs.columns if name not in ("a", "b")]
+    return pairs.selectExpr("stack(2, a, b, b, a) AS (a, b)", *others)
 
 
 def share_of(baskets: int, share: float) -> int:
