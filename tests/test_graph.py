@@ -86,8 +86,11 @@ def test_page_rank_of_odd_shapes(spark, split_up):
     side_by_side(check, SHAPES)
 
 
-def test_page_rank_of_a_shop(spark, small_tables, checked_plans):
-    assert_is_page_rank(graph.product_centrality(spark, small_tables), stored_baskets(small_tables))
+def test_page_rank_of_ordinary_and_odd_tables(spark, small_tables, odd_tables, checked_plans):
+    def check(tables: str) -> None:
+        assert_is_page_rank(graph.product_centrality(spark, tables), stored_baskets(tables))
+
+    side_by_side(check, [small_tables, odd_tables])
 
 
 @pytest.mark.parametrize("matrix_nodes", [communities.MATRIX_NODES, 20])
@@ -100,8 +103,19 @@ def test_communities_of_odd_shapes(spark, split_up, monkeypatch, matrix_nodes):
     side_by_side(check, SHAPES)
 
 
-def test_communities_of_a_shop(spark, small_tables, checked_plans):
-    assert_are_good_communities(graph.copurchase_communities(spark, small_tables), stored_baskets(small_tables))
+def test_communities_of_ordinary_and_odd_tables(spark, small_tables, odd_tables, checked_plans):
+    def check(tables: str) -> None:
+        assert_are_good_communities(graph.copurchase_communities(spark, tables), stored_baskets(tables))
+
+    side_by_side(check, [small_tables, odd_tables])
+
+
+def test_planted_categories_are_found(spark):
+    chance = random.Random(0)
+    baskets = [[f"{number % 4} {chance.randrange(150)}" for _ in range(5)] for number in range(3000)]
+    baskets += [[f"{chance.randrange(4)} {chance.randrange(150)}" for _ in range(3)] for _ in range(600)]
+    found = rows_of(communities.copurchase_communities(basket_sales(spark, baskets)))
+    assert {(code[0], community) for code, community, _ in found} == {(kind, f"{kind} 0") for kind in "0123"}
 
 
 def test_components_of_long_chains_a_hub_and_loops(spark):

@@ -22,6 +22,7 @@ from tillroll.queries.shared_sql import BASES, HAS_NOTE_KEYWORD
 AGED = f"""{BASES}, aged AS (
     SELECT *, invoice_ts::DATE AS day, max(invoice_ts::DATE) OVER () - invoice_ts::DATE AS age FROM dated_sales
 )"""
+AGED_WITH_CODE = AGED.replace("AS age FROM dated_sales", "AS age FROM dated_sales WHERE stock_code IS NOT NULL")
 
 # What can be stated exactly about each model's rows: everything but the named learned columns.
 FACTS = {
@@ -148,7 +149,7 @@ def test_equal_customers_share_a_cluster(spark, quantities):
 
 
 def test_recommendations_hit_more_often_than_best_sellers(spark, medium_tables):
-    statement = f"{AGED} SELECT DISTINCT customer_id, stock_code, age >= 90 FROM aged WHERE stock_code IS NOT NULL"
+    statement = f"{AGED_WITH_CODE} SELECT DISTINCT customer_id, stock_code, age >= 90 FROM aged"
     purchases = connect(medium_tables).sql(statement).fetchall()
     earlier = {(customer, code) for customer, code, is_earlier in purchases if is_earlier}
     later = {(customer, code) for customer, code, is_earlier in purchases if not is_earlier}
@@ -177,6 +178,17 @@ def test_customers_get_fewer_recommendations_only_when_the_catalogue_runs_out(sp
         assert len(set(offered) - set(codes)) == len(offered) == min(3, 12 - len(codes))
 
 
+def test_recommendations_from_odd_rows_are_new_and_complete(spark, odd_tables, checked_plans):
+    statement = f"""{AGED_WITH_CODE}
+    SELECT customer_id, list(DISTINCT stock_code) FROM aged WHERE age >= 90 GROUP BY customer_id"""
+    owned = {customer: set(codes) for customer, codes in connect(odd_tables).sql(statement).fetchall()}
+    rows = rows_of(models.product_recommendations(spark, odd_tables))
+    assert {row[0] for row in rows} == set(owned)
+    for customer, codes in owned.items():
+        offered, lacking = [row[2] for row in rows if row[0] == customer], set().union(*owned.values()) - codes
+        assert len(lacking.intersection(offered)) == len(offered) == min(10, len(lacking))
+
+
 def test_the_classifier_makes_far_fewer_mistakes_than_the_keywords(spark, medium_tables):
     verdicts = checked(spark, medium_tables, "admin_description_classifier")
     reviews = load(spark, medium_tables, "description_labels").where("label_id % 5 = 0").dropna().toArrow().to_pandas()
@@ -237,6 +249,14 @@ def test_return_risk_does_not_change_with_recent_returns(spark, small_tables):
     assert without == pytest.approx(with_all, rel=1e-6)
 
 
+def test_every_odd_order_gets_a_finite_score(spark, odd_tables, checked_plans):
+    scored = models.order_anomaly_scores(spark, odd_tables).where(F.col("anomaly_score").between(0, 1e6))
+    statement = f"""{BASES}
+    SELECT invoice_no, customer_id, count(*) AS line_count, coalesce(sum(line_total), 0)::DOUBLE AS order_value
+    FROM typed WHERE invoice_no IS NOT NULL GROUP BY ALL"""
+    assert_matches_sql(scored.select("invoice_no", "customer_id", "line_count", "order_value"), statement, odd_tables)
+
+
 def test_planted_mistakes_are_the_only_anomalies(spark):
     chance = random.Random(0)
 

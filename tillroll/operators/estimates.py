@@ -18,7 +18,7 @@ from tillroll.operators.value import aov_clv_summary
 
 # A HyperLogLog sketch with 2^14 registers takes 8 KB and has a standard error of 0.8%.
 SKETCH_PRECISION = 14
-# An approximate percentile is off by at most this fraction of the rows, inverted.
+# An approximate percentile is off by at most one place for every so many rows.
 PERCENTILE_ACCURACY = 10_000
 
 
@@ -55,6 +55,7 @@ def active_customers(sketches: DataFrame, periods: Sequence[int] = (1, 30, 90))
         within = F.when(F.col("days_later") < days, F.col("customers"))
         return F.hll_sketch_estimate(F.hll_union_agg(within, allowDifferentLgConfigK=True)).alias(f"active_{days}d")
 
+    # Shuffling the daily sketches first is cheaper than shuffling every task's partial unions.
     return (
         reach.withColumn("sale_day", F.date_add("sale_day", "days_later"))
         .join(sketches.select("sale_day"), "sale_day", "left_semi")
@@ -67,9 +68,7 @@ def active_customers(sketches: DataFrame, periods: Sequence[int] = (1, 30, 90))
 def approx_rfm_scores(sales: DataFrame, buckets: int = 5) -> DataFrame:
     """RFM scores from approximate cut points. Nothing is sorted, and equal values score alike."""
     metrics = rfm_metrics(sales)
-    standings = {
-        name: F.coalesce(value.cast("double"), F.lit(float("-inf"))) for name, value in best_first().items()
-    }
+    standings = {name: F.coalesce(value.cast("double"), F.lit(float("-inf"))) for name, value in best_first().items()}
     shares = [edge / buckets for edge in range(1, buckets)]
     cut_points = metrics.agg(
         *[F.percentile_approx(value, shares, PERCENTILE_ACCURACY).alias(name) for name, value in standings.items()]
