@@ -2,6 +2,7 @@
 
 import csv
 import gzip
+from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
@@ -12,6 +13,7 @@ from pyspark.errors import AnalysisException
 from tests.building import frame, line, rows_of, session_settings
 from tests.odd_tables import odd_history
 from tillroll.functions.csv_fields import HEADER
+from tillroll.operators.prepare import typed_lines
 from tillroll.schema import EXPORT_COLUMNS, INVOICE_LINE
 from tillroll.sources.csv_exports import read_csv, read_export_lines, read_exports
 from tillroll.sources.invoices import read_transactions
@@ -42,6 +44,13 @@ def test_inferred_csv_can_be_stored_and_read_as_invoice_lines(spark, shop_csv, s
     assert rows_of(read_transactions(spark, tmp_path / "table")) == rows_of(shop, *INVOICE_LINE.names)
 
 
+def test_dates_that_were_inferred_as_timestamps_stay_readable(spark, tmp_path):
+    (tmp_path / "export.csv").write_text(f"{HEADER}\n1,A,MUG,2,2024-01-02 08:26:00,1.5,17850.0,UK\n")
+    write_table(read_csv(spark, tmp_path / "export.csv"), tmp_path / "table")
+    lines = typed_lines(read_transactions(spark, tmp_path / "table"))
+    assert rows_of(lines, "customer_id", "invoice_ts") == [(17850, datetime(2024, 1, 2, 8, 26))]
+
+
 def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path):
     for name in ("a", "b"):
         (tmp_path / name).write_text("".join(f"{name} {number}\n" for number in range(1, 301)))

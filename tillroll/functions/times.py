@@ -22,6 +22,11 @@ def wall_clock_time(text: Column, fmt: str = INVOICE_TIME_FORMAT) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(as_utc), F.lit("1970-01-01").cast("timestamp_ntz"))
 
 
+def invoice_time_text(time: Column) -> Column:
+    """A timestamp as it would stand on an invoice, to the minute."""
+    return F.regexp_replace(time.cast("string"), r"\A(\d{4})-(\d\d)-(\d\d)( \d\d:\d\d).*", "$2/$3/$1$4")
+
+
 def day_of(time: str) -> Column:
     """The calendar date of a time column."""
     return F.col(time).cast("date")

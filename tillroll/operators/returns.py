@@ -114,9 +114,11 @@ def excess_returns(lines: DataFrame, rules: ProductRules = DEFAULT_RULES) -> Dat
     purchase = ["customer_id", "stock_code"]
     known = lines.where(F.col("customer_id").isNotNull())
     returned = materialize(product_lines(known.where(is_return()), rules).select(*purchase).distinct())
+    moves = dated(product_rows_only(known.join(returned, purchase, "left_semi"), rules))
+    # Storing the few matches keeps the grouping from inheriting, and so pinning, the join's partitions.
     days = (
-        dated(product_rows_only(known.join(returned, purchase, "left_semi"), rules))
-        .groupBy(*purchase, day_of("invoice_ts").alias("day"))
+        materialize(moves.select(*purchase, day_of("invoice_ts").alias("day"), "quantity"))
+        .groupBy(*purchase, "day")
         .agg(F.sum(units_sold()).alias("bought"), F.sum(units_returned()).alias("returned"))
     )
     deficit = F.sum(F.col("returned") - F.col("bought")).over(Window.partitionBy(*purchase).orderBy("day"))

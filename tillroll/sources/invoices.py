@@ -2,10 +2,11 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
+from tillroll.functions.times import invoice_time_text
 from tillroll.schema import EXPORT_COLUMNS, FEED_DELIVERY, INVOICE_LINE, ddl
 
 
@@ -20,7 +21,14 @@ def conform(rows: DataFrame, schema: StructType = INVOICE_LINE, columns: Mapping
         raise ValueError(f"The table lacks the columns {missing}; it has {rows.columns}.")
     if ddl(rows.schema) == ddl(schema):
         return rows
-    return rows.select([F.col(f"`{stored[field.name]}`").cast(field.dataType).alias(field.name) for field in schema])
+
+    def converted(field: StructField) -> Column:
+        column = F.col(f"`{stored[field.name]}`")
+        if field.name == "invoice_date" and dict(rows.dtypes)[stored[field.name]].startswith("timestamp"):
+            column = invoice_time_text(column)
+        return column.cast(field.dataType).alias(field.name)
+
+    return rows.select([converted(field) for field in schema])
 
 
 def read_transactions(spark: SparkSession, path: str, columns: Mapping[str, str] | None = None) -> DataFrame:

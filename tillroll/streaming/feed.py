@@ -37,10 +37,9 @@ DAYS = StoredTable(
 
 
 def following_feed(result: MaintainedResult) -> LiveResult:
-    """Keep any of the results that batch jobs refresh from the feed current from a stream instead."""
-    return LiveResult(
-        FEED_DELIVERY, (CURRENT_LINES, *result.tables), lambda deliveries: deliveries, result.changes_from, result.rows
-    )
+    """Keep a result that batch jobs refresh current from a stream. It may take over their store."""
+    tables = (CURRENT_LINES, *result.tables)
+    return LiveResult(FEED_DELIVERY, tables, lambda feed: feed, result.changes_from, result.rows, ignores_repeats=True)
 
 
 def live_return_rates(rules: ProductRules = DEFAULT_RULES, min_sold: int = MIN_SOLD) -> LiveResult:

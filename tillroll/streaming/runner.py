@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillroll.session import is_single_machine
-from tillroll.sources.filesystem import child, is_file
+from tillroll.sources.filesystem import child, count_matches, is_file
 from tillroll.sources.scratch import scratch_scope
 from tillroll.sources.store import Store, StoredTable
 
@@ -76,7 +76,8 @@ class LiveResult:
     """A stored result that follows a stream of rows with the given ``schema``.
 
     ``updates`` is the streaming part, with any state. ``changes`` turns a batch of its output into
-    changes of the ``tables``, and ``rows`` reads the result from them.
+    changes of the ``tables``, and ``rows`` reads the result from them. ``ignores_repeats`` says that
+    rows which the store has seen before change nothing.
     """
 
     schema: StructType
@@ -84,17 +85,21 @@ class LiveResult:
     updates: Callable[[DataFrame], DataFrame]
     changes: Callable[[Store, DataFrame], Mapping[StoredTable, DataFrame]]
     rows: Callable[[Store], DataFrame]
+    ignores_repeats: bool = False
 
     def start(self, stream: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
         """Start, or resume, keeping the store at ``path`` current. Its checkpoint lies in the same folder.
 
-        Batch n becomes version n + 1 of the store, so a batch that Spark replays is not applied twice.
+        Where repeats would count, batch n has to become version n + 1 of the store, so that a batch
+        which Spark replays is recognised.
         """
         spark = stream.sparkSession
-        store = Store(spark, path, self.tables)
+        store, checkpoint = Store(spark, path, self.tables), child(path, "_stream")
+        if store.version and not self.ignores_repeats and not count_matches(spark, checkpoint):
+            raise ValueError(f"Without its checkpoint, there is no telling which rows the store at {path} holds.")
 
         def commit_batch(batch: DataFrame, batch_id: int) -> None:
-            if batch_id == store.version:
+            if self.ignores_repeats or batch_id == store.version:
                 with scratch_scope(spark):
                     store.commit(self.changes(store, batch))
             elif batch_id == store.version - 1:
@@ -105,7 +110,7 @@ class LiveResult:
 
         writer = self.updates(stream).writeStream.outputMode("update").foreachBatch(commit_batch)
         with _state_settings(spark):
-            return triggered(writer, every).option("checkpointLocation", child(path, "_stream")).start()
+            return triggered(writer, every).option("checkpointLocation", checkpoint).start()
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """The result as of the last finished batch."""
