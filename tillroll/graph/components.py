@@ -9,7 +9,7 @@ from tillroll.operators.baskets import both_ways
 from tillroll.operators.catalogue import Catalogue
 from tillroll.operators.layout import with_group_totals
 from tillroll.schema import PRODUCT
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import materialize, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -29,11 +29,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
             both_ways(links).groupBy("a").agg(F.least("a", F.min("b")).alias("lowest"), F.count("*").alias("degree"))
         )
         if nodes.where((F.col("lowest") < F.col("a")) & (F.col("degree") > 1)).isEmpty():
+            release(nodes)
             return links.toDF("node", "root")
         # Every node hands its higher neighbours, and then its lower ones, to the lowest that it knows.
         lifted = links.join(nodes.select(F.col("a").alias("b"), "lowest"), "b").select("a", "lowest")
-        lifted = with_group_totals(lifted, "a", F.min("lowest").alias("b"))
-        links = downward(lifted.select(F.explode(F.array("a", "lowest")).alias("a"), "b"))
+        targets = materialize(lifted.groupBy("a").agg(F.min("lowest").alias("b")))
+        flatter = downward(lifted.join(targets, "a").select(F.explode(F.array("a", "lowest")).alias("a"), "b"))
+        release(links, nodes, targets)
+        links = flatter
 
 
 def _with_groups(rows: DataFrame, node: str, edges: DataFrame, group: str, size: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Small steps that decide where work happens. None of them changes a result."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.sources.scratch import materialize
@@ -24,8 +24,11 @@ def with_group_totals(rows: DataFrame, key: str, *aggregates: Column) -> DataFra
     return rows.join(materialize(rows.groupBy(key).agg(*aggregates)), key)
 
 
+def task_count(spark: SparkSession) -> int:
+    """The shuffle partitions that the user has set, and at least one per core."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions", "1")), spark.sparkContext.defaultParallelism)
+
+
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Shuffle rows that are about to be multiplied; adaptive execution would give them too few tasks."""
-    spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
-    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+    return rows.repartition(task_count(rows.sparkSession), *keys)

@@ -10,9 +10,9 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
 from pathlib import Path
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,11 +23,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 _application_folders: dict[tuple[str, str], str] = {}
-
-
-@cache
-def _single_machine_folder() -> str:
-    return Path(tempfile.mkdtemp(prefix="tillroll-")).as_uri()
+_table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,10 +33,11 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if not is_single_machine(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-    return _single_machine_folder()
+    return Path(tempfile.gettempdir()).as_uri()
 
 
-def _application_folder(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
+    """The application's own part of the shared folder."""
     shared = shared_folder(spark)
     key = (spark.sparkContext.applicationId, shared)
     if key not in _application_folders:
@@ -54,7 +51,7 @@ def _application_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new path in the shared folder, valid until the application or the open scope ends."""
-    return child(_scope.get() or _application_folder(spark), f"{purpose}-{uuid4().hex}")
+    return child(_scope.get() or application_folder(spark), f"{purpose}-{uuid4().hex}")
 
 
 @contextmanager
@@ -75,4 +72,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _table_paths[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that :func:`materialize` returned and nothing will read again. Others are left alone."""
+    for table in tables:
+        if path := _table_paths.pop(table, None):
+            files, location = locate(table.sparkSession, path)
+            files.delete(location, True)

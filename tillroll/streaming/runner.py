@@ -1,7 +1,6 @@
 """What the streaming jobs share: their sources, their trigger and their exactly-once sink."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillroll.session import is_single_machine
+from tillroll.session import default_settings, is_single_machine
 from tillroll.sources.filesystem import child, count_matches, is_file
 from tillroll.sources.scratch import scratch_scope
 from tillroll.sources.store import Store, StoredTable
@@ -54,21 +53,11 @@ def first_sightings(stream: DataFrame, *key: str) -> DataFrame:
     return batches.groupBy(*key).agg((F.min("batch") == F.max("batch")).alias("is_new")).where("is_new").select(*key)
 
 
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Settings for the streams started inside the block, where the user hasn't chosen their own."""
-    settings = dict(_STATE_SETTINGS)
+def _state_settings(spark: SparkSession) -> dict[str, str]:
     if is_single_machine(spark):
         # Every shuffle partition gets a state store, and Spark's default is 200 of them.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    open_keys = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in open_keys:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in open_keys:
-            spark.conf.unset(key)
+        return {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return _STATE_SETTINGS
 
 
 @dataclass(frozen=True)
@@ -109,7 +98,7 @@ class LiveResult:
                 raise RuntimeError(f"Batch {batch_id} doesn't follow version {store.version} of the store at {path}.")
 
         writer = self.updates(stream).writeStream.outputMode("update").foreachBatch(commit_batch)
-        with _state_settings(spark):
+        with default_settings(spark, _state_settings(spark)):
             return triggered(writer, every).option("checkpointLocation", checkpoint).start()
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
