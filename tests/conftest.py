@@ -2,6 +2,7 @@
 
 import os
 from pathlib import Path
+from threading import Event, Thread
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -60,6 +61,25 @@ def checked_plans(monkeypatch):
     monkeypatch.setattr(DataFrameWriter, "parquet", check_and_write)
 
 
+@pytest.fixture
+def losing_shuffles(spark):
+    """Declare all shuffle output lost again and again, at growing intervals so that every job ends."""
+    environment = spark.sparkContext._jsc.sc().env()
+    finished = Event()
+
+    def lose() -> None:
+        pause = 0.3
+        while not finished.wait(pause):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            pause *= 1.15
+
+    saboteur = Thread(target=lose)
+    saboteur.start()
+    yield
+    finished.set()
+    saboteur.join()
+
+
 @pytest.fixture(scope="session")
 def small_tables():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
