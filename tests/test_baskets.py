@@ -2,18 +2,19 @@
 
 import random
 from collections import Counter
-from itertools import combinations, permutations
+from itertools import combinations, pairwise, permutations, product
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import basket_sales, rows_of
-from tillroll.operators.affinity import code_pairs, leading_affinity, product_affinity
-from tillroll.operators.baskets import MAX_GIANTS, Baskets, pack_baskets, share_of
+from tests.building import basket_sales, rows_of, session_settings
+from tillroll.operators.affinity import code_pairs, leading_affinity, next_order_affinity, product_affinity
+from tillroll.operators.baskets import Baskets, pack_baskets, share_of
 from tillroll.operators.catalogue import Catalogue
 from tillroll.operators.charts import top_product_pairs
+from tillroll.operators.giants import top_partners
 from tillroll.operators.itemsets import frequent_itemsets
-from tillroll.operators.similarity import similar_products
+from tillroll.operators.similarity import similar_products, witnessed_pairs
 
 CODES = [f"{number:02d}" for number in range(60)]
 
@@ -36,7 +37,7 @@ def brute_pair_counts(baskets) -> Counter:
 def test_no_tile_holds_much_of_a_large_basket(spark, split_up):
     codes = Catalogue.of(basket_sales(spark, mixed_baskets(0)))
     baskets = codes.baskets()
-    assert len(baskets.largest) == MAX_GIANTS
+    assert baskets.large_tiles().select("basket").distinct().count() == 6
     assert codes.sizes.basket_count() == 66
     assert baskets.tiles.agg(F.max(F.size("items"))).first()[0] <= 12
 
@@ -58,7 +59,7 @@ def test_top_partners(spark, split_up, contents):
     for code in CODES:
         best = sorted((-count, other) for (one, other), count in counts.items() if one == code)[:3]
         expected += [(code, place, other, -count) for place, (count, other) in enumerate(best, start=1)]
-    partners = code_baskets(basket_sales(spark, contents)).top_partners(3)
+    partners = top_partners(code_baskets(basket_sales(spark, contents)), 3)
     assert rows_of(partners, "a", "place", "b", "baskets") == expected
 
 
@@ -67,7 +68,42 @@ def test_a_giant_is_never_expanded(spark):
     giant = [f"{number:05d}" for number in range(30_000)]
     baskets = code_baskets(basket_sales(spark, [giant, giant[:2], giant[:3]])).stored()
     assert rows_of(baskets.pair_counts(3)) == [("00000", "00001", 3)]
-    assert baskets.top_partners(2).count() == 60_000
+    assert top_partners(baskets, 2).count() == 60_000
+
+
+def wholesale_orders(spark):
+    """One customer's ten orders of 30,000 codes, of which only the first two are in all of them."""
+    code = "lpad(if(id % 30000 < 2, id % 30000, id), 6, '0') AS stock_code"
+    time = "timestamp_ntz '2024-01-02 09:00' AS invoice_ts"
+    return spark.range(300_000).selectExpr("string(id div 30000) AS invoice_no", code, "1L AS customer_id", time)
+
+
+def test_no_number_of_giants_is_expanded(spark):
+    sales, codes = wholesale_orders(spark), ["000000", "000001"]
+    assert rows_of(code_baskets(sales).pair_counts(2)) == [(*codes, 10)]
+    best = top_partners(code_baskets(sales), 1).groupBy("b", "baskets").count()
+    assert rows_of(best) == [(codes[0], 1, 299_980), (codes[0], 10, 1), (codes[1], 10, 1)]
+    assert rows_of(next_order_affinity(sales)) == [(*pair, 9, 1) for pair in product(codes, codes)]
+
+
+def test_the_tiles_of_one_basket_are_spread_without_broadcasts_or_skew_handling(spark, split_up):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        tiles = code_baskets(basket_sales(spark, [CODES])).tiles
+    assert tiles.select(F.input_file_name()).distinct().count() == 3
+
+
+@pytest.mark.parametrize("min_steps", [1, 3])
+def test_next_orders_among_large_ones(spark, split_up, min_steps):
+    contents = mixed_baskets(3)[:10]
+    sales = basket_sales(spark, contents).withColumn("customer_id", F.col("customer_id") % 2)
+    moves = {}
+    for customer in (0, 1):
+        for earlier, later in pairwise(contents[customer::2]):
+            for move in product(set(earlier), set(later)):
+                moves.setdefault(move, []).append(customer)
+    expected = sorted((*move, len(made), len(set(made))) for move, made in moves.items() if len(made) >= min_steps)
+    assert expected
+    assert rows_of(next_order_affinity(sales, min_steps)) == expected
 
 
 @pytest.mark.parametrize("first_try", [2, 12, 40])
@@ -107,3 +143,12 @@ def test_similar_products_misses_no_pair(spark, split_up, threshold, min_buyers)
     ]
     assert expected
     assert rows_of(similar_products(sales, threshold, min_buyers)) == expected
+
+
+def test_trade_customers_do_not_pair_their_whole_range(spark):
+    """Every code has the same ten trade buyers, and twelve more that it shares with one other code."""
+    customer = "if(id % 22 < 10, id % 22, (id div 44) * 22 + id % 22) AS customer_id"
+    for codes in (1500, 3000):
+        buyers = spark.range(22 * codes).selectExpr(customer, "string(id div 22) AS stock_code")
+        assert witnessed_pairs(buyers, 0.4, 10).count() == 6 * codes
+    assert rows_of(similar_products(buyers).groupBy("shared_buyers", "similarity").count()) == [(22, 1.0, 1500)]

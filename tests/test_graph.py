@@ -8,7 +8,7 @@ import pytest
 
 from tests.building import basket_sales, frame, rows_of
 from tests.comparing import connect, side_by_side
-from tests.test_baskets import CODES, mixed_baskets
+from tests.test_baskets import CODES, mixed_baskets, wholesale_orders
 from tillroll.graph import communities
 from tillroll.graph.centrality import product_centrality
 from tillroll.graph.components import connected_components
@@ -93,13 +93,11 @@ def test_page_rank_of_ordinary_and_odd_tables(spark, small_tables, odd_tables, c
     side_by_side(check, [small_tables, odd_tables])
 
 
-@pytest.mark.parametrize("matrix_nodes", [communities.MATRIX_NODES, 20])
-def test_communities_of_odd_shapes(spark, split_up, monkeypatch, matrix_nodes):
+def test_communities_of_odd_shapes(spark, split_up):
     def check(shape: str) -> None:
         found = communities.copurchase_communities(basket_sales(spark, SHAPES[shape]))
         assert_are_good_communities(found, SHAPES[shape])
 
-    monkeypatch.setattr(communities, "MATRIX_NODES", matrix_nodes)
     side_by_side(check, SHAPES)
 
 
@@ -118,6 +116,13 @@ def test_planted_categories_are_found(spark):
     assert {(code[0], community) for code, community, _ in found} == {(kind, f"{kind} 0") for kind in "0123"}
 
 
+def test_ten_giant_baskets_are_never_expanded(spark):
+    sales = wholesale_orders(spark).where("stock_code > '000001'")
+    ranks = product_centrality(sales).groupBy("partners", "strength").agg({"score": "sum"})
+    assert rows_of(ranks) == [(29_997, 29_997, pytest.approx(1))]
+    assert rows_of(communities.copurchase_communities(sales).groupBy("community_size").count()) == [(29_998, 299_980)]
+
+
 def test_components_of_long_chains_a_hub_and_loops(spark):
     shuffled = random.Random(0).sample(range(300, 600), 300)
     edges = [

@@ -1,60 +1,71 @@
 """The co-purchase graph: stock codes, joined by edges that weigh the baskets holding both."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.measures import or_zero, total
-from tillroll.operators.baskets import Giants, both_ways
+from tillroll.functions.measures import total
+from tillroll.operators.baskets import both_ways
 from tillroll.operators.catalogue import Catalogue
+from tillroll.operators.giants import Giants
+from tillroll.operators.layout import spread, with_group_totals
 from tillroll.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
 class CoPurchaseGraph:
-    """An undirected graph whose giant baskets are cliques that are never spelled out as edges.
+    """An undirected graph whose large baskets are cliques that are never spelled out as edges.
 
-    ``nodes`` has the number ``node``, its ``strength`` (the sum of its weights, cliques included)
-    and one column per name in ``cliques`` that counts its members in that clique. ``edges`` has
-    ``a``, ``b`` and ``weight`` from all other baskets, once per pair.
+    ``nodes`` has the number ``node`` and its ``strength``, the sum of its weights. ``cliques``, if
+    there are any, has each ``clique`` and ``node`` with the ``members`` that the node has in it.
+    ``edges`` has ``a``, ``b`` and ``weight`` from all other baskets, once per pair.
     """
 
     nodes: DataFrame
     edges: DataFrame
-    cliques: tuple[str, ...]
+    cliques: DataFrame | None
     total_strength: float
 
+    @contextmanager
+    def links(self) -> Iterator[DataFrame]:
+        """For the block, the edges both ways as ``node``, ``neighbour`` and ``weight``.
 
-def _with_cliques(nodes: DataFrame, giants: Giants, cliques: tuple[str, ...]) -> DataFrame:
-    """Add the clique columns, and the cliques' share to ``partners`` and ``strength``."""
-    mask = F.col("mask")
-    partners = F.col("partners") - (mask != 0).cast("int")
-    strength = F.col("strength") - F.bit_count(mask)
-    # Four giants give at most fifteen different masks.
-    for other_mask, items in giants.items.groupBy("mask").count().collect():
-        shared = F.bit_count(mask.bitwiseAND(other_mask)).cast("long")
-        partners += F.least(shared, F.lit(1)) * items
-        strength += shared * items
-    members = {name: F.getbit(mask, F.lit(bit)).cast("long") for bit, name in enumerate(cliques)}
-    masked = giants.with_mask(nodes, "node", "mask")
-    return masked.withColumns({"partners": partners, "strength": strength, **members}).drop("mask")
+        They stay partitioned and sorted by neighbour, so a pass over them shuffles only what the
+        nodes hold. A lost part is read again from the stored edges.
+        """
+        links = spread(both_ways(self.edges).toDF("node", "neighbour", "weight"), "neighbour")
+        links = links.sortWithinPartitions("neighbour").persist()
+        try:
+            # Spark plans with the partitioning of a cached table only once it is filled.
+            links.count()
+            yield links
+        finally:
+            links.unpersist()
+
+    def partner_counts(self) -> DataFrame:
+        """Each ``node`` with the number of ``partners`` that it has an edge or a clique with."""
+        if self.cliques is None:
+            counts = both_ways(self.edges).selectExpr("a", "1 AS partners")
+        else:
+            giants = Giants(self.cliques.selectExpr("clique AS basket", "node AS item"))
+            apart = both_ways(giants.with_shared(self.edges).where("shared_giants = 0"))
+            counts = giants.partner_counts().union(apart.selectExpr("a", "1"))
+        return counts.groupBy(F.col("a").alias("node")).agg(F.sum("partners").alias("partners"))
 
 
 def copurchase_graph(sales: DataFrame) -> CoPurchaseGraph:
-    """The graph of all codes that share a basket. Its nodes also carry ``stock_code`` and ``partners``."""
+    """The graph of all codes that share a basket. Its nodes also carry their ``stock_code``."""
     catalogue = Catalogue.of(sales)
-    codes = catalogue.entries.selectExpr("item AS node", "stock_code")
-    others, giants = catalogue.baskets().split_giants()
-    edges = materialize(others.pair_counts().withColumnRenamed("baskets", "weight"))
-    degrees = (
-        both_ways(giants.with_shared(edges))
-        .groupBy(F.col("a").alias("node"))
-        .agg(F.count_if(F.col("shared_giants") == 0).alias("partners"), F.sum("weight").alias("strength"))
-    )
-    nodes = codes.join(degrees, "node", "left").withColumns({name: or_zero(name) for name in ("partners", "strength")})
-    cliques = tuple(f"clique_{number}" for number in range(giants.count))
-    if cliques:
-        nodes = _with_cliques(nodes, giants, cliques)
-    nodes = materialize(nodes.where(F.col("strength") > 0))
+    baskets, cliques = catalogue.baskets(), None
+    edges = materialize(baskets.ordinary().pair_counts().withColumnRenamed("baskets", "weight"))
+    weights = both_ways(edges).selectExpr("a AS node", "weight")
+    if baskets.has_large:
+        cliques = materialize(Giants.of(baskets).members.selectExpr("basket AS clique", "item AS node", "1L AS members"))
+        others = with_group_totals(cliques, "clique", (F.count("*") - 1).alias("others"))
+        weights = weights.union(others.select("node", "others"))
+    strengths = weights.groupBy("node").agg(F.sum("weight").alias("strength")).where("strength > 0")
+    nodes = materialize(catalogue.entries.selectExpr("item AS node", "stock_code").join(strengths, "node"))
     return CoPurchaseGraph(nodes, edges, cliques, float(nodes.agg(total("strength")).first()[0]))

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.labels import product_label
 from tillroll.functions.measures import ratio
-from tillroll.operators.baskets import both_ways
+from tillroll.operators.baskets import both_ways, crossed, skip_largest, skipped_meetings
 from tillroll.operators.catalogue import Catalogue
+from tillroll.operators.giants import top_partners
 from tillroll.operators.layout import spread
 from tillroll.operators.ordering import top_per_group, with_position
 from tillroll.operators.prepare import dated
@@ -98,7 +99,7 @@ def association_rules(sales: DataFrame, min_count: int = 5) -> DataFrame:
 def also_bought(sales: DataFrame, k: int = 5) -> DataFrame:
     """For every stock code, the ``k`` codes most often in a basket with it; ties go to the first code."""
     codes = Catalogue.of(sales)
-    partners = codes.baskets().top_partners(k).select("a", "place", "b", F.col("baskets").alias("purchase_count"))
+    partners = top_partners(codes.baskets(), k).select("a", "place", "b", F.col("baskets").alias("purchase_count"))
     return codes.with_codes(partners, a="stock_code", b="other_code")
 
 
@@ -130,10 +131,28 @@ def cross_sell_offers(sales: DataFrame, offers: int = 3, partners: int = 5) -> D
     """Each customer's best ``offers``: codes often bought with theirs that they have never bought."""
     codes = Catalogue.of(sales)
     owned = codes.numbered("customer_id").distinct()
-    candidates = proposals(owned, codes.baskets().top_partners(partners), F.col("baskets"))
+    candidates = proposals(owned, top_partners(codes.baskets(), partners), F.col("baskets"))
     return codes.with_codes(best_proposals(candidates, offers), item="stock_code")
 
 
+def _moves(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """For the tiles of the two orders of each step, every item ``a`` of the first with every ``b`` of the second."""
+    rows = earlier.select("basket", "tile", "items").toDF("basket", "row", "firsts")
+    cells = spread(rows.join(later, "basket"), "basket", "row", "tile")
+    return cells.withColumn("a", F.explode("firsts")).select("basket", "a", F.explode("items").alias("b"))
+
+
+def _frequent_moves(earlier: DataFrame, later: DataFrame, min_steps: int) -> DataFrame:
+    """:func:`_moves` without some that are made only between two large orders, and under ``min_steps`` times."""
+    sizes = [side.where("tile_count > 1").select("basket", "tile_count").distinct() for side in (earlier, later)]
+    large = sizes[0].join(sizes[1].toDF("basket", "other_count"), "basket")
+    large = materialize(large.select("basket", F.greatest("tile_count", "other_count").alias("tile_count")))
+    firsts, seconds = (materialize(side.drop("tile_count").join(large, "basket")) for side in (earlier, later))
+    proposing, skipped = skip_largest(firsts, min_steps - 1)
+    proposed = _moves(earlier.join(large, "basket", "left_anti"), later).union(crossed(proposing, seconds))
+    return proposed.unionByName(skipped_meetings(proposed.select("a", "b").distinct(), skipped, seconds))
+
+
 def next_order_affinity(sales: DataFrame, min_steps: int = 3) -> DataFrame:
     """How often, and for how many customers, an order with one code is followed by one with another.
 
@@ -145,15 +164,15 @@ def next_order_affinity(sales: DataFrame, min_steps: int = 3) -> DataFrame:
     codes = Catalogue.of(lines, basket=F.struct(*order))
     orders = lines.groupBy(*order).agg(F.min("invoice_ts").alias("order_ts"))
     sequence = with_position(orders, ["order_ts", "invoice_no"], by=["customer_id"])
-    tiles = codes.on_at_least(min_steps).baskets().tiles.select("basket.*", "tile", "items")
-    contents = materialize(tiles.join(sequence, order).select("customer_id", "position", "tile", "items"))
-    earlier = contents.toDF("customer_id", "step", "from_tile", "from_items")
-    later = contents.withColumn("position", F.col("position") - 1).toDF("customer_id", "step", "to_tile", "to_items")
-    steps = (
-        spread(earlier.join(later, ["customer_id", "step"]), "customer_id", "step", "from_tile", "to_tile")
-        .withColumn("a", F.explode("from_items"))
-        .withColumn("b", F.explode("to_items"))
-        .groupBy("a", "b")
-        .agg(F.count("*").alias("step_count"), F.count_distinct("customer_id").alias("customers"))
+    baskets = codes.on_at_least(min_steps).baskets()
+    contents = materialize(baskets.tiles.select("basket.*", "tile_count", "tile", "items").join(sequence, order))
+
+    def steps(shift: int) -> DataFrame:
+        step = F.struct("customer_id", (F.col("position") - shift).alias("step"))
+        return contents.select(step.alias("basket"), "tile_count", "tile", "items")
+
+    moves = _frequent_moves(steps(0), steps(1), min_steps) if baskets.has_large else _moves(steps(0), steps(1))
+    counts = moves.groupBy("a", "b").agg(
+        F.count("*").alias("step_count"), F.count_distinct("basket.customer_id").alias("customers")
     )
-    return codes.with_codes(steps.where(F.col("step_count") >= min_steps), a="from_code", b="to_code")
+    return codes.with_codes(counts.where(F.col("step_count") >= min_steps), a="from_code", b="to_code")

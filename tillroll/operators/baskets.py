@@ -1,12 +1,13 @@
 """Baskets of items, and the one place where they are expanded into pairs.
 
 A basket of n items holds n²/2 pairs, so one wholesale invoice can outweigh millions of ordinary
-ones. Two measures keep that in hand without changing any count:
+ones. Three measures keep that in hand, for any number of them and without changing any count:
 
 * A large basket is cut into *tiles* of bounded size. No task holds all of it, and every two tiles
   are paired by a task of their own.
-* An operator that doesn't have to list every pair sets the few largest baskets aside as *giants*.
-  They are never expanded; their share of a pair's count is looked up from its two items.
+* A pair that must share n baskets also occurs outside any n - 1 of them. So each item skips its
+  n - 1 largest when pairs are proposed, and those are only looked up for the pairs that were.
+* Top lists and graphs never expand a large basket; see :mod:`tillroll.operators.giants`.
 """
 
 import math
@@ -14,17 +15,21 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.measures import or_zero, total
+from tillroll.functions.measures import total
 from tillroll.operators.layout import spread
 from tillroll.operators.ordering import top_per_group
 from tillroll.sources.scratch import materialize
 
 TILE_SIZE_SETTING = "spark.tillroll.basketTileSize"
 DEFAULT_TILE_SIZE = 1000
-MAX_GIANTS = 4
+
+
+def tile_size(spark: SparkSession) -> int:
+    """About how many items a tile holds. A basket with more is a large one."""
+    return int(spark.conf.get(TILE_SIZE_SETTING, str(DEFAULT_TILE_SIZE)))
 
 
 def both_ways(pairs: DataFrame) -> DataFrame:
@@ -38,127 +43,102 @@ def share_of(baskets: int, share: float) -> int:
     return math.ceil(baskets * Fraction(str(share)))
 
 
-@dataclass(frozen=True)
-class Giants:
-    """``count`` baskets set aside. ``items`` has each ``item`` in them with a bit ``mask`` of which ones."""
-
-    count: int
-    items: DataFrame | None = None
-
-    def with_mask(self, rows: DataFrame, item: str, name: str) -> DataFrame:
-        """Add the mask of the column ``item`` as ``name``; 0 for an item in no giant."""
-        if not self.count:
-            return rows.withColumn(name, F.lit(0))
-        return rows.join(self.items.toDF(item, name), item, "left").withColumn(name, or_zero(name))
-
-    def with_shared(self, pairs: DataFrame) -> DataFrame:
-        """Add ``shared_giants``, the number of giants that hold both ``a`` and ``b``."""
-        masked = self.with_mask(self.with_mask(pairs, "a", "mask_a"), "b", "mask_b")
-        shared = F.bit_count(F.col("mask_a").bitwiseAND(F.col("mask_b")))
-        return masked.select(*pairs.columns, shared.alias("shared_giants"))
-
-    def add_to(self, counts: DataFrame) -> DataFrame:
-        """Complete pair counts that were taken without the giants."""
-        if not self.count:
-            return counts
-        return self.with_shared(counts).select("a", "b", (F.col("baskets") + F.col("shared_giants")).alias("baskets"))
-
-    def leading_pairs(self, k: int) -> DataFrame:
-        """Each item ``a`` with every ``b`` that the giants alone could make one of its ``k`` best partners.
-
-        Items with equal masks are interchangeable, so only the first k + 1 of each of the at most
-        fifteen masks can win a tie.
-        """
-        leaders = top_per_group(self.items, k + 1, ["item"], ["mask"])
-        listed = leaders.agg(F.collect_list(F.struct(F.col("item").alias("b"), F.col("mask").alias("mask_b"))))
-        shared = F.bit_count(F.col("mask").bitwiseAND(F.col("mask_b"))).cast("long")
-        return (
-            self.items.withColumn("leaders", listed.scalar())
-            .select(F.col("item").alias("a"), "mask", F.inline("leaders"))
-            .select("a", "b", shared.alias("baskets"))
-            .where((F.col("a") != F.col("b")) & (F.col("baskets") > 0))
-        )
+def members_of(tiles: DataFrame) -> DataFrame:
+    """One row for each ``item`` of each tile."""
+    return tiles.withColumn("item", F.explode("items")).drop("items")
 
 
-@dataclass(frozen=True)
-class Baskets:
-    """Sets of items. ``tiles`` has ``basket``, ``tile_count``, ``tile`` and the tile's sorted ``items``.
+def _gathered(members: DataFrame) -> DataFrame:
+    """The reverse of :func:`members_of`.
 
-    ``largest`` names up to ``MAX_GIANTS`` of the baskets that need several tiles, largest first.
+    The key is one struct, since Spark would take rows that a join has partitioned by basket to be
+    partitioned by basket and tile already, and leave all tiles of a basket in one task.
     """
+    tiles = members.groupBy(F.struct("basket", "tile_count", "tile").alias("key"))
+    return tiles.agg(F.sort_array(F.collect_set("item")).alias("items")).select("key.*", "items")
+
+
+def crossed(firsts: DataFrame, seconds: DataFrame) -> DataFrame:
+    """Each ``basket`` with every item ``a`` of its tiles in ``firsts`` and every ``b`` of those in ``seconds``.
+
+    The two kinds of tile are laid along the sides of a grid, whose cells are paired one by one.
+    """
+    every_tile = F.explode(F.sequence(F.lit(0), F.col("tile_count") - 1))
+    rows = firsts.select("basket", F.col("tile").alias("row"), every_tile.alias("column"), F.col("items").alias("firsts"))
+    columns = seconds.select("basket", every_tile.alias("row"), F.col("tile").alias("column"), "items")
+    cell = ["basket", "row", "column"]
+    return (
+        spread(rows, *cell)
+        .join(spread(columns, *cell), cell)
+        .select("basket", F.explode("firsts").alias("a"), "items")
+        .select("basket", "a", F.explode("items").alias("b"))
+    )
+
+
+def skip_largest(tiles: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
+    """The tiles without each item in its ``count`` largest baskets, and each such ``basket`` with the item as ``a``."""
+    members = members_of(tiles)
+    skipped = materialize(top_per_group(members, count, [F.desc("tile_count"), "basket"], ["item"])["basket", "item"])
+    return _gathered(members.join(skipped, ["basket", "item"], "left_anti")), skipped.toDF("basket", "a")
+
+
+def skipped_meetings(pairs: DataFrame, skipped: DataFrame, tiles: DataFrame) -> DataFrame:
+    """Each of the distinct pairs with every ``basket`` that ``a`` has skipped and whose ``tiles`` hold ``b``."""
+    holders = members_of(tiles).select("basket", F.col("item").alias("b"))
+    return pairs.select("a", "b").join(skipped, "a").join(holders, ["basket", "b"], "left_semi")
+
+
+@dataclass(frozen=True)
+class Baskets:
+    """Sets of items. ``tiles`` has ``basket``, ``tile_count``, ``tile`` and the tile's sorted ``items``."""
 
     tiles: DataFrame
-    largest: tuple = ()
+    has_large: bool = False
     is_stored: bool = False
 
     def stored(self) -> "Baskets":
         """The same baskets, computed once for several uses."""
         return self if self.is_stored else replace(self, tiles=materialize(self.tiles), is_stored=True)
 
+    def ordinary(self) -> "Baskets":
+        """Only the baskets that fit in one tile."""
+        return replace(self, tiles=self.tiles.where(F.col("tile_count") == 1), has_large=False)
+
+    def large_tiles(self) -> DataFrame:
+        """The tiles of all other baskets."""
+        return self.tiles.where(F.col("tile_count") > 1)
+
     def item_counts(self) -> DataFrame:
         """Each ``item`` with the number of ``baskets`` that hold it."""
-        return self.tiles.select(F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("baskets"))
-
-    def split_giants(self, count: int = MAX_GIANTS) -> tuple["Baskets", Giants]:
-        """Set up to ``count`` baskets aside. A basket that fits in one tile is never a giant."""
-        names = self.largest[: max(count, 0)]
-        if not names:
-            return self, Giants(0)
-        bit = F.coalesce(*[F.when(F.col("basket") == name, 1 << place) for place, name in enumerate(names)])
-        members = self.tiles.where(F.col("basket").isin(*names)).select(F.explode("items").alias("item"), "basket")
-        others = replace(self, tiles=self.tiles.where(~F.col("basket").isin(*names)))
-        return others, Giants(len(names), materialize(members.groupBy("item").agg(F.bit_or(bit).alias("mask"))))
+        return members_of(self.tiles).groupBy("item").agg(F.count("*").alias("baskets"))
 
     def pairs(self, first: Callable[[Column], Column] | None = None) -> DataFrame:
         """A row ``a < b`` for every two items of every basket; with ``first``, only where ``a`` passes it."""
-        whole = spread(self.tiles.where((F.col("tile_count") == 1) & (F.size("items") > 1)), "basket")
-        later_items = F.slice("items", F.col("index") + 2, F.size("items"))
-        pairs = whole.select("items", F.posexplode("items").alias("index", "a")).select(
-            "a", F.explode(later_items).alias("b")
-        )
+        whole = spread(self.ordinary().tiles.where(F.size("items") > 1), "basket")
+        starts = whole.select("items", F.posexplode("items").alias("index", "a"))
+        firsts = self.large_tiles()
         if first:
-            pairs = pairs.where(first(F.col("a")))
-        return pairs.unionByName(self._pairs_across_tiles(first)) if self.largest else pairs
-
-    def _pairs_across_tiles(self, first: Callable[[Column], Column] | None) -> DataFrame:
-        """Lay a large basket's tiles along both sides of a grid, and pair them cell by cell."""
-        tiles = self.tiles.where(F.col("tile_count") > 1)
-        every_tile = F.explode(F.sequence(F.lit(0), F.col("tile_count") - 1))
-        firsts = tiles.withColumn("firsts", F.filter("items", first) if first else F.col("items"))
-        rows = firsts.where(F.size("firsts") > 0).select(
-            "basket", F.col("tile").alias("row"), every_tile.alias("column"), "firsts"
-        )
-        columns = tiles.select("basket", every_tile.alias("row"), F.col("tile").alias("column"), "items")
-        cell = ["basket", "row", "column"]
-        return (
-            spread(rows, *cell)
-            .join(spread(columns, *cell), cell)
-            .select(F.explode("firsts").alias("a"), "items")
-            .select("a", F.explode("items").alias("b"))
-            .where(F.col("a") < F.col("b"))
-        )
+            starts = starts.where(first(F.col("a")))
+            firsts = firsts.withColumn("items", F.filter("items", first)).where(F.size("items") > 0)
+        pairs = starts.select("a", F.explode(F.slice("items", F.col("index") + 2, F.size("items"))).alias("b"))
+        return pairs.union(self._large_pairs(firsts)) if self.has_large else pairs
 
-    def pair_counts(self, min_count: int = 1) -> DataFrame:
-        """Every pair ``a < b`` that shares at least ``min_count`` baskets, with that number as ``baskets``.
-
-        Such a pair also occurs outside any ``min_count - 1`` baskets, so that many can be giants.
-        """
-        others, giants = self.split_giants(min_count - 1)
-        counts = others.pairs().groupBy("a", "b").agg(F.count("*").alias("baskets"))
-        return giants.add_to(counts).where(F.col("baskets") >= min_count)
+    def _large_pairs(self, firsts: DataFrame) -> DataFrame:
+        return crossed(firsts, self.large_tiles()).where(F.col("a") < F.col("b")).select("a", "b")
 
-    def top_partners(self, k: int) -> DataFrame:
-        """Each item ``a`` with the ``k`` items ``b`` that share most ``baskets`` with it, by ``place``."""
+    def pair_counts(self, min_count: int = 1) -> DataFrame:
+        """Every pair ``a < b`` that shares at least ``min_count`` baskets, with that number as ``baskets``."""
 
-        def best(pairs: DataFrame) -> DataFrame:
-            return top_per_group(pairs, k, [F.desc("baskets"), "b"], ["a"])
+        def counted(pairs: DataFrame) -> DataFrame:
+            return pairs.groupBy("a", "b").agg(F.count("*").alias("baskets"))
 
-        others, giants = self.split_giants()
-        partners = best(both_ways(giants.add_to(others.pair_counts())))
-        if not giants.count:
-            return partners
-        contenders = partners.drop("place").unionByName(giants.leading_pairs(k))
-        return best(contenders.groupBy("a", "b").agg(F.max("baskets").alias("baskets")))
+        if min_count <= 1 or not self.has_large:
+            return counted(self.pairs()).where(F.col("baskets") >= min_count)
+        proposing, skipped = skip_largest(self.large_tiles(), min_count - 1)
+        proposed = materialize(counted(self.ordinary().pairs().union(self._large_pairs(proposing))))
+        further = skipped_meetings(proposed, skipped, self.large_tiles()).select("a", "b", F.lit(1))
+        counts = proposed.union(further).groupBy("a", "b").agg(F.sum("baskets").alias("baskets"))
+        return counts.where(F.col("baskets") >= min_count)
 
 
 @dataclass(frozen=True)
@@ -166,21 +146,20 @@ class BasketSizes:
     """How many tiles baskets need. ``counts`` has a row per large ``basket`` and a null one for all others."""
 
     counts: DataFrame
-    largest: tuple
+    has_large: bool
 
     @classmethod
     def measure(cls, members: DataFrame) -> "BasketSizes":
         """Size up rows of ``basket`` and ``item`` with tiny sketches, which decide tiles but never a result."""
-        tile_size = int(members.sparkSession.conf.get(TILE_SIZE_SETTING, str(DEFAULT_TILE_SIZE)))
+        tiles = F.ceil(F.approx_count_distinct("item", rsd=0.2) / tile_size(members.sparkSession))
         counts = materialize(
             members.where("basket IS NOT NULL")
             .groupBy("basket")
-            .agg(F.ceil(F.approx_count_distinct("item", rsd=0.2) / tile_size).cast("int").alias("tile_count"))
+            .agg(tiles.cast("int").alias("tile_count"))
             .groupBy(F.expr("if(tile_count > 1, basket, NULL) AS basket"), "tile_count")
             .agg(F.count("*").alias("baskets"))
         )
-        largest = counts.where("tile_count > 1").orderBy(F.desc("tile_count"), "basket").take(MAX_GIANTS)
-        return cls(counts, tuple(row.basket for row in largest))
+        return cls(counts, not counts.where("tile_count > 1").isEmpty())
 
     def basket_count(self) -> int:
         """The exact number of baskets."""
@@ -189,14 +168,13 @@ class BasketSizes:
     def pack(self, members: DataFrame) -> Baskets:
         """Gather the distinct items of each non-null basket, which are the measured ones or fewer."""
         members = members.where("basket IS NOT NULL")
-        if self.largest:
-            members = members.join(self.counts, "basket", "left").fillna({"tile_count": 1})
-            members = members.withColumn("tile", F.pmod(F.xxhash64("item"), "tile_count").cast("int"))
-        else:
-            members = members.withColumns({"tile_count": F.lit(1), "tile": F.lit(0)})
-        tiles = members.groupBy("basket", "tile_count", "tile").agg(F.sort_array(F.collect_set("item")).alias("items"))
+        if not self.has_large:
+            whole = members.groupBy("basket").agg(F.sort_array(F.collect_set("item")).alias("items"))
+            return Baskets(whole.selectExpr("basket", "1 AS tile_count", "0 AS tile", "items"))
+        members = members.join(self.counts, "basket", "left").fillna({"tile_count": 1})
+        members = members.withColumn("tile", F.pmod(F.xxhash64("item"), "tile_count").cast("int"))
         # Large baskets are paired apart from the others, which would scan the members once for each kind.
-        return Baskets(tiles, self.largest).stored() if self.largest else Baskets(tiles)
+        return Baskets(_gathered(members), has_large=True).stored()
 
 
 def pack_baskets(rows: DataFrame, basket: Column | str, item: Column | str) -> Baskets:

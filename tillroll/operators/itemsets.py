@@ -22,7 +22,7 @@ def _starting_points(baskets: Baskets) -> DataFrame:
     arrays however large the catalogue or a basket is.
     """
     whole = baskets.tiles
-    if baskets.largest:
+    if baskets.has_large:
         whole = whole.groupBy("basket").agg(F.flatten(F.collect_list("items")).alias("items"))
     return (
         whole.where(F.size("items") > 2)

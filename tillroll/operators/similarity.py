@@ -3,15 +3,18 @@
 Put all customers in one order, those who buy the fewest products first. If two products must
 share n buyers to be similar, the first third of those come early in both products' buyer lists,
 since the other two thirds still have to follow. So only early buyers propose candidates, and a
-candidate needs n/3 such witnesses before its buyers are compared in full. Trade customers who buy
-everything come last in every list and propose nothing.
+candidate needs n/3 such witnesses before its buyers are compared in full.
+
+Trade customers, whose range would fill several tiles, come last in every list. One of them proposes
+a product only if they and those after them could make up a whole overlap. Otherwise some earlier
+buyer must propose the pair, and they are counted as its witnesses unseen.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.measures import ratio
-from tillroll.operators.baskets import pack_baskets
+from tillroll.operators.baskets import pack_baskets, tile_size
 from tillroll.operators.layout import with_group_totals
 from tillroll.operators.ordering import with_position
 from tillroll.sources.scratch import materialize
@@ -20,34 +23,46 @@ from tillroll.sources.scratch import materialize
 _SLACK = 1 - 1e-9
 
 
-def _candidates(buyers: DataFrame, threshold: float, min_buyers: int) -> DataFrame:
-    """Pairs that may be similar: the ``small`` and the ``large`` code with their numbers of buyers."""
+def _overlap_needed(size: Column, other_size: Column, threshold: float) -> Column:
+    return F.ceil((size + other_size) * (threshold / (1 + threshold)))
+
 
-    def overlap_needed(size: Column, other_size: Column) -> Column:
-        return F.ceil((size + other_size) * (threshold / (1 + threshold)))
+def _still_to_follow(overlap: Column) -> Column:
+    return F.floor(overlap * 2 / 3)
 
-    def still_to_follow(overlap: Column) -> Column:
-        return F.floor(overlap * 2 / 3)
 
-    with_breadth = with_group_totals(buyers, "customer_id", F.count("*").alias("breadth"))
-    listed = with_position(with_breadth, ["breadth", "customer_id"], by=["stock_code"])
+def witnessed_pairs(buyers: DataFrame, threshold: float, min_buyers: int) -> DataFrame:
+    """A row for every early buyer of two codes, of which ``a`` has fewer buyers than ``b`` or as many."""
+    is_trade = F.col("breadth") > tile_size(buyers.sparkSession)
+    ranked = with_group_totals(buyers, "customer_id", F.count("*").alias("breadth"))
+    ranked = with_group_totals(ranked, "stock_code", F.count_if(is_trade).alias("trade_buyers"))
+    listed = with_position(ranked, ["breadth", "customer_id"], by=["stock_code"])
     size, following = F.col("population"), F.col("population") - F.col("position")
-    smallest_partner = F.greatest(size * threshold, F.lit(min_buyers))
-    early = listed.where((size >= min_buyers) & (following >= still_to_follow(overlap_needed(size, smallest_partner))))
-    entry = F.struct(size.alias("size"), "stock_code", following.alias("following"))
+    as_larger = _overlap_needed(size, F.greatest(size * threshold, F.lit(min_buyers)), threshold)
+    as_smaller = _overlap_needed(size, size, threshold)
+    entry = F.struct(
+        size.alias("size"),
+        "stock_code",
+        following.alias("following"),
+        (following >= F.when(is_trade, as_smaller - 1).otherwise(_still_to_follow(as_smaller))).alias("proposes"),
+        F.least("trade_buyers", as_smaller - 1).alias("unseen"),
+    )
+    early = listed.where((size >= min_buyers) & (following >= _still_to_follow(as_larger)))
+    return pack_baskets(early, "customer_id", entry).pairs(first=lambda smaller: smaller["proposes"])
+
 
-    needed = overlap_needed(F.col("small_size"), F.col("large_size"))
+def _candidates(buyers: DataFrame, threshold: float, min_buyers: int) -> DataFrame:
+    """Pairs that may be similar: the ``small`` and the ``large`` code with their numbers of buyers."""
+    needed = _overlap_needed(F.col("small_size"), F.col("large_size"), threshold)
     return (
-        pack_baskets(early, "customer_id", entry)
-        .pairs()
-        .select("a.*", "b.*")
-        .toDF("small_size", "small", "small_following", "large_size", "large", "large_following")
-        .where(F.col("small_size") >= F.col("large_size") * threshold)
-        .where(F.least("small_following", "large_following") >= still_to_follow(needed))
-        .groupBy("small", "small_size", "large", "large_size")
+        witnessed_pairs(buyers, threshold, min_buyers)
+        .selectExpr("a.stock_code", "a.size", "b.stock_code", "b.size", "a.unseen", "least(a.following, b.following)")
+        .toDF("small", "small_size", "large", "large_size", "unseen", "following")
+        .where((F.col("small_size") >= F.col("large_size") * threshold) & (F.col("following") >= _still_to_follow(needed)))
+        .groupBy("small", "small_size", "large", "large_size", "unseen")
         .agg(F.count("*").alias("witnesses"))
-        .where(F.col("witnesses") >= needed - still_to_follow(needed))
-        .drop("witnesses")
+        .where(F.col("witnesses") >= needed - F.greatest(_still_to_follow(needed), "unseen"))
+        .drop("witnesses", "unseen")
     )
 
 

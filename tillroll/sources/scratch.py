@@ -7,7 +7,7 @@ hints. Each application works in a folder of its own making, which is removed wh
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
@@ -67,16 +67,25 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         files.delete(location, True)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows now, once, and return them as read back from the shared folder."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, "table")
+def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
-    table = spark.read.schema(rows.schema).parquet(path)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
     _table_paths[table] = path
     return table
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows now, once, and return them as read back from the shared folder."""
+    return _stored(rows, scratch_path(rows.sparkSession, "table"))
+
+
+def materialize_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`materialize` what a step returns, and remove the tables that it made on the way."""
+    path = scratch_path(spark, "table")
+    with scratch_scope(spark):
+        return _stored(step(), path)
+
+
 def release(*tables: DataFrame) -> None:
     """Remove tables that :func:`materialize` returned and nothing will read again. Others are left alone."""
     for table in tables:
