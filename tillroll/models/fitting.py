@@ -17,8 +17,6 @@ from tillroll.sources.scratch import materialize
 
 # Just enough to keep the weights finite when features repeat each other or separate the outcomes.
 RIDGE_PENALTY = 1e-3
-# Features are logarithms or roots, for which a finer difference than this says nothing.
-GRID_STEP = 1 / 8
 
 
 def as_vector(features: Sequence[Column]) -> Column:
@@ -27,14 +25,10 @@ def as_vector(features: Sequence[Column]) -> Column:
 
 
 def _examples(rows: DataFrame, features: Sequence[Column], label: Column) -> DataFrame:
-    """Rows that are equal on a fine grid become one example with a ``weight``.
-
-    The fit passes over its examples many times, and their number stops growing with the data.
-    """
+    """The ``label`` and ``features`` of every row, stored because a fit passes over them several times."""
     names = [f"feature_{number}" for number in range(len(features))]
-    cells = rows.select([F.rint(value.cast("double") / GRID_STEP) * GRID_STEP for value in (label, *features)])
-    stored = materialize(cells.toDF("label", *names).groupBy("label", *names).agg(F.count("*").alias("weight")))
-    return stored.select("label", "weight", as_vector([F.col(name) for name in names]))
+    stored = materialize(rows.select([value.cast("double") for value in (label, *features)]).toDF("label", *names))
+    return stored.select("label", F.lit(1).alias("weight"), as_vector([F.col(name) for name in names]))
 
 
 def _weighted_sum(model, features: Sequence[Column]) -> Column:
@@ -53,7 +47,7 @@ def fit_chance(rows: DataFrame, features: Sequence[Column], outcome: Column) ->
     examples = _examples(rows, features, outcome)
     if (constant := chance_without_contrast(examples)) is not None:
         return F.lit(constant)
-    model = LogisticRegression(regParam=RIDGE_PENALTY, tol=1e-5, weightCol="weight").fit(examples)
+    model = LogisticRegression(regParam=RIDGE_PENALTY, tol=1e-5).fit(examples)
     return 1 / (1 + F.exp(-_weighted_sum(model, features)))
 
 
@@ -66,6 +60,6 @@ def fit_amount(rows: DataFrame, features: Sequence[Column], amount: Column) -> C
     examples = _examples(rows, features, F.log(amount))
     if examples.isEmpty():
         return F.lit(0.0)
-    model = LinearRegression(regParam=RIDGE_PENALTY, solver="normal", weightCol="weight").fit(examples)
+    model = LinearRegression(regParam=RIDGE_PENALTY, solver="normal").fit(examples)
     median = F.exp(_weighted_sum(model, features))
     return median * rows.agg(F.avg(amount / median)).first()[0]
