@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.measures import as_double, ratio
-from tillroll.functions.times import month_number
+from tillroll.functions.times import day_of, month_number
 from tillroll.operators.ordering import with_running_share
 from tillroll.operators.prepare import dated
 from tillroll.sources.scratch import materialize
@@ -17,24 +17,26 @@ def product_classes(
 
     ``A`` codes are the best sellers that it takes to reach the first of the ``revenue_shares``, and
     ``B`` the second. ``variation`` is the standard deviation of monthly units over their mean, from
-    a code's first month to the end of the history; ``X`` and ``Y`` stay within the two ``variations``.
+    a code's first month to the last complete one; ``X`` and ``Y`` stay within the two ``variations``.
+    Both are null for a code that was first sold in the month within which the history ends.
     """
-    months = (
+    months = materialize(
         dated(sales.where(F.col("stock_code").isNotNull()))
         .groupBy("stock_code", month_number("invoice_ts").alias("month"))
-        .agg(F.sum("line_total").alias("revenue"), F.sum("quantity").alias("units"))
-    )
-    codes = materialize(
-        months.groupBy("stock_code").agg(
-            F.sum("revenue").alias("revenue"),
-            ratio(F.sum(F.pow("units", 2)), F.pow(F.sum("units"), 2)).alias("bunching"),
-            F.min("month").alias("first_month"),
-            F.max("month").alias("last_month"),
+        .agg(
+            F.sum("line_total").alias("revenue"),
+            F.sum("quantity").alias("units"),
+            F.date_add(F.max(day_of("invoice_ts")), 1).alias("day_after"),
         )
     )
-    months_on_sale = codes.agg(F.max("last_month")).scalar() - F.col("first_month") + 1
-    varied = codes.withColumn("variation", F.sqrt(F.greatest(months_on_sale * F.col("bunching") - 1, F.lit(0.0))))
+    open_month = F.lit(months.agg(F.max(month_number("day_after"))).first()[0])
+    units = F.when(F.col("month") < open_month, F.col("units"))
+    bunching = ratio(F.sum(F.pow(units, 2)), F.pow(F.sum(units), 2)) * (open_month - F.min("month"))
+    varied = months.groupBy("stock_code").agg(
+        F.sum("revenue").alias("revenue"), F.sqrt(bunching - F.least(bunching, F.lit(1.0))).alias("variation")
+    )
     before, variation = F.col("share_before"), F.col("variation")
+    steadiness = F.when(variation <= variations[0], "X").when(variation <= variations[1], "Y").when(variation > 0, "Z")
     return with_running_share(varied, "revenue", "stock_code").select(
         "stock_code",
         F.col("position").alias("place"),
@@ -42,5 +44,5 @@ def product_classes(
         F.col("share_so_far").alias("revenue_share"),
         F.when(before < revenue_shares[0], "A").when(before < revenue_shares[1], "B").otherwise("C").alias("abc_class"),
         variation,
-        F.when(variation <= variations[0], "X").when(variation <= variations[1], "Y").otherwise("Z").alias("xyz_class"),
+        steadiness.alias("xyz_class"),
     )

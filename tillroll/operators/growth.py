@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.measures import ratio, total
-from tillroll.functions.times import month_of
+from tillroll.functions.measures import or_zero, ratio, total
+from tillroll.functions.times import day_of, month_of
 from tillroll.operators.prepare import dated
 from tillroll.sources.scratch import materialize
 
@@ -12,21 +12,24 @@ from tillroll.sources.scratch import materialize
 def _month_on_month(sales: DataFrame, key: str) -> DataFrame:
     """Per ``key`` and ``month_start``, the revenue and units ``now`` and the month ``before``; null if none.
 
-    ``is_first`` marks a key's first month. The window holds one row per calendar month.
+    Null is a key like any other. ``is_first`` marks a key's first month, and ``is_complete_month``
+    those whose last day the history reaches. The window holds one row per calendar month.
     """
     totals = F.struct(F.sum("line_total").alias("revenue"), F.sum("quantity").alias("units")).alias("now")
-    months = materialize(dated(sales).groupBy(key, month_of("invoice_ts").alias("month_start")).agg(totals))
-    history = Window.partitionBy(key).orderBy("month_start")
-    current = months.withColumn("is_first", F.row_number().over(history) == 1)
-    previous = months.select(key, F.add_months("month_start", 1).alias("month_start"), F.col("now").alias("before"))
-    previous = previous.where(F.col("month_start") <= months.agg(F.max("month_start")).scalar())
-    return current.join(previous, [key, "month_start"], "full")
+    by_month = dated(sales).groupBy(F.struct(key).alias("key"), month_of("invoice_ts").alias("month_start"))
+    months = materialize(by_month.agg(totals, F.max(day_of("invoice_ts")).alias("last_sale")))
+    end = months.agg(F.max("last_sale")).scalar()
+    current = months.withColumn("is_first", F.row_number().over(Window.partitionBy("key").orderBy("month_start")) == 1)
+    previous = months.select("key", F.add_months("month_start", 1).alias("month_start"), F.col("now").alias("before"))
+    compared = current.join(previous.where(F.col("month_start") <= end), ["key", "month_start"], "full")
+    return compared.withColumn("is_complete_month", F.last_day("month_start") <= end)
 
 
 def customer_growth(sales: DataFrame) -> DataFrame:
     """Per month, the ``new``, ``retained``, ``reactivated`` and ``lapsed`` customers and what they spent.
 
-    A customer lapses in a month without sales that follows one with sales.
+    A customer lapses in a month without sales that follows one with sales. Unless
+    ``is_complete_month``, the history ends within the month and some of them may still come.
     """
     status = (
         F.when(F.col("now").isNull(), "lapsed")
@@ -36,7 +39,7 @@ def customer_growth(sales: DataFrame) -> DataFrame:
     )
     return (
         _month_on_month(sales, "customer_id")
-        .groupBy("month_start", status.alias("status"))
+        .groupBy("month_start", "is_complete_month", status.alias("status"))
         .agg(
             F.count("*").alias("customers"),
             total("now.revenue").cast("double").alias("revenue"),
@@ -49,17 +52,21 @@ def revenue_bridge(sales: DataFrame) -> DataFrame:
     """Per month, the steps from last month's revenue to this month's.
 
     Codes sold in both months contribute a ``volume_effect`` (more units at last month's mean price)
-    and a ``price_effect`` (the rest). Codes sold in only one are ``gained`` or ``lost``.
+    and a ``price_effect`` (the rest). Codes sold in only one are ``gained`` or ``lost``, and
+    ``uncoded`` is the change in sales without a stock code. Unless ``is_complete_month``, the
+    history ends within the month and its steps include the days that are missing.
     """
-    now, before = F.col("now.revenue"), F.col("before.revenue")
+    is_coded = F.col("key.stock_code").isNotNull()
+    now, before = (F.when(is_coded, F.col(f"{month}.revenue")) for month in ("now", "before"))
     at_old_price = ratio("now.units", "before.units") * before.cast("double")
     steps = {
-        "previous_revenue": before,
+        "previous_revenue": "before.revenue",
         "volume_effect": at_old_price - before.cast("double"),
         "price_effect": now.cast("double") - at_old_price,
         "gained": F.when(before.isNull(), now),
         "lost": F.when(now.isNull(), -before),
-        "revenue": now,
+        "uncoded": F.when(~is_coded, or_zero("now.revenue") - or_zero("before.revenue")),
+        "revenue": "now.revenue",
     }
-    codes = _month_on_month(sales.where(F.col("stock_code").isNotNull()), "stock_code")
-    return codes.groupBy("month_start").agg(*[total(step).cast("double").alias(name) for name, step in steps.items()])
+    months = _month_on_month(sales, "stock_code").groupBy("month_start", "is_complete_month")
+    return months.agg(*[total(step).cast("double").alias(name) for name, step in steps.items()])
