@@ -12,13 +12,15 @@ from pyspark.errors import AnalysisException
 
 from tests.building import frame, line, rows_of, session_settings
 from tests.odd_tables import odd_history
+from tillroll.cli import main
 from tillroll.functions.csv_fields import HEADER
 from tillroll.operators.prepare import typed_lines
+from tillroll.plans.analysis import RESULTS
 from tillroll.schema import EXPORT_COLUMNS, INVOICE_LINE
 from tillroll.sources.csv_exports import read_csv, read_export_lines, read_exports
 from tillroll.sources.invoices import read_transactions
 from tillroll.sources.results import read_result, write_result, write_table
-from tillroll.sources.scratch import materialize, scratch_scope, shared_folder
+from tillroll.sources.scratch import materialize, release, scratch_scope, shared_folder
 
 
 def test_what_a_csv_writer_writes_is_read_back_unchanged(spark, tmp_path):
@@ -51,6 +53,22 @@ def test_dates_that_were_inferred_as_timestamps_stay_readable(spark, tmp_path):
     assert rows_of(lines, "customer_id", "invoice_ts") == [(17850, datetime(2024, 1, 2, 8, 26))]
 
 
+def test_damaged_exports_that_were_converted_with_inference_can_be_analysed(spark, tmp_path):
+    records = [
+        "1,A,MUG,200,1/2/2024 9:00,1.5,200274.0,UK",
+        "1,B,JUG,1,1/2/2024 9:00,2,200274,UK",
+        "2,A,MUG,2,1/5/2024 9:00,1.5,200274.0,UK",
+        "3,A,MUG,12 pcs,1/6/2024 9:00,1.5,7,UK",
+        '4,A,MUG,1,1/6/2024 9:00,"2,50",guest,UK',
+    ]
+    (tmp_path / "export.csv").write_text("\n".join([HEADER, *records]))
+    main(["convert", "--infer-schema", f"{tmp_path}/export.csv", f"{tmp_path}/table"])
+    main(["analyse", f"{tmp_path}/table", f"{tmp_path}/results"])
+    results = {name: rows_of(read_result(spark, tmp_path / "results", name)) for name in RESULTS}
+    assert all(results.values())
+    assert results["aov_clv_summary"] == [(200274, "UK", 305.0, 2, 152.5)]
+
+
 def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path):
     for name in ("a", "b"):
         (tmp_path / name).write_text("".join(f"{name} {number}\n" for number in range(1, 301)))
@@ -88,6 +106,16 @@ def test_only_an_absent_result_is_tolerated(spark, tmp_path):
         read_result(spark, tmp_path, "damaged", missing_ok=True)
 
 
+def test_a_half_committed_result_is_not_taken_for_a_whole_one(spark, tmp_path):
+    write_result(spark.range(1000, numPartitions=4), tmp_path, "numbers")
+    for unfinished in [*sorted((tmp_path / "numbers").glob("part-*"))[2:], tmp_path / "numbers" / "_SUCCESS"]:
+        unfinished.unlink()
+    (tmp_path / "numbers" / "_temporary").mkdir()
+    assert read_result(spark, tmp_path, "numbers", missing_ok=True) is None
+    with pytest.raises(FileNotFoundError, match="not been written to its end"):
+        read_result(spark, tmp_path, "numbers")
+
+
 def local_path(uri: str) -> Path:
     return Path("/", uri.removeprefix("file:").lstrip("/"))
 
@@ -100,6 +128,13 @@ def test_a_scope_removes_only_its_own_intermediate_tables(spark):
     assert outer.exists() and not inner.exists()
 
 
+def test_only_scratch_tables_can_be_released(spark, tmp_path):
+    tables = [materialize(spark.range(3)), write_table(spark.range(3), tmp_path / "kept")]
+    files = [local_path(table.inputFiles()[0]) for table in tables]
+    release(*tables)
+    assert [file.exists() for file in files] == [False, True]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

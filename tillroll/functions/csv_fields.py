@@ -45,9 +45,9 @@ def field_text(field: Column) -> Column:
     return F.when(field.isin("", '""'), None).when(quoted, inner).otherwise(field)
 
 
-def typed_field(name: str) -> Column:
-    """The text column ``name`` in the type of that invoice column; null if it is not such a value."""
-    text = F.col(name)
+def typed_field(name: str, text: Column | None = None) -> Column:
+    """Text, by default the column ``name``, in the type of that invoice column; null if it is not such a value."""
+    text = F.col(name) if text is None else text
     numbers = {
         "quantity": F.when(text.rlike(WHOLE_NUMBER), text),
         "unit_price": F.when(text.rlike(DECIMAL_NUMBER), text),

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from tillroll.functions.csv_fields import typed_field
 from tillroll.functions.times import invoice_time_text
 from tillroll.schema import EXPORT_COLUMNS, FEED_DELIVERY, INVOICE_LINE, ddl
 
@@ -13,7 +14,8 @@ from tillroll.schema import EXPORT_COLUMNS, FEED_DELIVERY, INVOICE_LINE, ddl
 def conform(rows: DataFrame, schema: StructType = INVOICE_LINE, columns: Mapping[str, str] | None = None) -> DataFrame:
     """Rename and cast to ``schema``, dropping other columns. Raises ``ValueError`` if one is missing.
 
-    Export titles such as ``InvoiceNo`` are recognised; ``columns`` maps any other names to ours.
+    Export titles such as ``InvoiceNo`` are recognised; ``columns`` maps any other names to ours. As
+    in a CSV export, a field of an invoice line that is not of its column's type becomes null.
     """
     names = {**dict(zip(EXPORT_COLUMNS, INVOICE_LINE.names)), **(columns or {})}
     stored = {names.get(name, name): name for name in rows.columns}
@@ -23,10 +25,13 @@ def conform(rows: DataFrame, schema: StructType = INVOICE_LINE, columns: Mapping
         return rows
 
     def converted(field: StructField) -> Column:
-        column = F.col(f"`{stored[field.name]}`")
-        if field.name == "invoice_date" and dict(rows.dtypes)[stored[field.name]].startswith("timestamp"):
+        column, stored_type = F.col(f"`{stored[field.name]}`"), dict(rows.dtypes)[stored[field.name]]
+        if stored_type == "string":
+            column = typed_field(field.name, column)
+        elif field.name == "invoice_date" and stored_type.startswith("timestamp"):
             column = invoice_time_text(column)
-        return column.cast(field.dataType).alias(field.name)
+        cast = column.try_cast if field.name in INVOICE_LINE.names else column.cast
+        return cast(field.dataType).alias(field.name)
 
     return rows.select([converted(field) for field in schema])
 
