@@ -7,13 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.building import frame, rows_of
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, physical_plan
 from tillroll.cli import main
 from tillroll.plans import refresh
 from tillroll.queries import jobs
 from tillroll.queries.inputs import load_feed, load_history, table_path
 from tillroll.sources import store
-from tillroll.sources.store import Store, StoredTable, adding_up, live_versions
+from tillroll.sources.store import Store, StoredTable, adding_up, covering_ranges, live_versions
 
 COUNTS = StoredTable("counts", "name string, amount bigint", adding_up("name"))
 
@@ -83,6 +83,37 @@ def test_shuffled_repeated_and_interrupted_increments(spark, odd_tables, tmp_pat
     assert_matches_sql(result.read(spark, tmp_path), statement, odd_tables)
 
 
+@pytest.mark.parametrize(
+    ("result", "statement"),
+    [
+        pytest.param(refresh.CUSTOMER_VALUE, jobs.CUSTOMER_VALUE_REFRESH_SQL, id="customer value"),
+        pytest.param(refresh.PRODUCT_PAIRS, jobs.PRODUCT_AFFINITY_REFRESH_SQL, id="product pairs"),
+    ],
+)
+def test_a_history_that_comes_after_the_feed_counts_once(spark, odd_tables, tmp_path, result, statement):
+    refresh.apply_increment(result, load_feed(spark, odd_tables), tmp_path)
+    for _ in range(2):
+        refresh.store_history(result, load_history(spark, odd_tables), tmp_path)
+    assert_matches_sql(result.read(spark, tmp_path), statement, odd_tables)
+
+
+def test_reading_a_store_does_not_shuffle_untouched_rows(spark, tmp_path):
+    stored = Store(spark, tmp_path, [COUNTS])
+    for changes in ([("same", 1), ("more", 1), ("gone", 1)], [("more", 1), ("gone", -1), (None, 3)]):
+        stored.commit({COUNTS: frame(spark, changes, COUNTS.columns)})
+    assert rows_of(stored.read(COUNTS)) == [(None, 3), ("more", 2), ("same", 1)]
+    passed_through = physical_plan(stored.read(COUNTS)).split("HashAggregate")[0]
+    assert "LeftAnti" in passed_through and "hashpartitioning" not in passed_through
+
+
+@pytest.mark.parametrize("kind", ["long", "string"])
+def test_one_old_value_does_not_make_a_lookup_span_the_history(spark, kind):
+    wanted = [123_456, *range(900_000, 950_000, 7)]
+    ranges = covering_ranges(frame(spark, zip(wanted), "id long").select(F.col("id").cast(kind)))
+    covered = {value for lo, hi in ranges for value in range(int(lo), int(hi) + 1)}
+    assert covered >= set(wanted) and len(covered) <= 50_001
+
+
 def test_increments_hold_every_delivery_once(spark, odd_tables):
     feed = load_feed(spark, odd_tables)
     sizes = [part.count() for part in refresh.arrival_increments(feed, 4)]

@@ -10,6 +10,7 @@ read few without rewriting a table for each change. A store has one writer at a
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial, reduce
+from itertools import groupby
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,10 +19,13 @@ from pyspark.sql.types import StructType
 
 from tillroll.concurrency import run_together
 from tillroll.functions.measures import total
+from tillroll.operators.ordering import top_per_group
 from tillroll.sources.filesystem import child, count_matches, create_marker
 from tillroll.sources.scratch import materialize
 
 FOLDERS_PER_MERGE = 8
+# A lookup scans at most so many ranges of values. Fewer ranges are wider, but never miss a row.
+LOOKUP_RANGES = 64
 
 
 @dataclass(frozen=True)
@@ -48,19 +52,47 @@ class StoredTable:
         """One row per key."""
         return self.merge(self.shaped(rows))
 
+    @property
+    def key(self) -> tuple[str, ...]:
+        """Columns in which all rows that are folded together agree."""
+        if isinstance(self.merge, _AddingUp):
+            return self.merge.key
+        return (self.sorted_by,) if self.sorted_by else ()
+
+
+@dataclass(frozen=True, eq=False)
+class _AddingUp:
+    key: tuple[str, ...]
+    other_rules: Mapping[str, Callable[[str], Column]]
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        values = [name for name in rows.columns if name not in self.key]
+        merged = rows.groupBy(*self.key).agg(*[self.other_rules.get(name, total)(name).alias(name) for name in values])
+        return merged.where(reduce(or_, [F.col(name) != 0 for name in values if name not in self.other_rules]))
+
 
 def adding_up(*key: str, **other_rules: Callable[[str], Column]) -> Callable[[DataFrame], DataFrame]:
     """A merge rule: a change is added to the stored row, and a row whose sums are all 0 is deleted.
 
     ``other_rules`` gives columns another aggregate than the sum, such as ``last_seen=F.max``.
     """
+    return _AddingUp(key, other_rules)
 
-    def merge(rows: DataFrame) -> DataFrame:
-        values = [name for name in rows.columns if name not in key]
-        merged = rows.groupBy(*key).agg(*[other_rules.get(name, total)(name).alias(name) for name in values])
-        return merged.where(reduce(or_, [F.col(name) != 0 for name in values if name not in other_rules]))
 
-    return merge
+def covering_ranges(values: DataFrame) -> list[tuple[str, str]]:
+    """Narrow ranges that together hold all values of a one-column table.
+
+    Values are grouped by their text without its last characters, dropping as few as it takes. As
+    text, the bounds survive the trip through Python unchanged, whatever their type.
+    """
+    value = F.col(values.columns[0])
+    text, dropped = value.cast("string"), F.explode(F.lit([1, 2, 3, 4, 6, 9, 12, 2**30])).alias("dropped")
+    stem = F.left(text, F.length(text) - F.col("dropped")).alias("stem")
+    groups = values.dropna().select(value, dropped).groupBy("dropped", stem)
+    ranges = groups.agg(F.min(value).cast("string").alias("lo"), F.max(value).cast("string").alias("hi"))
+    found = sorted(top_per_group(ranges, LOOKUP_RANGES + 1, ["stem"], ["dropped"]).collect())
+    choices = ([(row.lo, row.hi) for row in rows] for _, rows in groupby(found, lambda row: row.dropped))
+    return next((choice for choice in choices if len(choice) <= LOOKUP_RANGES), [])
 
 
 def live_versions(version: int) -> list[int]:
@@ -102,27 +134,39 @@ class Store:
         return self.spark.read.schema(table.columns).parquet(*[self._folder(table, number) for number in versions])
 
     def read(self, table: StoredTable) -> DataFrame:
-        """The current rows of a table."""
+        """The current rows of a table. Rows of the oldest folder that no later one touches pass straight through."""
         versions = live_versions(self.version)
-        rows = self._scan(table, versions)
-        return table.merge(rows) if len(versions) > 1 else rows
+        if len(versions) <= 1:
+            return self._scan(table, versions)
+        if not table.key:
+            return table.merge(self._scan(table, versions))
+        changes, digest = self._scan(table, versions[:-1]), F.xxhash64(*table.key)
+        touched = materialize(changes.select(digest.alias("_touched")).distinct())
+        untouched, changed = (
+            self._scan(table, versions[-1:]).join(touched, digest == F.col("_touched"), how)
+            for how in ("left_anti", "left_semi")
+        )
+        return untouched.unionByName(table.merge(changed.union(changes)))
 
     def lookup(self, table: StoredTable, wanted: DataFrame) -> DataFrame:
         """The stored rows, not yet merged, whose ``sorted_by`` column has a value that it has in ``wanted``.
 
-        Ids and times grow as data arrives, so the range of the wanted values lets the scan skip
-        most of the history by its Parquet statistics.
+        Ids and times grow as data arrives, so the ranges of the wanted values let the scan skip
+        most of the history by its Parquet statistics, also between an old value and the new ones.
         """
         rows, column = self._scan(table, live_versions(self.version)), table.sorted_by
         if not self.version:
             return rows
         values = materialize(wanted.select(column).distinct())
-        # As text, the bounds survive the trip through Python unchanged, whatever their type.
-        bounds = values.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-        lo, hi = (F.lit(bound).cast(table.schema[column].dataType) for bound in bounds)
-        return rows.where(F.col(column).between(lo, hi)).join(values, column, "left_semi").select(rows.columns)
+        kind = table.schema[column].dataType
+        ranges = [F.col(column).between(*[F.lit(end).cast(kind) for end in ends]) for ends in covering_ranges(values)]
+        return rows.where(reduce(or_, ranges, F.lit(False))).join(values, column, "left_semi").select(rows.columns)
+
+    def has_commit(self, label: str) -> bool:
+        """Whether a commit was made under this label."""
+        return bool(count_matches(self.spark, child(self.path, "_commits", f"[0-9]*[0-9]{label}")))
 
-    def commit(self, changes: Mapping[StoredTable, DataFrame]) -> None:
+    def commit(self, changes: Mapping[StoredTable, DataFrame], label: str = "") -> None:
         """Insert, update or delete keys as one new version. ``changes`` hold one row per changed key."""
         version = self.version + 1
         absorbed = [number for number in live_versions(self.version) if number not in live_versions(version)]
@@ -136,7 +180,7 @@ class Store:
             rows.write.mode("overwrite").parquet(self._folder(table, version))
 
         run_together(self.spark, {table.name: partial(write, table) for table in self.tables})
-        create_marker(self.spark, child(self.path, "_commits", f"{version:09d}"))
+        create_marker(self.spark, child(self.path, "_commits", f"{version:09d}{label}"))
         self.version = version
 
     def superseded_folders(self) -> list[str]:
