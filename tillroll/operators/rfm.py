@@ -52,14 +52,20 @@ def rfm_metrics(sales: DataFrame, as_of: date | None = None, by: Sequence[str] =
 def rfm_scores(metrics: DataFrame, buckets: int = 5, by: Sequence[str] = ()) -> DataFrame:
     """Add three scores that cut the customers of each ``by`` group into equally large buckets.
 
-    Ties go by customer id, so scores are repeatable. The three rankings share one distributed sort.
+    Ties go by customer id, so scores are repeatable. The three rankings share one distributed sort,
+    in which only the first of a customer's three rows carries their other columns.
     """
+    key, axis = [*by, "customer_id"], F.col("axis")
+    others = [name for name in metrics.columns if name not in key]
     axes = F.posexplode(F.array(*best_first().values())).alias("axis", "standing")
-    ranked = with_position(metrics.select("*", axes), ["standing", "customer_id"], [*by, "axis"])
+    standings = metrics.select("*", axes).withColumns({name: F.when(axis == 0, F.col(name)) for name in others})
+    ranked = with_position(standings, ["standing", "customer_id"], [*by, "axis"])
+    scores = [F.max(F.when(axis == number, F.col("score"))).alias(name) for number, name in enumerate(SCORES)]
     return (
         ranked.withColumn("score", equal_count_bucket(buckets))
-        .groupBy(*metrics.columns)
-        .agg(*[F.max(F.when(F.col("axis") == axis, F.col("score"))).alias(name) for axis, name in enumerate(SCORES)])
+        .groupBy(*key)
+        .agg(*[F.max(name).alias(name) for name in others], *scores)
+        .select(*metrics.columns, *SCORES)
     )
 
 
