@@ -105,7 +105,10 @@ def _judge_site(threshold: float, nodes: pa.Table) -> pa.Table:
     richest = np.argmax(content * words)
     richness = content[richest] * words[richest]
     bar = threshold * (1 if particular.sum() > richness else content[richest] if richness else 0)
-    verdicts = {"importance": importance, "noisy_branch": importance < bar, "noisy_text": content < bar}
+    # The way to the article stays open, however much template lies beside it.
+    told_per_page = (weighted + particular) / nodes["pages"].to_numpy()
+    is_aside = 2 * told_per_page < told_per_page[-1]
+    verdicts = {"importance": importance, "noisy_branch": (importance < bar) & is_aside, "noisy_text": content < bar}
     return pa.table({**dict(zip(nodes.column_names, nodes.columns)), **verdicts})
 
 
@@ -132,18 +135,15 @@ def site_style_tree(
 
 
 def _main_text(html: str, noisy_branches: set[int], noisy_texts: set[int], trust_markup: bool) -> str:
-    page = parse_page(html, trust_markup)
-    worthy = [element for element in page.elements if not element.furniture and element.path not in noisy_texts]
-    # The way to the page's longest worthy text stays open, however much template surrounds it.
-    open_branches, core = {None}, max(worthy, key=lambda element: element.words, default=None)
-    while core:
-        open_branches.add(core)
-        core = core.parent
+    page, open_branches = parse_page(html, trust_markup), {None}
     for element in page.elements:
         if element.parent in open_branches and element.path not in noisy_branches:
             open_branches.add(element)
-    kept = open_branches.intersection(worthy)
-    return " ".join(text for element, text, _ in page.blocks if element in kept)
+    return " ".join(
+        text
+        for element, text, _ in page.blocks
+        if element in open_branches and element.path not in noisy_texts and not element.furniture
+    )
 
 
 def with_main_text(pages: DataFrame, tree: DataFrame | None = None, trust_markup: bool = True) -> DataFrame:
