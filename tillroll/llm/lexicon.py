@@ -58,12 +58,13 @@ _FOLDS = _CharacterFolds()
 
 
 def _as_letters(run: re.Match) -> str:
-    """Substitutes count as letters beside a letter. Numbers stay numbers, and a closing "!" is punctuation."""
-    if run.string[run.end() : run.end() + 1].isalpha():
-        return run[0].translate(_SUBSTITUTES)
-    if run.string[run.start() - 1 : run.start()].isalpha():
-        return run[0].rstrip("!").translate(_SUBSTITUTES)
-    return re.sub("[@$!]", " ", run[0])
+    """Substitutes count as letters beside a letter. Numbers stay numbers, and "!" around a word is punctuation."""
+    follows_letter = run.string[run.start() - 1 : run.start()].isalpha()
+    precedes_letter = run.string[run.end() : run.end() + 1].isalpha()
+    if not follows_letter and not precedes_letter:
+        return re.sub("[@$!]", " ", run[0])
+    inner = run[0] if follows_letter else run[0].lstrip("!")
+    return (inner if precedes_letter else inner.rstrip("!")).translate(_SUBSTITUTES)
 
 
 def folded_words(text: str) -> list[str]:
@@ -116,9 +117,9 @@ class Lexicon:
 # Common English insults, by how seldom they are meant innocently, and phrases in which they are.
 ENGLISH_INSULTS = Lexicon(
     weights={
-        **dict.fromkeys(["asshole*", "cretin*", "dumbass*", "idiot*", "imbecile*", "moron*", "scumbag*"], 1.0),
-        **dict.fromkeys(["drop dead", "go to hell", "kill yourself"], 1.0),
-        **dict.fromkeys(["bastard*", "jerk", "loser*", "scum", "shut up", "stupid*"], 0.7),
+        **dict.fromkeys(["asshole*", "cretin*", "dumbass*", "idiot*", "imbecile*", "scumbag*"], 1.0),
+        **dict.fromkeys(["drop dead", "go to hell", "kill yourself", "moron", "moronic", "morons"], 1.0),
+        **dict.fromkeys(["bastard*", "jerk", "loser", "losers", "scum", "shut up", "stupid*"], 0.7),
         **dict.fromkeys(["disgusting", "dumb", "freak", "pathetic", "trash", "ugly", "worthless"], 0.4),
     },
     exceptions=(
