@@ -154,15 +154,15 @@ def near_duplicate_groups(
         leaders = members.select("leader", F.col("leader").alias("node"), "tile", "tiles").distinct()
         tiles = members.union(leaders).join(sets, "node").withColumn("probing", F.lit(True))
         within_tiles = materialize(rooted(tiles.groupBy("leader", "tile"), "tiles"))
-        links = within_tiles.select("node", "root")
+        links = documents.select("doc_id", "node").union(within_tiles.select("node", "root"))
         loose = within_tiles.where((F.col("tiles") > 1) & (F.col("root") != F.col("leader")))
         if not loose.isEmpty():
             across_tiles = rooted(_meetings(_tiled(loose, tile_sets), members, sets), "other_tile")
             links = links.union(across_tiles.select("node", "root"))
         components = connected_components(links.toDF("a", "b"))
         release(within_tiles)
-    return documents.join(components, "node", "left").select(
-        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("root", "node").alias("component_id")
+    return documents.join(components.toDF("doc_id", "root"), "doc_id", "left").select(
+        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("root", "doc_id").alias("component_id")
     )
 
 

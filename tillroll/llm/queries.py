@@ -63,25 +63,29 @@ WITH RECURSIVE worded AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
     ) AS words
     FROM documents
+), placed AS (
+    SELECT doc_id, len(words) AS count, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    FROM (SELECT DISTINCT * FROM worded)
+), shingled AS (
+    SELECT DISTINCT doc_id,
+        concat_ws(' ', word, lead(word) OVER text, lead(word, 2) OVER text, lead(word, 3) OVER text) AS shingle
+    FROM placed WINDOW text AS (PARTITION BY doc_id ORDER BY place) QUALIFY place <= greatest(count - 3, 1)
 ), sets AS (
-    SELECT doc_id, list_distinct(
-        [array_to_string(words[start:start + 3], ' ') FOR start IN range(1, greatest(len(words) - 2, 2)) IF len(words) > 0]
-    ) AS shingles
-    FROM worded
+    SELECT doc_id, count(*) AS size FROM shingled GROUP BY doc_id
 ), postings AS (
-    SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM (SELECT DISTINCT * FROM sets)
+    FROM shingled JOIN sets USING (doc_id)
 ), links AS (
     SELECT a.doc_id AS a, b.doc_id AS b
     FROM postings a JOIN postings b ON a.shingle = b.shingle AND a.doc_id <> b.doc_id
     GROUP BY a.doc_id, b.doc_id, a.size, b.size
     HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))
 ), reached(doc_id, other) AS (
-    SELECT doc_id, doc_id FROM sets
+    SELECT doc_id, doc_id FROM documents
     UNION
     SELECT doc_id, b FROM reached JOIN links ON a = other
 )
-SELECT doc_id, len(shingles) AS n_shingles, component_id
-FROM sets LEFT JOIN (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY doc_id) USING (doc_id)
+SELECT d.doc_id, coalesce(size, 0) AS n_shingles, (SELECT min(other) FROM reached WHERE doc_id = d.doc_id) AS component_id
+FROM documents d LEFT JOIN sets ON d.doc_id IS NOT DISTINCT FROM sets.doc_id
 """
 
 
