@@ -100,8 +100,8 @@ def rake(
 
     The sample is to hold ``token_share`` of all tokens. No document is repeated, so probabilities
     are truncated at 1 within the fitting. A category too scarce for its target is taken whole, and
-    the others of its dimension share the shortfall; of targets that contradict each other, the
-    last is met. The fitting ends when a sweep moves less than ``tolerance`` of the sample.
+    the sample may fall short by what it lacks; of targets that contradict each other, the last is
+    met. The fitting ends when a sweep moves less than ``tolerance`` of the sample.
     """
     if not targets or not 0 < token_share <= 1:
         raise ValueError("Mixing needs a target, and a share of the tokens above 0 and at most 1.")
