@@ -10,11 +10,9 @@ from tests.llm.corpus import DOCUMENTS, PAGES, cluttered, odd_rows
 
 def _write_corpus(folder, keep_rows: bool) -> str:
     docs = odd_rows()
-    tables = {
-        "documents": (DOCUMENTS, docs),
-        "pages": (PAGES, [(doc_id, lang and f"http://{source}.example/a b", text) for doc_id, text, lang, source in docs]),
-        "labels": ("doc_id long, toxic int", [(0, 1), (3, 0), (3, 1), (4, None), (None, 1), (9, 0), (100, 1), (777, 0)]),
-    }
+    pages = [(doc_id, lang and f"http://{source}.example/a b", text) for doc_id, text, lang, source in docs]
+    labels = [(0, 1), (3, 0), (3, 1), (4, None), (None, 1), (9, 0), (100, 1), (777, 0)]
+    tables = {"documents": (DOCUMENTS, docs), "pages": (PAGES, pages), "labels": ("doc_id long, toxic int", labels)}
     for name, (columns, rows) in tables.items():
         schema = StructType.fromDDL(columns)
         records = [dict(zip(schema.names, row)) for row in rows if keep_rows]

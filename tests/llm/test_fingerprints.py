@@ -11,7 +11,8 @@ from tillroll.llm.fingerprints import MinHash, as_hex, with_fingerprint
 
 
 def jaccard(*texts: str) -> float:
-    one, other = ({tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))} for words in map(str.split, texts))
+    worded = map(str.split, texts)
+    one, other = ({tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))} for words in worded)
     return len(one & other) / len(one | other)
 
 

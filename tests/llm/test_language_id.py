@@ -61,7 +61,8 @@ def test_the_whole_text_decides(spark, model):
     rows.append((prose(1, 2000, SYLLABLES["aa"]) + " " + prose(2, 9000, SYLLABLES["bb"]), "bb"))
     rows.append((prose(3, 3000, SYLLABLES["cc"]).replace(" ", ""), "cc"))
     guessed = with_language(frame(spark, rows, "text string, lang string"), model)
-    assert all(lang == guess and 0.9 < score <= 1 for lang, guess, score in rows_of(guessed, "lang", "lang_pred", "score"))
+    for lang, guess, score in rows_of(guessed, "lang", "lang_pred", "score"):
+        assert guess == lang and 0.9 < score <= 1
 
 
 def test_texts_without_letters_are_undetermined(odd_docs, model):

@@ -29,8 +29,9 @@ def shares(rows, dimension: str, weight) -> dict:
 
 
 def test_all_margins_are_met_in_expectation_and_nearly_in_the_sample(profiles, split_up):
-    wanted = {"source": {"web": 0.4, "books": 0.5, None: 0.1}, "lang": {"en": 0.6, "de": 0.4}, "topic": {"a": 0.5, "b": 0.5}}
-    targets = {"source": Shares(wanted["source"]), "lang": Shares({"en": 3, "de": 2, "absent": 9}), "topic": Tempered(0)}
+    sources = {"web": 0.4, "books": 0.5, None: 0.1}
+    wanted = {"source": sources, "lang": {"en": 0.6, "de": 0.4}, "topic": {"a": 0.5, "b": 0.5}}
+    targets = {"source": Shares(sources), "lang": Shares({"en": 3, "de": 2, "absent": 9}), "topic": Tempered(0)}
     mixed = mix(profiles, targets, token_share=0.2)
     for dimension, margin in wanted.items():
         assert shares(mixed, dimension, F.col("probability")) == pytest.approx(margin, abs=1e-3)

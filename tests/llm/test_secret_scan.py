@@ -47,13 +47,14 @@ def web_token(header: object, signature_bytes: int) -> str:
 
 
 ALGORITHM = der(0x30, der(6, b"\x2b\x65\x70"))
+OPENSSH_HEAD = b"openssh-key-v1\0" + ssh_strings(b"none", b"none", b"") + b"\0\0\0\1"
 KEYS = {
     "rsa": der(0x30, der(2, b"\0"), *integers(8)),
     "dsa": der(0x30, der(2, b"\0"), *integers(5)),
     "ec": der(0x30, der(2, b"\1"), der(4, CHANCE.randbytes(32)), der(0xA0, der(6, b"\x2a\x86"))),
     "pkcs8": der(0x30, der(2, b"\0"), ALGORITHM, der(4, der(4, CHANCE.randbytes(32)))),
     "encrypted pkcs8": der(0x30, der(0x30, der(6, b"\x2a"), der(0x30, ALGORITHM)), der(4, CHANCE.randbytes(64))),
-    "openssh": b"openssh-key-v1\0" + ssh_strings(b"none", b"none", b"") + b"\0\0\0\1" + ssh_strings(b"p" * 51, b"s" * 136),
+    "openssh": OPENSSH_HEAD + ssh_strings(b"p" * 51, b"s" * 136),
 }
 
 
@@ -93,7 +94,8 @@ def test_lookalikes_are_not_confirmed():
         nested = der(0x30, nested)
     tokens = [web_token({"alg": "HS256"}, 31), web_token({"typ": "JWT"}, 32), web_token({"alg": ["HS256"]}, 32)]
     blobs = [b64(b"\x30" + CHANCE.randbytes(size)) for size in range(15, 400)]
-    assert confirmed(" ".join([armoured(public_key), b64(nested), b64(b"only some harmless words"), *tokens, *blobs])) == []
+    others = [armoured(public_key), b64(nested), b64(b"only some harmless words")]
+    assert confirmed(" ".join(others + tokens + blobs)) == []
 
 
 def test_damaged_keys_never_raise():
@@ -107,7 +109,8 @@ def test_tokens_and_encoded_credentials():
     token, setting = web_token({"alg": "ES256", "typ": "JWT"}, 64), b"db_password: made-up-value"
     assert confirmed(f"Bearer {token}.") == [("jwt", "ES256", token)]
     assert confirmed(f"a {b64(setting)} b") == [("encoded", "assign", b64(setting))]
-    assert [found[:2] for found in confirmed(b64(armoured(KEYS["ec"]).encode()).encode().hex())] == [("encoded", "encoded")]
+    twice = b64(armoured(KEYS["ec"]).encode()).encode().hex()
+    assert confirmed(twice) == [("encoded", "encoded", twice)]
 
 
 def test_plain_spans_are_those_of_the_patterns(spark, tmp_path):

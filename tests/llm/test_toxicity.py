@@ -74,6 +74,7 @@ def test_odd_rows_are_clean_and_labels_of_one_kind_teach_nothing(odd_docs):
 
 
 def test_held_out_documents(spark, medium_tables):
-    scored = toxicity_scores(spark, medium_tables).where("held_out").join(load(spark, medium_tables, "labels"), "doc_id")
+    labels = load(spark, medium_tables, "labels")
+    scored = toxicity_scores(spark, medium_tables).where("held_out").join(labels, "doc_id")
     rates = dict(scored.groupBy("toxic").avg("predicted").collect())
     assert rates[1] > 0.6 and rates[0] < 0.03

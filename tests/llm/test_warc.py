@@ -44,7 +44,8 @@ def test_members_are_found_wherever_reads_end(monkeypatch, read_bytes):
 def test_a_payload_may_look_like_further_records():
     payload = b"\r\n\r\n" + crawled(b"inner")
     record = parse_record(crawled(payload))
-    assert (record.headers["warc-target-uri"], record.http_head, record.payload) == ("http://a.example/", HTTP_HEAD, payload)
+    assert record.headers["warc-target-uri"] == "http://a.example/"
+    assert (record.http_head, record.payload) == (HTTP_HEAD, payload)
 
 
 @pytest.mark.parametrize(

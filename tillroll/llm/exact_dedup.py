@@ -19,6 +19,8 @@ from tillroll.sources.scratch import materialize, scratch_path
 from tillroll.sources.store import Store, StoredTable
 from tillroll.streaming.runner import BATCH_BYTES, LiveResult
 
+_GLOB_SIGN = re.compile(r"[][{}*?\\]")
+
 DOCUMENT = StructType().add("doc_id", LongType()).add("text", StringType())
 
 # One row per document, written once. ``rival_text`` is its text only if that differs from the first with its digest.
@@ -56,8 +58,8 @@ def fetch(locators: DataFrame, schema: StructType) -> DataFrame:
     word = [F.col("locator.file").alias("file"), F.shiftright("locator.row", 6).alias("word")]
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("locator.row") % 64).cast("int"))
     bitmaps = materialize(locators.groupBy(*word).agg(F.bit_or(bit).alias("wanted")).hint("rebalance"))
-    paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(file)) for (file,) in bitmaps.select("file").distinct().collect()]
-    scan = spark.read.schema(schema).parquet(*paths)
+    paths = [unquote(row.file) for row in bitmaps.select("file").distinct().collect()]
+    scan = spark.read.schema(schema).parquet(*[_GLOB_SIGN.sub(r"\\\g<0>", path) for path in paths])
     rows = scan.select(_locator(scan), F.struct("*").alias("content")).select("*", *word)
     marked = rows.join(bitmaps, ["file", "word"]).where(F.col("wanted").bitwiseAND(bit) != 0)
     return marked.select("locator", "content")

@@ -106,14 +106,14 @@ def rake(
     if not targets or not 0 < token_share <= 1:
         raise ValueError("Mixing needs a target, and a share of the tokens above 0 and at most 1.")
     counted = docs.where(F.col(tokens) > 0).groupBy(_cell(targets).alias("cell")).agg(F.sum(tokens).alias("tokens"))
-    cells = materialize(counted.withColumns({"weight": F.lit(float(token_share)), "shares": F.array().cast("array<double>")}))
+    cells = materialize(counted)
     budget = token_share * cells.agg(total("tokens")).first()[0]
     probability = F.least("weight", F.lit(1.0))
 
     def by_category(rows: DataFrame, dimension: int) -> DataFrame:
         return rows.withColumn("category", F.slice("cell", dimension + 1, 1))
 
-    aimed = cells
+    aimed = cells.withColumns({"weight": F.lit(float(token_share)), "shares": F.array().cast("array<double>")})
     for dimension, target in enumerate(targets.values()):
         aimed = by_category(aimed, dimension).join(materialize(_margin(cells, dimension, target)), "category")
         aimed = aimed.withColumn("shares", F.array_append("shares", F.col("share"))).drop("share")

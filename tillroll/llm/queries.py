@@ -6,8 +6,9 @@ Where plain SQL can state a query's result, that statement stands beside it, in
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import exact_dedup, jaccard_join, language_id, mixing, packing, secret_scan, style_tree, toxicity, warc
+from tillroll.llm import exact_dedup, jaccard_join, language_id, mixing, secret_scan, style_tree, toxicity, warc
 from tillroll.llm.lexicon import Lexicon
+from tillroll.llm.packing import pack
 from tillroll.llm.shingles import Similarity
 from tillroll.llm.tokens import token_pieces, vocabulary_file
 from tillroll.queries.inputs import load, table_path
@@ -33,7 +34,7 @@ def pack_documents(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 4096 tokens, with a checksum of its ids."""
     tokenizer = vocabulary_file("word_bpe_49k.json", tokenizers)
     pieces = token_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT, by_word=True)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
 def draw_mixture(docs: DataFrame) -> DataFrame:
@@ -84,7 +85,8 @@ WITH RECURSIVE worded AS (
     UNION
     SELECT doc_id, b FROM reached JOIN links ON a = other
 )
-SELECT d.doc_id, coalesce(size, 0) AS n_shingles, (SELECT min(other) FROM reached WHERE doc_id = d.doc_id) AS component_id
+SELECT d.doc_id, coalesce(size, 0) AS n_shingles,
+    (SELECT min(other) FROM reached WHERE doc_id = d.doc_id) AS component_id
 FROM documents d LEFT JOIN sets ON d.doc_id IS NOT DISTINCT FROM sets.doc_id
 """
 

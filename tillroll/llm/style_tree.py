@@ -123,7 +123,7 @@ def site_style_tree(
     pages are all alike loses nothing. The template is what two pages and ``min_share`` of all have
     in common, which bounds it at ``1 / min_share`` times the elements of an average page.
     """
-    located = pages.select(host_of("url").alias("host"), "html").where(F.col("host").isNotNull() & (F.col("html") != ""))
+    located = pages.select(host_of("url").alias("host"), "html").dropna().where(F.col("html") != "")
     columns = ", ".join(f"{name} {kind}" for name, kind in _OBSERVED.items())
     observed = materialize(map_slices(located, "html", partial(_observe, trust_markup), columns))
     nodes = _merged_nodes(observed, min_share)

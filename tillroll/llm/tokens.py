@@ -43,7 +43,9 @@ def _encoder(tokenizer_file: str, by_word: bool) -> Callable[[pa.Array], pa.List
     return encode_by_word if by_word else encode
 
 
-def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id: int, by_word: bool = False) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id: int, by_word: bool = False
+) -> DataFrame:
     """Tokenize every whole text, append ``end_id``, and cut what is longer than ``max_tokens`` into full pieces.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and
