@@ -143,13 +143,15 @@ def test_offers_and_next_orders(sales):
 def test_rule_audit(spark, lines):
     rules = [(1, "code", "B"), (2, "prefix", "b"), (3, "code", "C"), (4, "code", "a"), (5, "keyword", "STAMP")]
     table = frame(spark, rules, "rule_id long, rule_kind string, rule_text string")
-    audit = rule_tables.audit_rule_table(lines.union(typed(spark, [line(stock_code="POST", description="Stamps")])), table)
+    postage = typed(spark, [line(stock_code="POST", description="Stamps")])
+    audit = rule_tables.audit_rule_table(lines.union(postage), table)
     assert [row[3:] for row in rows_of(audit)] == [(3, 3, 0), (3, 3, 0), (1, 1, 1), (0, 0, 0), (1, 0, 0)]
 
 
 def test_type_inference(spark):
     texts = [HEADER, "1,9940D,,2,x,1,3000000000,UK", "2,7,,-3,,2.5,4", ""]
-    raw = frame(spark, [("a.csv", *row) for row in enumerate(texts, 1)], "file_name string, line_no long, raw_text string")
+    rows = [("a.csv", *row) for row in enumerate(texts, 1)]
+    raw = frame(spark, rows, "file_name string, line_no long, raw_text string")
     _, types, filled = zip(*rows_of(exports.infer_export_types(raw), "column_no", "inferred_type", "filled"))
     assert types == ("int", "string", "string", "int", "string", "double", "bigint", "string")
     assert filled == (2, 2, 0, 2, 1, 2, 2, 1)
@@ -160,5 +162,6 @@ def test_every_default_rule_removes_its_lines(spark):
     notes = ["manual", "adjust", "error", "test", "wrongly coded", "incorrectly credited", "broken", "found"]
     notes += ["thrown away", "gift card", "postage", "bank charge"]
     products = ["DOTS", "amazon", "giftwrap", "m", "xpost"]
-    rows = [line(stock_code=code) for code in codes + products] + [line(description=f"A{note.upper()}S") for note in notes]
+    rows = [line(stock_code=code) for code in codes + products]
+    rows += [line(description=f"A{note.upper()}S") for note in notes]
     assert rows_of(product_lines(typed(spark, rows)), "stock_code") == [(code,) for code in products]

@@ -63,7 +63,8 @@ def copurchase_graph(sales: DataFrame) -> CoPurchaseGraph:
     edges = materialize(baskets.ordinary().pair_counts().withColumnRenamed("baskets", "weight"))
     weights = both_ways(edges).selectExpr("a AS node", "weight")
     if baskets.has_large:
-        cliques = materialize(Giants.of(baskets).members.selectExpr("basket AS clique", "item AS node", "1L AS members"))
+        members = Giants.of(baskets).members
+        cliques = materialize(members.selectExpr("basket AS clique", "item AS node", "1L AS members"))
         others = with_group_totals(cliques, "clique", (F.count("*") - 1).alias("others"))
         weights = weights.union(others.select("node", "others"))
     strengths = weights.groupBy("node").agg(F.sum("weight").alias("strength")).where("strength > 0")

@@ -64,7 +64,7 @@ def crossed(firsts: DataFrame, seconds: DataFrame) -> DataFrame:
     The two kinds of tile are laid along the sides of a grid, whose cells are paired one by one.
     """
     every_tile = F.explode(F.sequence(F.lit(0), F.col("tile_count") - 1))
-    rows = firsts.select("basket", F.col("tile").alias("row"), every_tile.alias("column"), F.col("items").alias("firsts"))
+    rows = firsts.select("basket", F.col("tile").alias("row"), every_tile.alias("column"), F.expr("items AS firsts"))
     columns = seconds.select("basket", every_tile.alias("row"), F.col("tile").alias("column"), "items")
     cell = ["basket", "row", "column"]
     return (

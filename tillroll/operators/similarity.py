@@ -58,7 +58,8 @@ def _candidates(buyers: DataFrame, threshold: float, min_buyers: int) -> DataFra
         witnessed_pairs(buyers, threshold, min_buyers)
         .selectExpr("a.stock_code", "a.size", "b.stock_code", "b.size", "a.unseen", "least(a.following, b.following)")
         .toDF("small", "small_size", "large", "large_size", "unseen", "following")
-        .where((F.col("small_size") >= F.col("large_size") * threshold) & (F.col("following") >= _still_to_follow(needed)))
+        .where(F.col("small_size") >= F.col("large_size") * threshold)
+        .where(F.col("following") >= _still_to_follow(needed))
         .groupBy("small", "small_size", "large", "large_size", "unseen")
         .agg(F.count("*").alias("witnesses"))
         .where(F.col("witnesses") >= needed - F.greatest(_still_to_follow(needed), "unseen"))
