@@ -27,6 +27,8 @@ from tillroll.sources.scratch import materialize, release
 
 # The more layouts a node has, the more its presentation counts: by 1 - ATTENUATION ** layouts.
 ATTENUATION = 0.9
+# A block on so many pages has full entropy. Scaling by all of a large host's pages would excuse adverts that rotate.
+TEMPLATE_PAGES = 16
 
 _NODE = ["host", "path"]
 _OBSERVED = {
@@ -65,6 +67,11 @@ def _observe(trust_markup: bool, batch: pa.RecordBatch) -> dict:
     return dict(zip(_OBSERVED, zip(*rows)))
 
 
+def _entropy_over(pages: Column) -> Column:
+    """The entropy of a block that is spread evenly over so many pages."""
+    return F.log(F.least(pages, F.lit(TEMPLATE_PAGES)))
+
+
 def _merged_nodes(observed: DataFrame, min_share: float) -> DataFrame:
     """The nodes of each host's template with their ``presentation`` and ``content`` importance."""
     sums = [F.sum(name).alias(name) for name in ("words", "branch_words")]
@@ -77,13 +84,14 @@ def _merged_nodes(observed: DataFrame, min_share: float) -> DataFrame:
     nodes = materialize(nodes.where(F.col("pages") > 1))
     hosts = nodes.where(F.col("depth") == 0).select("host", F.col("pages").alias("host_pages"))
 
-    # A block that stands on n pages is spread over them with the entropy log n.
     blocks = observed.select(*_NODE, F.inline("blocks")).groupBy(*_NODE, "block")
-    blocks = blocks.agg(F.log(F.count("*")).alias("entropy"), F.sum("size").alias("size"))
+    blocks = blocks.agg(_entropy_over(F.count("*")).alias("entropy"), F.sum("size").alias("size"))
     spread = blocks.groupBy(*_NODE).agg((F.sum(F.col("entropy") * F.col("size")) / F.sum("size")).alias("spread"))
     template = nodes.join(hosts, "host").where(F.col("pages") >= min_share * F.col("host_pages"))
-    scale = F.log("host_pages")
-    importances = {"presentation": F.col("presentation") / scale, "content": 1 - or_zero("spread") / scale}
+    importances = {
+        "presentation": F.col("presentation") / F.log("host_pages"),
+        "content": 1 - or_zero("spread") / _entropy_over(F.col("host_pages")),
+    }
     return template.join(spread, _NODE, "left").withColumns(importances).drop("spread", "host_pages")
 
 
