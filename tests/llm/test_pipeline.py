@@ -34,5 +34,5 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tmp_path):
 def test_odd_and_empty_corpora(spark, request, folder, has_rows):
     packed = corpus_pipeline.run(spark, request.getfixturevalue(folder))
     ids = {row.doc_id for row in packed.collect()}
-    assert packed.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    assert packed.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids"]
     assert bool(ids) == has_rows and ids <= {row[0] for row in odd_rows()}

@@ -30,11 +30,16 @@ def _held_out_flag() -> Column:
     return F.coalesce(_held_out(), F.lit(False)).alias("held_out")
 
 
-def pack_documents(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in sequences of 4096 tokens, with a checksum of its ids."""
+def _pieces(docs: DataFrame, tokenizers: str | None) -> DataFrame:
     tokenizer = vocabulary_file("word_bpe_49k.json", tokenizers)
     pieces = token_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT, by_word=True)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
+def pack_documents(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in sequences of 4096 tokens, and last its token ``ids``."""
+    packed = pack(_pieces(docs, tokenizers), SEQUENCE_TOKENS)
+    return packed.select(*packed.drop("ids").columns, "ids")
 
 
 def draw_mixture(docs: DataFrame) -> DataFrame:
@@ -48,9 +53,9 @@ def toxic_lexicon(docs: DataFrame, tables: str) -> Lexicon:
     return toxicity.learn_lexicon(docs, load(docs.sparkSession, tables, "labels").where(~_held_out()))
 
 
-def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
-    """All documents packed into as few training sequences as possible, one row per piece."""
-    return pack_documents(load(spark, tables, "documents"))
+def packed_sequences(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
+    """The place of every piece of every document in as few training sequences as possible, without its ids."""
+    return pack(_pieces(load(spark, tables, "documents"), tokenizers).drop("ids"), SEQUENCE_TOKENS)
 
 
 def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
