@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillroll.llm.warc_records import DamagedRecord, compress_record, gzip_members, parse_record
 from tillroll.llm.workers import SLICE_BYTES, slices, supply_library
-from tillroll.operators.layout import task_count
+from tillroll.operators.layout import spread, task_count
 from tillroll.sources.filesystem import child, count_matches, create_marker, locate
 from tillroll.sources.scratch import materialize
 
@@ -130,7 +130,7 @@ def write_warc(
             yield batch
 
     accepted = materialize(_with_originals(pages, min_revisit_bytes).mapInArrow(write, from_arrow_schema(_FILES)))
-    published = materialize(accepted.mapInArrow(publish, accepted.schema))
+    published = materialize(spread(accepted, "name").mapInArrow(publish, accepted.schema))
     create_marker(spark, child(folder, "_SUCCESS"))
     return published
 
