@@ -4,6 +4,8 @@ Each stage takes the documents that the one before it kept. All but the last ret
 rows unchanged, with every column; the operators in ``tillroll.llm`` say what they do with odd rows.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.llm.exact_dedup import drop_duplicates
@@ -11,6 +13,7 @@ from tillroll.llm.jaccard_join import drop_near_duplicates
 from tillroll.llm.queries import draw_mixture, pack_documents, toxic_lexicon
 from tillroll.llm.toxicity import drop_toxic
 from tillroll.queries.inputs import load
+from tillroll.session import build_session
 from tillroll.sources.scratch import scratch_path, scratch_scope
 
 
@@ -61,3 +64,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             stage(spark, docs, sf_dir).write.parquet(output)
         docs = spark.read.parquet(output)
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Filter, deduplicate, mix and pack a corpus.")
+    parser.add_argument("tables", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new Parquet folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
