@@ -57,7 +57,7 @@ def test_sets_that_link_share_a_signature_within_reach(threshold):
         sizes = [int(mask.sum() + chance.integers(1 + count * (1 - threshold) // 3)) for mask in masks]
         shared = int((masks[0] & masks[1]).sum())
         if shared and similarity.links(shared, sum(sizes) - shared):
-            one, other = (set_signatures(tokens[mask], levels[mask], size, similarity) for mask, size in zip(masks, sizes))
+            one, other = (set_signatures(tokens[has], levels[has], size, similarity) for has, size in zip(masks, sizes))
             assert set(one[0][one[1] >= sizes[1]]) & set(other[0][other[1] >= sizes[0]])
             linked += 1
     assert linked > 300
@@ -98,7 +98,8 @@ def test_a_pair_exactly_on_the_threshold_links(spark):
         return " ".join(f"{prefix}{number}" for number in range(count + 3))
 
     docs = documents(spark, [numbered("a", 20), numbered("a", 17), numbered("b", 200), numbered("b", 169)])
-    assert rows_of(near_duplicate_groups(docs, Similarity(4, 0.85))) == [(0, 20, 0), (1, 17, 0), (2, 200, 2), (3, 169, 3)]
+    found = near_duplicate_groups(docs, Similarity(4, 0.85))
+    assert rows_of(found) == [(0, 20, 0), (1, 17, 0), (2, 200, 2), (3, 169, 3)]
 
 
 def test_thousands_of_near_copies_make_one_group(spark):
@@ -107,6 +108,15 @@ def test_thousands_of_near_copies_make_one_group(spark):
     assert rows_of(found.groupBy("component_id").count()) == [(0, 6000)]
 
 
+def test_near_copies_that_link_only_by_chance_are_followed_through_all_tiles(spark):
+    base = prose("sparse", 60)
+    texts = [edited(base, seed, 2) for seed in range(400)]
+    components = brute_components(400, brute_links([shingles(text, 4) for text in texts], 0.72))
+    assert 20 < len(set(components)) < 300
+    found = near_duplicate_groups(documents(spark, texts), Similarity(4, 0.72), tile_sets=8)
+    assert rows_of(found, "doc_id", "component_id") == list(enumerate(components))
+
+
 def test_repeated_and_missing_ids(spark):
     rows = [(5, "a b c"), (5, "d e f g h i"), (7, "d e f g h i"), (3, "a b c"), (None, "a b c")]
     found = near_duplicate_groups(frame(spark, rows, "doc_id long, text string"))

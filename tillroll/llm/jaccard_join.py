@@ -14,7 +14,7 @@ from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillroll.graph.components import connected_components
@@ -27,6 +27,8 @@ from tillroll.sources.scratch import materialize, release
 # A tile holds about so many sets, each counted once for every SHINGLES_PER_SET of its shingles or part of them.
 TILE_SETS = 512
 SHINGLES_PER_SET = 1024
+# The tiles that loose sets are compared with first, and the factor by which that number then grows.
+FIRST_STRETCH = 8
 
 # Every step ends in a stored table, so its shuffle files needn't wait for the garbage collector.
 _SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -118,7 +120,7 @@ def _tiled(cells: DataFrame, tile_sets: int) -> DataFrame:
     return counted.select("leader", "node", F.pmod(F.xxhash64("node"), "tiles").alias("tile"), "tiles")
 
 
-def _meetings(probes: DataFrame, targets: DataFrame, sets: DataFrame):
+def _meetings(probes: DataFrame, targets: DataFrame, sets: DataFrame) -> GroupedData:
     """Group every tile of ``probes`` with every tile of ``targets`` in the same cell."""
 
     def sent(rows: DataFrame, others: DataFrame) -> DataFrame:
@@ -132,35 +134,53 @@ def _meetings(probes: DataFrame, targets: DataFrame, sets: DataFrame):
     return spread(probing.union(probed), *key).groupBy(*key)
 
 
+def _rooted(tasks: GroupedData, third_key: str, similarity: Similarity) -> DataFrame:
+    columns = f"leader long, tile long, {third_key} long, node long, size long, probing boolean, root long"
+    return tasks.applyInArrow(lambda rows: _roots(rows, similarity), columns)
+
+
+def _still_loose(loose: DataFrame, components: DataFrame) -> DataFrame:
+    """The rows whose ``node`` is in another component than their ``leader``."""
+    rooted = loose.drop("root").join(components, "node", "left")
+    rooted = rooted.join(components.toDF("leader", "leader_root"), "leader", "left")
+    return materialize(rooted.where("coalesce(root, node) != coalesce(leader_root, leader)").drop("leader_root"))
+
+
+def _components(copies: DataFrame, sets: DataFrame, cells: DataFrame, similarity: Similarity, tile_sets: int):
+    """Each ``node`` that isn't the least of its component, with that ``root``.
+
+    A large cell's leader joins each of its tiles, which connects most near copies in linear time.
+    Those left loose go through the other tiles, in ever longer stretches, until they are connected
+    with the leader too. Only one that never is gets compared with the whole cell.
+    """
+    members = _tiled(cells, tile_sets)
+    leaders = members.select("leader", F.col("leader").alias("node"), "tile", "tiles").distinct()
+    tiles = members.union(leaders).join(sets, "node").withColumn("probing", F.lit(True))
+    within_tiles = materialize(_rooted(tiles.groupBy("leader", "tile"), "tiles", similarity))
+    components = connected_components(copies.union(within_tiles.select("node", "root")).toDF("a", "b"))
+    loose, start, stop = within_tiles.where(F.col("tiles") > 1), 0, FIRST_STRETCH
+    while not (loose := _still_loose(loose.where(F.col("tiles") > start), components)).isEmpty():
+        stretch = members.where(F.col("tile").between(start, stop - 1)).withColumns(
+            {"tile": F.col("tile") - start, "tiles": F.least("tiles", F.lit(stop)) - start}
+        )
+        found = _rooted(_meetings(_tiled(loose, tile_sets), stretch, sets), "other_tile", similarity)
+        components = connected_components(components.union(found.select("node", "root")).toDF("a", "b"))
+        start, stop = stop, stop * FIRST_STRETCH
+    release(within_tiles)
+    return components
+
+
 def near_duplicate_groups(
     docs: DataFrame, similarity: Similarity = Similarity(), tile_sets: int = TILE_SETS
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``, the least id that links lead to.
 
-    A large cell's leader joins each of its tiles, which connects all that link with it in linear
-    time. Only the rest is compared with the cell's other tiles.
-
     A text without words, or a null one, has no shingles and no links. Rows with one ``doc_id`` keep
     their own sizes but are in one component. A row without an id links with nothing and has a null
     component. Other columns are ignored.
     """
-
-    def rooted(tasks, third_key: str) -> DataFrame:
-        columns = f"leader long, tile long, {third_key} long, node long, size long, probing boolean, root long"
-        return tasks.applyInArrow(lambda rows: _roots(rows, similarity), columns)
-
     with _candidates(docs, similarity) as (documents, sets, cells):
-        members = _tiled(cells, tile_sets)
-        leaders = members.select("leader", F.col("leader").alias("node"), "tile", "tiles").distinct()
-        tiles = members.union(leaders).join(sets, "node").withColumn("probing", F.lit(True))
-        within_tiles = materialize(rooted(tiles.groupBy("leader", "tile"), "tiles"))
-        links = documents.select("doc_id", "node").union(within_tiles.select("node", "root"))
-        loose = within_tiles.where((F.col("tiles") > 1) & (F.col("root") != F.col("leader")))
-        if not loose.isEmpty():
-            across_tiles = rooted(_meetings(_tiled(loose, tile_sets), members, sets), "other_tile")
-            links = links.union(across_tiles.select("node", "root"))
-        components = connected_components(links.toDF("a", "b"))
-        release(within_tiles)
+        components = _components(documents.select("doc_id", "node"), sets, cells, similarity, tile_sets)
     return documents.join(components.toDF("doc_id", "root"), "doc_id", "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("root", "doc_id").alias("component_id")
     )
