@@ -92,7 +92,7 @@ def _merged_nodes(observed: DataFrame, min_share: float) -> DataFrame:
         "presentation": F.col("presentation") / F.log("host_pages"),
         "content": 1 - or_zero("spread") / _entropy_over(F.col("host_pages")),
     }
-    return template.join(spread, _NODE, "left").withColumns(importances).drop("spread", "host_pages")
+    return template.join(materialize(spread), _NODE, "left").withColumns(importances).drop("spread", "host_pages")
 
 
 def _judge_site(threshold: float, nodes: pa.Table) -> pa.Table:
