@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillroll.graph.components import connected_components
-from tillroll.llm.shingles import Similarity, shared_shingles, unpacked
+from tillroll.llm.runs import unpacked
+from tillroll.llm.shingles import Similarity, shared_shingles
 from tillroll.llm.signatures import signature_index
 from tillroll.operators.layout import spread, with_group_totals
 from tillroll.session import default_settings

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillroll.llm.words import bounds_of, places_in_runs
+from tillroll.llm.runs import bounds_of, places_in_runs
 
 
 class Vocabulary:

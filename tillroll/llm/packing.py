@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.configurations import Configuration, plan_sequences
-from tillroll.llm.words import bounds_of
+from tillroll.llm.runs import bounds_of
 from tillroll.operators.ordering import with_position
 from tillroll.sources.scratch import materialize
 

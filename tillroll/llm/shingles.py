@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillroll.functions.measures import or_zero, total
-from tillroll.llm.words import bounds_of, split_words
+from tillroll.llm.runs import bounds_of, flattened, packed
+from tillroll.llm.words import split_words
 from tillroll.llm.workers import SLICE_BYTES, supply_library
 from tillroll.operators.layout import task_count
 
@@ -90,11 +91,6 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return sets
 
 
-def unpacked(column: pa.Array | pa.ChunkedArray, dtype) -> list[np.ndarray]:
-    """The arrays whose bytes a binary column holds."""
-    return [np.frombuffer(value, dtype) for value in column.to_numpy(zero_copy_only=False)]
-
-
 @dataclass(frozen=True)
 class _Census:
     """The three steps of the count, with ``parts`` chunks and as many buckets."""
@@ -111,21 +107,20 @@ class _Census:
     def count_chunk(self, docs: pa.Table) -> pa.Table:
         slots, counts = np.unique(self._sets_and_slots(docs)[1], return_counts=True)
         buckets, starts = np.unique(slots >> 32, return_index=True)
-        lists = [[part.tobytes() for part in np.split(both.astype(np.uint32), starts)[1:]] for both in (slots, counts)]
+        lists = [packed(values.astype(np.uint32), np.append(starts, len(slots))) for values in (slots, counts)]
         return pa.table([buckets, np.full(len(buckets), docs["chunk"][0].as_py()), *lists], _COUNTS)
 
     def total_bucket(self, lists: pa.Table) -> pa.Table:
-        keys = unpacked(lists["keys"], np.uint32)
-        _, slot = np.unique(np.concatenate(keys), return_inverse=True)
-        totals = np.bincount(slot, np.concatenate(unpacked(lists["counts"], np.uint32)))
+        keys, bounds = flattened(lists["keys"], np.uint32)
+        _, slot = np.unique(keys, return_inverse=True)
+        totals = np.bincount(slot, flattened(lists["counts"], np.uint32)[0])
         levels = np.ceil(np.log2(totals)).astype(np.uint8)[slot]
-        answers = [part.tobytes() for part in np.split(levels, bounds_of([len(part) for part in keys])[1:-1])]
-        return pa.table([lists["bucket"], lists["chunk"], answers], _LEVELS)
+        return pa.table([lists["bucket"], lists["chunk"], packed(levels, bounds)], _LEVELS)
 
     def reduce_chunk(self, docs: pa.Table, answers: pa.Table) -> pa.Table:
         sets, slots = self._sets_and_slots(docs)
         sizes = [len(hashes) for hashes in sets]
-        answered = np.frombuffer(b"".join(answers.sort_by("bucket")["levels"].to_pylist()), np.uint8)
+        answered = flattened(answers.sort_by("bucket")["levels"], np.uint8)[0]
         all_levels = np.split(answered[np.unique(slots, return_inverse=True)[1]], bounds_of(sizes)[1:-1])
         reduced = []
         for hashes, levels in zip(sets, all_levels):

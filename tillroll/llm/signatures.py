@@ -11,8 +11,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillroll.llm.shingles import Similarity, scrambled, unpacked
-from tillroll.llm.words import places_in_runs
+from tillroll.llm.runs import places_in_runs, unpacked
+from tillroll.llm.shingles import Similarity, scrambled
 from tillroll.llm.workers import map_slices
 
 # Tokens of up to 2**4 documents stand alone, those of up to 2**10 go in pairs, and all others in triples.

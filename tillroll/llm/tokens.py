@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillroll.llm.words import WordMemo, bounds_of, places_in_runs, split_words
+from tillroll.llm.runs import bounds_of, packed, places_in_runs
+from tillroll.llm.words import WordMemo, split_words
 from tillroll.llm.workers import map_slices
 
 _IDS = pa.list_(pa.uint32())
@@ -66,13 +67,12 @@ def token_pieces(
         counts = -(-sizes // max_tokens)
         owner, piece = np.repeat(np.arange(len(sizes)), counts), places_in_runs(counts)
         length = np.minimum(sizes[owner] - piece * max_tokens, max_tokens)
-        offsets = (bounds_of(length) * ids.itemsize).astype(np.int32)
         return {
             "doc_id": batch["doc_id"].take(owner),
             "piece": piece,
             "start": piece * max_tokens,
             "length": length,
-            "ids": pa.Array.from_buffers(pa.binary(), len(length), [None, pa.py_buffer(offsets), pa.py_buffer(ids)]),
+            "ids": packed(ids, bounds_of(length)),
         }
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")

@@ -7,22 +7,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from tillroll.llm.runs import bounds_of
 from tillroll.llm.workers import slices
 
 WORD_BATCH_BYTES = 2**17
 
 
-def bounds_of(lengths) -> np.ndarray:
-    """Where consecutive runs of the given lengths start, and where the last one ends."""
-    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
-
-
-def places_in_runs(lengths: np.ndarray) -> np.ndarray:
-    """Count from 0 within each of the consecutive runs: lengths 2, 3 give 0, 1, 0, 1, 2."""
-    bounds = bounds_of(lengths)
-    return np.arange(bounds[-1]) - np.repeat(bounds[:-1], lengths)
-
-
 class Words(NamedTuple):
     """Text ``i`` consists of the words ``distinct[codes[bounds[i]:bounds[i + 1]]]``."""
 
