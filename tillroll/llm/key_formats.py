@@ -1,4 +1,4 @@
-"""Recognise private keys and signed tokens by their structure. Every length must add up exactly."""
+"""Recognise private keys and signed tokens by their structure. A key's lengths must add up exactly."""
 
 import base64
 import json
@@ -9,18 +9,9 @@ _CONSTRUCTED = 0x20
 _MAX_DEPTH = 12
 _OPENSSH_MAGIC = b"openssh-key-v1\0"
 
-# The bytes in a signature under each JSON Web Signature algorithm (RFC 7518, RFC 8037).
-_SIGNATURE_BYTES = {
-    "HS256": (32,),
-    "HS384": (48,),
-    "HS512": (64,),
-    "ES256": (64,),
-    "ES256K": (64,),
-    "ES384": (96,),
-    "ES512": (132,),
-    "EdDSA": (64, 114),
-    **{f"{family}{bits}": range(128, 1025, 64) for family in ("RS", "PS") for bits in (256, 384, 512)},
-}
+# The algorithms of JSON Web Signatures (RFC 7518, RFC 8037), and the shortest signature that any of them makes.
+_SIGNING_ALGORITHM = re.compile("(HS|RS|PS|ES)(256|384|512)|ES256K|EdDSA")
+_MIN_SIGNATURE_BYTES = 32
 
 
 def from_base64(text: str) -> bytes:
@@ -109,10 +100,11 @@ def private_key_format(data: bytes) -> str | None:
 
 
 def token_algorithm(token: str) -> str | None:
-    """The algorithm of a signed web token, if its header names one and its signature has the length for it."""
+    """The algorithm of a signed web token, if its header names one and it has a payload and a signature."""
     header, payload, signature = map(from_base64, token.split("."))
     try:
         algorithm = json.loads(header)["alg"]
-        return algorithm if payload and len(signature) in _SIGNATURE_BYTES[algorithm] else None
+        is_signed = _SIGNING_ALGORITHM.fullmatch(algorithm) and len(signature) >= _MIN_SIGNATURE_BYTES
+        return algorithm if payload and is_signed else None
     except (ValueError, KeyError, TypeError, RecursionError):
         return None

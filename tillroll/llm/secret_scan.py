@@ -6,7 +6,7 @@
 | ``access`` | A cloud access key id |
 | ``hex`` | 32 or more lower-case hexadecimal digits |
 | ``private_key`` | Base64 or hexadecimal, armoured or not, that parses as a private key |
-| ``jwt`` | A web token whose header and signature agree |
+| ``jwt`` | A web token whose header names the algorithm of its signature |
 | ``encoded`` | Base64 or hexadecimal of a text that holds a credential |
 
 The last three are reported only once their structure is confirmed, so random base64, certificates
