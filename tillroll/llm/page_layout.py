@@ -21,6 +21,7 @@ _LAYOUT_TAGS = _FURNITURE_TAGS | frozenset(
 _BLOCK_TAGS = _LAYOUT_TAGS | frozenset(
     "address blockquote br caption dd dt figcaption h1 h2 h3 h4 h5 h6 hr legend li p pre summary th tr".split()
 )
+_ARTICLE_TAGS = ("article", "main")
 _VOID_TAGS = frozenset("area base body br col embed head hr html img input link meta source track wbr".split())
 _ENDED_BY_SIBLING = frozenset("dd dt li td th tr".split())
 # Words by which a class, id or role declares menus, notices, adverts, comments and the like.
@@ -165,7 +166,8 @@ def _mark_furniture(elements: list[Element]) -> None:
             parent.link_words += element.link_words
     for element, is_declared in zip(elements[1:], declared[1:]):
         # A form, or a class such as "with-sidebar", may wrap the whole page.
-        wraps_page = element.has_title and 2 * element.branch_words > root.branch_words
+        has_most = 2 * element.branch_words > root.branch_words
+        wraps_page = element.has_title and (has_most or element.tag in _ARTICLE_TAGS)
         is_menu = element.links > 1 and not element.has_title and element.link_words > 0.8 * element.branch_words
         is_declared &= element.tag in _FURNITURE_TAGS or not wraps_page
         element.furniture = element.parent.furniture or is_declared or is_menu
@@ -175,7 +177,7 @@ def _mark_furniture(elements: list[Element]) -> None:
         has_most = 2 * element.branch_words > root.branch_words
         return element.has_title, element.tag == "article", has_most, element.branch_words
 
-    marked = [element for element in elements if element.tag in ("article", "main") and not element.furniture]
+    marked = [element for element in elements if element.tag in _ARTICLE_TAGS and not element.furniture]
     marked = [element for element in marked if element.has_title or 2 * element.branch_words > root.branch_words]
     if marked:
         inside = {max(marked, key=standing)}
