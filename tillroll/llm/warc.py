@@ -157,7 +157,7 @@ def _file_records(uri: str, strict: bool) -> Iterator[pa.RecordBatch]:
 
 
 def read_warc(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
-    """One row per record of the ``.warc.gz`` files at a path, folder or pattern, with its digests verified.
+    """One row per record of the ``.gz`` files at a path, folder or pattern, with its digests verified.
 
     The columns are ``file``, ``offset``, ``record_type``, ``record_id``, ``refers_to``, ``url``, all
     WARC ``headers`` under lower-case names, ``http_head``, ``payload`` as it was sent, and ``damage``.
@@ -171,7 +171,7 @@ def read_warc(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
             for uri in batch["file_path"].to_pylist():
                 yield from _file_records(uri, strict)
 
-    listed = spark.read.format("binaryFile").load(str(path), pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True)
+    listed = spark.read.format("binaryFile").load(str(path), pathGlobFilter="*.gz", recursiveFileLookup=True)
     archives = listed.select("_metadata.file_path").repartitionByRange(task_count(spark), "file_path")
     return archives.mapInArrow(read, from_arrow_schema(_RECORDS))
 
