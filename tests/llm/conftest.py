@@ -1,33 +1,31 @@
-"""Folders of odd and of empty corpus tables."""
+"""Folders of odd and of empty corpus tables, all with further columns."""
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql.types import StructType
 
-from tests.building import arrow_table, frame
+from tests.building import frame
 from tests.llm.corpus import DOCUMENTS, PAGES, cluttered, odd_rows
 
 
-def _write_corpus(folder, keep_rows: bool) -> str:
+def _write_corpus(spark, folder, keep_rows: bool) -> str:
     docs = odd_rows()
     pages = [(doc_id, lang and f"http://{source}.example/a b", text) for doc_id, text, lang, source in docs]
     labels = [(0, 1), (3, 0), (3, 1), (4, None), (None, 1), (9, 0), (100, 1), (777, 0)]
     tables = {"documents": (DOCUMENTS, docs), "pages": (PAGES, pages), "labels": ("doc_id long, toxic int", labels)}
     for name, (columns, rows) in tables.items():
-        schema = StructType.fromDDL(columns)
-        records = [dict(zip(schema.names, row)) for row in rows if keep_rows]
-        pq.write_table(arrow_table(records, schema), folder / f"{name}.parquet")
+        table = cluttered(frame(spark, rows if keep_rows else [], columns))
+        pq.write_table(table.toArrow(), folder / f"{name}.parquet")
     return str(folder)
 
 
 @pytest.fixture(scope="session")
 def odd_corpus(spark, tmp_path_factory):
-    return _write_corpus(tmp_path_factory.mktemp("odd_corpus"), keep_rows=True)
+    return _write_corpus(spark, tmp_path_factory.mktemp("odd_corpus"), keep_rows=True)
 
 
 @pytest.fixture(scope="session")
 def empty_corpus(spark, tmp_path_factory):
-    return _write_corpus(tmp_path_factory.mktemp("empty_corpus"), keep_rows=False)
+    return _write_corpus(spark, tmp_path_factory.mktemp("empty_corpus"), keep_rows=False)
 
 
 @pytest.fixture(scope="session")

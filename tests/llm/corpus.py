@@ -13,7 +13,7 @@ PAGES = "page_id long, url string, html string"
 # Names that the operators use for their results or on the way there.
 CLASHING = """before bucket category cell chunk component_id content count digest file fingerprint group host lang_pred
     leader locator lot n_tokens node offset original page payload population position probability root row sampled score
-    secrets sequence_id share size slot tokens topic toxic wanted weight word _run _serial""".split()
+    secrets sequence_id share size slot tokens topic toxic wanted weight word _metadata _run _serial""".split()
 
 
 def prose(seed, words: int, syllables: str = "ba de ki lo mu ra se ti vo zu") -> str:
