@@ -10,6 +10,7 @@ import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 from pathlib import Path
 from uuid import uuid4
 from weakref import WeakKeyDictionary
@@ -26,6 +27,11 @@ _application_folders: dict[tuple[str, str], str] = {}
 _table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
+@cache
+def _single_machine_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="tillroll-", ignore_cleanup_errors=True)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may do without one."""
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
@@ -33,7 +39,7 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if not is_single_machine(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-    return Path(tempfile.gettempdir()).as_uri()
+    return Path(_single_machine_folder().name).as_uri()
 
 
 def application_folder(spark: SparkSession) -> str:
