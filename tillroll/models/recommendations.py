@@ -38,16 +38,17 @@ def _best_sellers_lacking(owned: DataFrame, customers: DataFrame, k: int) -> Dat
     )
 
 
-def recommend(sales: DataFrame, k: int = 10, neighbours: int = 10) -> DataFrame:
+def recommend(sales: DataFrame, k: int = 10, neighbours: int = 10, min_shared: int = MIN_SHARED_BASKETS) -> DataFrame:
     """For every customer, the ``k`` codes that they are most likely to want and haven't bought.
 
     The model is each code's nearest ``neighbours`` with the chance that a basket with the code also
-    holds them. A score adds up these chances over the codes that a customer owns, so the whole
-    catalogue is never scored. Best sellers fill any places that are left.
+    holds them; a neighbour shares at least ``min_shared`` baskets. A score adds up these chances over
+    the codes that a customer owns, so the whole catalogue is never scored. Best sellers fill any
+    places that are left.
     """
     codes = Catalogue.of(sales)
     owned = materialize(codes.numbered("customer_id").distinct())
-    nearest = top_per_group(pair_overlaps(codes, MIN_SHARED_BASKETS), neighbours, [F.desc("baskets"), "b"], ["a"])
+    nearest = top_per_group(pair_overlaps(codes, min_shared), neighbours, [F.desc("baskets"), "b"], ["a"])
     # Chances are added as whole millionths, so that the order of adding never decides a tie.
     chance = F.floor(1e6 * ratio("baskets", F.col("baskets_a") + DAMPING_BASKETS))
     personal = best_proposals(proposals(owned, nearest, chance), k)

@@ -40,7 +40,7 @@ FROM begun GROUP BY ALL"""
 
 
 def revenue_bridge(spark: SparkSession, tables: str) -> DataFrame:
-    """Each month's change in revenue, split into volume, price, and products gained and lost."""
+    """Each month's change in revenue, split into volume, price, products gained and lost, and uncoded sales."""
     return growth.revenue_bridge(load_sales(spark, tables))
 
 
