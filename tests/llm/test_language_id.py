@@ -59,7 +59,7 @@ def test_each_language_has_a_distribution_over_the_pieces(model):
 def test_the_whole_text_decides(spark, model):
     rows = [(prose(99, 5, syllables).upper(), lang) for lang, syllables in SYLLABLES.items()]
     rows.append((prose(1, 2000, SYLLABLES["aa"]) + " " + prose(2, 9000, SYLLABLES["bb"]), "bb"))
-    rows.append((prose(3, 3000, SYLLABLES["cc"]).replace(" ", ""), "cc"))
+    rows.append(("ta" * 500 + prose(3, 300_000, SYLLABLES["cc"]).replace(" ", ""), "cc"))
     guessed = with_language(frame(spark, rows, "text string, lang string"), model)
     for lang, guess, score in rows_of(guessed, "lang", "lang_pred", "score"):
         assert guess == lang and 0.9 < score <= 1

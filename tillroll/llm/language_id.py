@@ -6,6 +6,7 @@ over every way of cutting it into pieces. Texts are lower-cased and their white
 space, which a piece can only begin with, so that sum is a product over the words.
 """
 
+import re
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.lattice import Lattice, load_vocabulary
-from tillroll.llm.words import WORD_BATCH_BYTES, WordMemo, split_words
+from tillroll.llm.words import WORD_BATCH_BYTES, WordMemo, Words, split_words
 from tillroll.llm.workers import column_function, map_slices, slices
 from tillroll.operators.layout import spread
 from tillroll.sources.scratch import materialize, release
@@ -26,6 +27,10 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 # Every language is mixed with this much of all languages together, so that one foreign piece can't rule it out.
 POOLED_SHARE = 0.01
+# The forward algorithm takes one step per byte of the longest word, so a longer run is read as several words.
+WORD_LETTERS = 500
+
+_OVERLONG = re.compile(rf"\S{{{WORD_LETTERS}}}(?=\S)", re.ASCII)
 
 
 @dataclass(frozen=True, eq=False)
@@ -38,8 +43,16 @@ class LanguageModel:
     log_probabilities: np.ndarray
 
 
+def _words(texts: pa.Array) -> Words:
+    lowered = pc.utf8_lower(texts)
+    words = split_words(lowered)
+    if (pc.utf8_length(words.distinct).to_numpy() > WORD_LETTERS).any():
+        return split_words(pa.array([_OVERLONG.sub(r"\g<0> ", text) for text in lowered.to_pylist()]))
+    return words
+
+
 def _word_counts(batch: pa.RecordBatch) -> dict:
-    words = split_words(pc.utf8_lower(batch["text"]))
+    words = _words(batch["text"])
     language = np.repeat(batch["language"].to_numpy(), np.diff(words.bounds))
     pairs, counts = np.unique(words.codes.astype(np.int64) * MAX_LANGUAGES + language, return_counts=True)
     return {"word": words.distinct.take(pairs // MAX_LANGUAGES), "language": pairs % MAX_LANGUAGES, "count": counts}
@@ -110,7 +123,7 @@ class _Identifier:
         has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False)
         rows = np.flatnonzero(has_letter.to_numpy(zero_copy_only=False))
         if languages and len(rows):
-            words = split_words(pc.utf8_lower(texts.take(rows)))
+            words = _words(texts.take(rows))
             by_word = self._likelihoods(words.distinct).flatten().to_numpy().reshape(-1, len(languages))
             by_text = [np.add.reduceat(column[words.codes], words.bounds[:-1], dtype=float) for column in by_word.T]
             joint = np.column_stack(by_text) + self.model.log_priors
