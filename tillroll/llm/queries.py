@@ -90,7 +90,7 @@ WITH RECURSIVE worded AS (
     UNION
     SELECT doc_id, b FROM reached JOIN links ON a = other
 )
-SELECT d.doc_id, coalesce(size, 0) AS n_shingles,
+SELECT d.doc_id, coalesce(sets.size, 0) AS n_shingles,
     (SELECT min(other) FROM reached WHERE doc_id = d.doc_id) AS component_id
 FROM documents d LEFT JOIN sets ON d.doc_id IS NOT DISTINCT FROM sets.doc_id
 """
