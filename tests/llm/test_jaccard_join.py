@@ -71,6 +71,12 @@ def test_one_frequent_token_in_common_makes_no_candidate():
         assert len(set(one) & set(other)) == expected
 
 
+def test_an_anthology_is_no_candidate_for_its_parts():
+    tokens = np.random.default_rng(2).integers(2**64, size=1000, dtype=np.uint64)
+    part, whole = (set_signatures(tokens[:size], np.ones(size, np.uint8), size, Similarity()) for size in (100, 1000))
+    assert set(part[0]).isdisjoint(whole[0])
+
+
 def test_groups_are_those_of_all_links(spark, split_up):
     texts = tangled_texts()
 

@@ -48,19 +48,19 @@ def set_signatures(tokens: np.ndarray, levels: np.ndarray, size: int, similarity
     If a signature is the first that two sets share, each lacks the other's covered tokens before
     it. That bounds the size of the partner, and the bound is the reach.
 
-    The number of groups follows the smaller set of a pair, rounded down to a power of two, which
-    keeps combinations in proportion to its size and leaves enough tokens to reach the cover.
+    A pair meets at the scale of its smaller set, a power of two, so sets of very different sizes
+    never do. The number of groups follows the scale, which keeps combinations in proportion to the
+    size and leaves enough tokens to reach the cover.
     """
     own, overlap = size - len(tokens), similarity.least_overlap(size)
     uncovered_per_group = sum(range(len(CLASS_LEVELS) + 1))
     scales = range(overlap.bit_length() - 1, size.bit_length())
-    groupings = {(similarity.least_overlap(2**scale) - 1) // uncovered_per_group for scale in scales}
-    found = [_prefix_signatures(tokens, levels, groups, len(tokens) - overlap + 1) for groups in groupings]
+    found = []
+    for scale in scales:
+        groups = (similarity.least_overlap(2**scale) - 1) // uncovered_per_group
+        signatures, before = _prefix_signatures(tokens, levels, groups, len(tokens) - overlap + 1)
+        found.append((signatures + scale, before))
     signatures, before = map(np.concatenate, zip(*found))
-    if len(found) > 1:
-        earliest_first = np.argsort(before)
-        signatures, first = np.unique(signatures[earliest_first], return_index=True)
-        before = before[earliest_first][first]
     return signatures, similarity.largest_partner(size, own + before)
 
 
