@@ -7,8 +7,11 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tests.building import rows_of
+from tests.comparing import physical_plan
 from tests.test_refresh import stopping_at_the_commit
+from tillroll.llm import exact_dedup
 from tillroll.llm.exact_dedup import drop_duplicates, find_duplicates, live_duplicates
+from tillroll.sources.scratch import materialize
 
 DELIVERIES = [
     [(5, "alpha"), (1, "beta"), (2, None), (3, "alpha "), (4, "Alpha")],
@@ -54,6 +57,15 @@ def test_texts_with_one_digest_are_told_apart_by_their_bytes(spark, tmp_path):
     assert len(list((tmp_path / "store" / "_commits").glob("0*"))) == 3
 
 
+def test_texts_are_never_broadcast(spark, tmp_path, monkeypatch):
+    plans = []
+    monkeypatch.setattr(exact_dedup, "materialize", lambda rows: plans.append(physical_plan(rows)) or materialize(rows))
+    deliver(tmp_path / "inbox", 1)
+    find_duplicates(spark, tmp_path / "inbox")
+    [comparison] = [plan for plan in plans if "first_text" in plan]
+    assert "Broadcast" not in comparison
+
+
 def test_dropping_keeps_other_rows_and_columns_as_they_are(odd_docs):
     kept = drop_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns

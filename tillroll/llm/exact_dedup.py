@@ -74,7 +74,9 @@ def _verified(_: Store, batch: DataFrame) -> dict[StoredTable, DataFrame]:
     hits = sightings.select("locator", "first_locator").where(F.col("locator") != F.col("first_locator"))
     both_ends = hits.select(F.explode(F.array("locator", "first_locator")).alias("locator"))
     texts = materialize(fetch(both_ends, DOCUMENT).select("locator", "content.text").withColumn("text", _whole_text()))
-    compared = hits.join(texts, "locator").join(texts.toDF("first_locator", "first_text"), "first_locator")
+    # Copies compress so well that their stored size would mislead Spark into broadcasting them.
+    own, first = texts.hint("merge"), texts.toDF("first_locator", "first_text").hint("merge")
+    compared = hits.join(own, "locator").join(first, "first_locator")
     rivals = compared.where(F.col("text") != F.col("first_text")).select("locator", F.col("text").alias("rival_text"))
     return {SIGHTINGS: sightings.join(materialize(rivals), "locator", "left")}
 

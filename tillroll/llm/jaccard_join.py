@@ -110,7 +110,8 @@ def _candidates(docs: DataFrame, similarity: Similarity) -> Iterator[tuple[DataF
         followers = index.join(shared, "signature").where(in_reach & (F.col("node") != F.col("leader")))
         cells = materialize(followers.select("leader", "node", "size").distinct())
         release(index, shared)
-        yield documents, sets.select("node", "size", "shingles"), cells
+        # Near copies compress so well that their stored size would mislead Spark into broadcasting them.
+        yield documents, sets.select("node", "size", "shingles").hint("merge"), cells
         release(sets, cells)
 
 
