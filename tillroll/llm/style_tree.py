@@ -95,7 +95,7 @@ def _merged_nodes(observed: DataFrame, min_share: float) -> DataFrame:
     return template.join(materialize(spread), _NODE, "left").withColumns(importances).drop("spread", "host_pages")
 
 
-def _judge_site(threshold: float, nodes: pa.Table) -> pa.Table:
+def _rate_site(threshold: float, nodes: pa.Table) -> pa.Table:
     """Combine one host's importances from the leaves up, by words, and compare them with its richest text."""
     nodes = nodes.sort_by([("depth", "descending"), ("path", "ascending")])
     row_of = {path: row for row, path in enumerate(nodes["path"].to_pylist())}
@@ -116,8 +116,8 @@ def _judge_site(threshold: float, nodes: pa.Table) -> pa.Table:
     # The way to the article stays open, however much template lies beside it.
     told_per_page = (weighted + particular) / nodes["pages"].to_numpy()
     is_aside = 2 * told_per_page < told_per_page[-1]
-    verdicts = {"importance": importance, "noisy_branch": (importance < bar) & is_aside, "noisy_text": content < bar}
-    return pa.table({**dict(zip(nodes.column_names, nodes.columns)), **verdicts})
+    ratings = {"importance": importance, "noisy_branch": (importance < bar) & is_aside, "noisy_text": content < bar}
+    return pa.table({**dict(zip(nodes.column_names, nodes.columns)), **ratings})
 
 
 def site_style_tree(
@@ -135,9 +135,9 @@ def site_style_tree(
     columns = ", ".join(f"{name} {kind}" for name, kind in _OBSERVED.items())
     observed = materialize(map_slices(located, "html", partial(_observe, trust_markup), columns))
     nodes = _merged_nodes(observed, min_share)
-    verdicts = StructType.fromDDL("importance double, noisy_branch boolean, noisy_text boolean")
-    schema = StructType([*nodes.schema.toNullable(), *verdicts])
-    tree = materialize(nodes.groupBy("host").applyInArrow(lambda site: _judge_site(threshold, site), schema))
+    ratings = StructType.fromDDL("importance double, noisy_branch boolean, noisy_text boolean")
+    schema = StructType([*nodes.schema.toNullable(), *ratings])
+    tree = materialize(nodes.groupBy("host").applyInArrow(lambda site: _rate_site(threshold, site), schema))
     release(observed)
     return tree
 
