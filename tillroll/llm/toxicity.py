@@ -50,7 +50,8 @@ def _uses(batch: pa.RecordBatch) -> dict:
 
 def _term_counts(examples: DataFrame) -> DataFrame:
     """Each word's ``toxic`` and ``clean`` uses. Those in one context count once, so copies prove nothing."""
-    uses = map_slices(examples, "text", _uses, "word string, context long, example long, toxic boolean")
+    columns = "word string, context long, example long, toxic boolean"
+    uses = map_slices(examples, "text", _uses, columns, max_bytes=2**19)
     contexts = uses.groupBy("word", "context", "toxic").agg(F.min("example").alias("example"))
     witness = F.when(F.col("toxic"), F.col("example"))
     return contexts.groupBy(F.col("word").alias("term")).agg(

@@ -52,6 +52,13 @@ def slices(values: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(values)]))
 
 
+def _sparing_slices(values: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """:func:`slices`, handing Arrow's free memory back after each. A worker would keep it for as long as it lives."""
+    for rows in slices(values, max_bytes):
+        yield rows
+        pa.default_memory_pool().release_unused()
+
+
 def column_function(spark: SparkSession, compute: Callable, returns: str) -> Callable[..., Column]:
     """A column function that gives ``compute`` its arguments as Arrow arrays, sliced by the size of the first.
 
@@ -62,20 +69,22 @@ def column_function(spark: SparkSession, compute: Callable, returns: str) -> Cal
     arrow_type = to_arrow_type(result_type)
 
     def apply(*columns: pa.Array) -> pa.Array:
-        parts = (compute(*(column[rows] for column in columns)) for rows in slices(columns[0]))
+        parts = (compute(*(column[rows] for column in columns)) for rows in _sparing_slices(columns[0]))
         return pa.concat_arrays([pa.array(part, arrow_type) for part in parts])
 
     return F.arrow_udf(apply, result_type)
 
 
-def map_slices(rows: DataFrame, sized_by: str, compute: Callable[[pa.RecordBatch], dict], returns: str) -> DataFrame:
-    """Replace each slice of the rows by the columns that ``compute`` makes of it."""
+def map_slices(
+    rows: DataFrame, sized_by: str, compute: Callable, returns: str, max_bytes: int = SLICE_BYTES
+) -> DataFrame:
+    """Replace each slice of the rows by the dictionary of columns that ``compute`` makes of it."""
     supply_library(rows.sparkSession)
     schema = to_arrow_schema(DataType.fromDDL(returns))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch[sized_by]):
+            for part in _sparing_slices(batch[sized_by], max_bytes):
                 yield pa.RecordBatch.from_pydict(compute(batch[part]), schema)
 
     return rows.mapInArrow(apply, returns)
