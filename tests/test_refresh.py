@@ -97,6 +97,12 @@ def test_a_history_that_comes_after_the_feed_counts_once(spark, odd_tables, tmp_
     assert_matches_sql(result.read(spark, tmp_path), statement, odd_tables)
 
 
+def test_a_store_that_may_hold_a_history_refuses_another(spark, odd_tables, tmp_path):
+    refresh.CUSTOMER_VALUE.open(spark, tmp_path).commit({})
+    with pytest.raises(ValueError, match="whether it has a history"):
+        refresh.store_history(refresh.CUSTOMER_VALUE, load_history(spark, odd_tables), tmp_path)
+
+
 def test_reading_a_store_does_not_shuffle_untouched_rows(spark, tmp_path):
     stored = Store(spark, tmp_path, [COUNTS])
     for changes in ([("same", 1), ("more", 1), ("gone", 1)], [("more", 1), ("gone", -1), (None, 3)]):

@@ -162,9 +162,10 @@ class Store:
         ranges = [F.col(column).between(*[F.lit(end).cast(kind) for end in ends]) for ends in covering_ranges(values)]
         return rows.where(reduce(or_, ranges, F.lit(False))).join(values, column, "left_semi").select(rows.columns)
 
-    def has_commit(self, label: str) -> bool:
-        """Whether a commit was made under this label."""
-        return bool(count_matches(self.spark, child(self.path, "_commits", f"[0-9]*[0-9]{label}")))
+    def has_commit(self, label: str, version: int | None = None) -> bool:
+        """Whether any commit, or that of one version, was made under this label."""
+        number = "[0-9]*[0-9]" if version is None else f"{version:09d}"
+        return bool(count_matches(self.spark, child(self.path, "_commits", number + label)))
 
     def commit(self, changes: Mapping[StoredTable, DataFrame], label: str = "") -> None:
         """Insert, update or delete keys as one new version. ``changes`` hold one row per changed key."""
