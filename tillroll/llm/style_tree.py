@@ -3,9 +3,10 @@
 The element trees of a host's pages are merged by path. A node's content is important if its blocks
 of text are concentrated on few pages, and its presentation if its children are laid out in many
 ways; both are entropies. Importance is combined from the leaves up, and every page is then pruned
-of the branches that have little of it. Entropy can't see noise that changes from page to page,
-such as comments, nor anything on a host with one page, so what a page's own markup declares to be
-furniture counts as having no importance.
+of the branches that have little of it. A small host may show an advert or a platform's notice only
+once, so a block's spread over other hosts counts too. Entropy can't see noise that is new on every
+page, such as comments, nor anything on a host with one page, so what a page's own markup declares
+to be furniture counts as having no importance.
 
 Nodes are merged by aggregations, so a host with very many pages is spread over all tasks.
 """
@@ -54,12 +55,12 @@ def _hashed(text: str) -> int:
 
 
 def _observe(trust_markup: bool, batch: pa.RecordBatch) -> dict:
-    """One row for every element of every page."""
+    """One row for every element of every page. Blocks that differ only in naming their own host are the same."""
     rows = []
     for host, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
         page, blocks = parse_page(html, trust_markup), defaultdict(dict)
         for element, text, size in page.blocks:
-            blocks[element][_hashed(text)] = size
+            blocks[element][_hashed(text.replace(host, ""))] = size
         for element in page.elements:
             place = host, element.path, element.parent and element.parent.path, element.depth, element.label
             words = 0 if element.furniture else element.words, element.branch_words
@@ -72,8 +73,27 @@ def _entropy_over(pages: Column) -> Column:
     return F.log(F.least(pages, F.lit(TEMPLATE_PAGES)))
 
 
+def _block_spreads(observed: DataFrame) -> DataFrame:
+    """The mean entropy of each node's blocks, by words: ``spread`` over its host's pages, ``wide_spread`` over all."""
+    uses = observed.select(*_NODE, F.inline("blocks")).groupBy(*_NODE, "block")
+    blocks = materialize(uses.agg(F.count("*").alias("pages"), F.sum("size").alias("size")))
+    totals = blocks.groupBy("path", "block").agg(F.sum("pages").alias("all_pages"), F.count("*").alias("hosts"))
+    shared = materialize(totals.where(F.col("hosts") > 1).drop("hosts"))
+
+    def mean_entropy(pages: Column) -> Column:
+        return F.sum(_entropy_over(pages) * F.col("size")) / F.sum("size")
+
+    means = [
+        mean_entropy(F.col("pages")).alias("spread"),
+        mean_entropy(F.coalesce("all_pages", "pages")).alias("wide_spread"),
+    ]
+    spreads = materialize(blocks.join(shared, ["path", "block"], "left").groupBy(*_NODE).agg(*means))
+    release(blocks, shared)
+    return spreads
+
+
 def _merged_nodes(observed: DataFrame, min_share: float) -> DataFrame:
-    """The nodes of each host's template with their ``presentation`` and ``content`` importance."""
+    """The nodes of each host's template with their ``presentation`` and ``content`` importance and ``originality``."""
     sums = [F.sum(name).alias(name) for name in ("words", "branch_words")]
     place = [*_NODE, "parent", "depth", "label"]
     styles = observed.groupBy(*place, "style").agg(F.count("*").alias("uses"), *sums)
@@ -84,15 +104,24 @@ def _merged_nodes(observed: DataFrame, min_share: float) -> DataFrame:
     nodes = materialize(nodes.where(F.col("pages") > 1))
     hosts = nodes.where(F.col("depth") == 0).select("host", F.col("pages").alias("host_pages"))
 
-    blocks = observed.select(*_NODE, F.inline("blocks")).groupBy(*_NODE, "block")
-    blocks = blocks.agg(_entropy_over(F.count("*")).alias("entropy"), F.sum("size").alias("size"))
-    spread = blocks.groupBy(*_NODE).agg((F.sum(F.col("entropy") * F.col("size")) / F.sum("size")).alias("spread"))
     template = nodes.join(hosts, "host").where(F.col("pages") >= min_share * F.col("host_pages"))
     importances = {
         "presentation": F.col("presentation") / F.log("host_pages"),
         "content": 1 - or_zero("spread") / _entropy_over(F.col("host_pages")),
+        "originality": 1 - or_zero("wide_spread") / _entropy_over(F.lit(TEMPLATE_PAGES)),
     }
-    return template.join(materialize(spread), _NODE, "left").withColumns(importances).drop("spread", "host_pages")
+    rated = template.join(_block_spreads(observed), _NODE, "left").withColumns(importances)
+    return rated.drop("spread", "wide_spread", "host_pages")
+
+
+def _content_importance(nodes: pa.Table) -> np.ndarray:
+    """Each node's ``content``, but at most its originality as a share of that of the host's richest text.
+
+    A mirror's articles stand on other hosts too, so there a lack of originality tells nothing.
+    """
+    content, originality = (nodes[name].to_numpy().round(9) for name in ("content", "originality"))
+    usual = originality[np.argmax(content * nodes["words"].to_numpy())]
+    return np.minimum(content, originality / usual) if usual > 0 else content
 
 
 def _rate_site(threshold: float, nodes: pa.Table) -> pa.Table:
@@ -100,7 +129,7 @@ def _rate_site(threshold: float, nodes: pa.Table) -> pa.Table:
     nodes = nodes.sort_by([("depth", "descending"), ("path", "ascending")])
     row_of = {path: row for row, path in enumerate(nodes["path"].to_pylist())}
     words, branch_words = nodes["words"].to_numpy(), nodes["branch_words"].to_numpy()
-    content = nodes["content"].to_numpy().round(9)
+    content = _content_importance(nodes)
     variety = (1 - ATTENUATION ** nodes["styles"].to_numpy()) * nodes["presentation"].to_numpy()
     # Words below a node but in none of the template's are particular to their page, and fully important.
     particular, weighted, importance = branch_words - words, content * words, np.zeros(len(nodes))
@@ -125,11 +154,12 @@ def site_style_tree(
 ) -> DataFrame:
     """One row per ``host`` and ``path`` in its template, from all its pages that have any ``html``.
 
-    Beside its ``parent``, ``label`` and counts, a node has its ``presentation``, ``content`` and
-    combined ``importance``, from 0 to 1. It is a ``noisy_branch``, or has ``noisy_text`` of its own, if
-    that is under ``threshold`` times the importance of the host's richest text; so a host whose
-    pages are all alike loses nothing. The template is what two pages and ``min_share`` of all have
-    in common, which bounds it at ``1 / min_share`` times the elements of an average page.
+    Beside its ``parent``, ``label`` and counts, a node has its ``presentation``, its ``content`` within
+    the host, its ``originality`` among all hosts and its combined ``importance``, each from 0 to 1.
+    It is a ``noisy_branch``, or has ``noisy_text`` of its own, if that is under ``threshold`` times
+    the importance of the host's richest text; so a host whose pages are all alike loses nothing.
+    The template is what two pages and ``min_share`` of all have in common, which bounds it at
+    ``1 / min_share`` times the elements of an average page.
     """
     located = pages.select(host_of("url").alias("host"), "html").dropna().where(F.col("html") != "")
     columns = ", ".join(f"{name} {kind}" for name, kind in _OBSERVED.items())
