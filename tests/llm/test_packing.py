@@ -45,6 +45,22 @@ def test_pricing_finds_the_dearest_configuration(seed):
     assert sum(prices[length] * copies for length, copies in best_configuration(prices, counts)) == pytest.approx(best)
 
 
+@pytest.mark.parametrize("gap", [0, 0.01])
+@pytest.mark.parametrize("shortest", [1, 60, 130])
+def test_pricing_keeps_within_its_gap_for_any_number_of_lengths(shortest, gap):
+    chance, lengths = np.random.default_rng(shortest), np.arange(601)
+    for _ in range(20):
+        counts = chance.integers(0, 3, 601) * (lengths >= shortest)
+        hump = np.exp(-(((lengths - chance.integers(150, 300)) / 30) ** 2))
+        prices = lengths * (1 + 0.2 * hump + 0.02 * chance.random(601)) * (counts > 0) * (lengths < 290)
+        best = np.zeros(601)
+        for length in np.repeat(lengths, counts):
+            best[length:] = np.maximum(best[length:], best[:-length] + prices[length])
+        chosen, copies = np.array(best_configuration(prices, counts, gap)).T
+        assert chosen @ copies <= 600 and all(copies <= counts[chosen])
+        assert prices[chosen] @ copies * (1 + gap) >= best[-1] - 1e-9
+
+
 def test_the_fractional_solution_covers_every_length_near_the_optimum():
     histogram = {50: 300, 34: 300, 21: 300, 14: 300}
     amounts = fractional_cover(histogram, 100, rate=0.05)
@@ -64,6 +80,11 @@ def test_short_pieces_go_beside_long_ones_even_if_they_fill_a_sequence_alone():
     assert sequences_in(plan_sequences(histogram, 100), histogram, 100) <= 10_050
 
 
+def test_even_lengths_leave_every_long_piece_a_partner():
+    histogram = dict.fromkeys(range(1, 2048), 200)
+    assert sequences_in(plan_sequences(histogram, 2048), histogram, 2048) <= 2047 * 100 * 1.001
+
+
 @pytest.mark.parametrize("pieces", [1, 30, 3000, 300_000])
 def test_natural_lengths_waste_next_to_nothing(pieces):
     lengths = np.random.default_rng(pieces).lognormal(3.7, 1, pieces).astype(int) % 256 + 1

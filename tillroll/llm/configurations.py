@@ -15,66 +15,100 @@ import numpy as np
 Configuration = tuple[tuple[int, int], ...]
 
 PRICING_STEPS = 4096
-CORE_LENGTHS = 24
-# A low rate insists on full sequences; higher ones learn what a length is worth where some waste can't be avoided.
-LEARNING_RATES = (0.002, 0.05, 0.4)
+PRICING_GAP = 0.01
+FIRST_CORE_LENGTHS = 24
+# Learning rates and premiums. A low rate insists on full sequences; higher ones learn what a length is worth
+# where some waste can't be avoided. A premium saves scarce short pieces for the sequences of long ones.
+ATTEMPTS = ((0.002, 0.0), (0.002, 0.01), (0.05, 0.0), (0.4, 0.0))
 # Rounding slightly less than the whole solution leaves a residue with enough short pieces to pack well.
 ROUNDED_SHARES = (1.0, 0.97, 0.9)
 TOLERANCE = 1e-4
 
 
-def best_configuration(prices: np.ndarray, counts: np.ndarray) -> Configuration:
-    """The configuration of the greatest total price, by the dynamic program for the bounded knapsack.
+class _Knapsack:
+    """The dynamic program for the bounded knapsack: ``best`` is the greatest price that fits each room."""
 
-    Both arrays are indexed by length, up to the capacity. The table is filled for a core of the
-    repeatable lengths with the best price per token, and then combined with one piece of any other
-    length. That is exact while the core holds all repeatable lengths that have a price.
+    def __init__(self, capacity: int):
+        self.best = np.zeros(capacity + 1)
+        self._bundles: list[tuple[int, int, np.ndarray]] = []
+
+    def add(self, length: int, price: float, count: int) -> None:
+        """Allow up to ``count`` pieces of a length, in bundles of 1, 2, 4 and so on."""
+        left, copies = min(count, (len(self.best) - 1) // length), 1
+        while copies := min(copies, left):
+            without, with_bundle = self.best[length * copies :], self.best[: -length * copies] + price * copies
+            self._bundles.append((length, copies, with_bundle > without))
+            np.maximum(without, with_bundle, out=without)
+            left, copies = left - copies, 2 * copies
+
+    def contents(self, room: int) -> Counter[int]:
+        """The copies of each length that make up ``best[room]``."""
+        chosen = Counter()
+        for length, copies, is_taken in reversed(self._bundles):
+            if room >= length * copies and is_taken[room - length * copies]:
+                chosen[length] += copies
+                room -= length * copies
+        return chosen
+
+
+def _price_bound(best: np.ndarray, others: np.ndarray, per_token: float, shortest: int) -> float:
+    """The most that a configuration with two or more of the ``others`` can be worth, beside the ``best`` of the core.
+
+    All but one of those pieces are taken to be divisible, at a price of ``per_token``, and to need
+    at least ``shortest`` tokens.
+    """
+    divisible = per_token * np.arange(len(best))
+    by_room = np.maximum.accumulate(best - divisible)[:-shortest] + divisible[shortest:]
+    return np.max(others[:-shortest] + by_room[::-1], where=others[:-shortest] > 0, initial=0)
+
+
+def best_configuration(prices: np.ndarray, counts: np.ndarray, gap: float = PRICING_GAP) -> Configuration:
+    """A configuration whose total price no other exceeds by more than the share ``gap``.
+
+    Both arrays are indexed by length, up to the capacity. The knapsack is filled for a core of the
+    repeatable lengths with the best price per token, and combined with one piece of any other
+    length. The core doubles until a bound shows that the lengths outside it can't close the gap.
     """
     capacity = len(prices) - 1
-    core = np.flatnonzero(prices[: capacity // 2 + 1])
-    if len(core) > CORE_LENGTHS:
-        core = core[np.argpartition(-prices[core] / core, CORE_LENGTHS)[:CORE_LENGTHS]]
-    bundles = []
-    for length in core.tolist():
-        left, copies = min(int(counts[length]), capacity // length), 1
-        while left:
-            bundles.append((length, min(copies, left)))
-            left, copies = max(left - copies, 0), 2 * copies
-
-    best = np.empty((len(bundles) + 1, capacity + 1))
-    best[0] = 0
-    for (length, copies), before, after in zip(bundles, best, best[1:]):
-        size = length * copies
-        after[:size] = before[:size]
-        np.maximum(before[size:], before[:-size] + prices[length] * copies, out=after[size:])
-
-    others = prices.copy()
-    others[core] = 0
-    single = int(np.argmax(others + best[-1, ::-1]))
-    chosen, room = Counter({single: 1} if others[single] else {}), capacity - single
-    for row, (length, copies) in reversed(list(enumerate(bundles))):
-        if best[row + 1, room] > best[row, room]:
-            chosen[length] += copies
-            room -= length * copies
+    outside = np.flatnonzero(prices[: capacity // 2 + 1])
+    outside = outside[np.argsort(-prices[outside] / outside)]
+    knapsack, others, core_size = _Knapsack(capacity), prices.copy(), 0
+    while True:
+        added, outside = np.split(outside, [max(core_size, FIRST_CORE_LENGTHS)])
+        for length in added.tolist():
+            knapsack.add(length, prices[length], int(counts[length]))
+        others[added], core_size = 0, core_size + len(added)
+        totals = others + knapsack.best[::-1]
+        single = int(np.argmax(totals))
+        if not len(outside):
+            break
+        per_token = prices[outside[0]] / outside[0]
+        if _price_bound(knapsack.best, others, per_token, outside.min()) <= totals[single] * (1 + gap):
+            break
+    chosen = knapsack.contents(capacity - single) + Counter({single: 1} if others[single] else {})
     return tuple(sorted(chosen.items(), reverse=True))
 
 
-def fractional_cover(histogram: Mapping[int, int], capacity: int, rate: float) -> dict[Configuration, float]:
+def fractional_cover(
+    histogram: Mapping[int, int], capacity: int, rate: float, premium: float = 0.0
+) -> dict[Configuration, float]:
     """Solve the program by multiplicative weights, and return the amount of each configuration.
 
-    A length's price starts as its size. Each step adds the dearest configuration until one of its
-    lengths has gained a fixed share of its demand, and shrinks the prices by what they have gained.
-    A length that is covered in full has no price any more.
+    A length's price starts as its size, raised by the share ``premium`` if it is over half a sequence.
+    Each step adds the dearest configuration until one of its lengths has gained a fixed share of its
+    demand, and shrinks the prices by what they have gained. A length that is covered in full has no
+    price any more. Prices are only as exact as the ``rate``, so pricing needn't be more so.
     """
     counts = np.zeros(capacity + 1, np.int64)
     counts[list(histogram)] = list(histogram.values())
     uncovered = (counts > 0).astype(float)
     # A trace of noise mixes short and long lengths in the core, where all would tie.
     prices = np.arange(capacity + 1) * uncovered * (1 + 1e-7 * np.random.default_rng(0).random(capacity + 1))
+    prices[capacity // 2 + 1 :] *= 1 + premium
     step = min(max(len(histogram) / PRICING_STEPS, 1 / 256), 1 / 3)
     amounts: dict[Configuration, float] = defaultdict(float)
     while prices.any():
-        configuration = best_configuration(prices, counts)
+        configuration = best_configuration(prices, counts, max(rate, PRICING_GAP))
         lengths, copies = np.array(configuration).T
         shares = copies / counts[lengths]
         amount = float(np.min(np.minimum(uncovered[lengths], step) / shares))
@@ -135,7 +169,7 @@ def rounded(
 def plan_sequences(histogram: Mapping[int, int], capacity: int) -> list[tuple[Configuration, int]]:
     """Configurations, each with its number of sequences, that hold the histogram in as few as were found.
 
-    Higher learning rates are tried only while the plan is further than ``TOLERANCE`` from a lower bound.
+    Further ``ATTEMPTS`` are made only while the plan is further than ``TOLERANCE`` from a lower bound.
     """
 
     def size(plan: list[tuple[Configuration, int]]) -> int:
@@ -144,8 +178,8 @@ def plan_sequences(histogram: Mapping[int, int], capacity: int) -> list[tuple[Co
     volume = -(-_tokens(tuple(histogram.items())) // capacity)
     bound = max(volume, sum(count for length, count in histogram.items() if 2 * length > capacity))
     plans = []
-    for rate in LEARNING_RATES:
-        amounts = fractional_cover(histogram, capacity, rate)
+    for rate, premium in ATTEMPTS:
+        amounts = fractional_cover(histogram, capacity, rate, premium)
         plans += [rounded(amounts, histogram, capacity, share) for share in ROUNDED_SHARES]
         if min(map(size, plans)) <= bound * (1 + TOLERANCE):
             break
