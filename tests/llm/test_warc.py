@@ -41,6 +41,17 @@ def test_members_are_found_wherever_reads_end(monkeypatch, read_bytes):
     assert found == [b"short", None, contents[3], None, b"short", None]
 
 
+@pytest.mark.parametrize("unit", [crawled(b"text"), b"no record at all "])
+def test_no_more_of_a_member_is_held_than_its_record_announces(monkeypatch, unit):
+    monkeypatch.setattr(warc_records, "READ_BYTES", 64)
+    large = crawled(b"a" * 3 * warc_records.HEAD_BYTES)
+    archive = gzip.compress(unit * (2**24 // len(unit))) + gzip.compress(large)
+    (_, overlong), (_, sound) = gzip_members(io.BytesIO(archive))
+    assert len(overlong) < 2 * warc_records.HEAD_BYTES and sound == large
+    with pytest.raises(DamagedRecord):
+        parse_record(overlong)
+
+
 def test_a_payload_may_look_like_further_records():
     payload = b"\r\n\r\n" + crawled(b"inner")
     record = parse_record(crawled(payload))

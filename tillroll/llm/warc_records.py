@@ -8,12 +8,15 @@ from collections.abc import Iterator, Mapping
 from typing import BinaryIO, NamedTuple
 
 READ_BYTES = 2**16
+# A record's length must be stated within so many of its first bytes.
+HEAD_BYTES = 2**20
 
 _GZIP = 16 + zlib.MAX_WBITS
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _BLANK_LINE = b"\r\n\r\n"
 _HTTP_HEAD_END = re.compile(rb"\r?\n\r?\n|\Z")
 _FOLDED_LINE = re.compile(r"\r\n[ \t]+")
+_STATED_LENGTH = re.compile(rb"\r\ncontent-length\s*:\s*0*(\d{1,18})", re.IGNORECASE)
 _ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 
 
@@ -53,16 +56,31 @@ def _next_magic(stream: BinaryIO, start: int) -> int:
         start += READ_BYTES
 
 
+def _overruns(content: bytearray) -> bool:
+    """Whether the start of a member is already longer than the record that its head announces."""
+    if len(content) <= HEAD_BYTES:
+        return False
+    head_end = max(content.find(_BLANK_LINE, 0, HEAD_BYTES), 0)
+    stated = _STATED_LENGTH.search(content[:head_end])
+    return not stated or len(content) > head_end + int(stated[1]) + 2 * len(_BLANK_LINE)
+
+
 def gzip_members(stream: BinaryIO) -> Iterator[tuple[int, bytes | None]]:
-    """The offset and content of each member. A stretch that can't be decompressed is given once, without content."""
+    """The offset and content of each member. A stretch that can't be decompressed is given once, without content.
+
+    Of a member that overruns its record, as does a file compressed as a whole, only enough is held
+    to show that.
+    """
     offset, pending, in_damage = 0, b"", False
     while pending := pending or stream.read(READ_BYTES):
-        start, inflater, parts = offset, zlib.decompressobj(_GZIP), []
+        start, inflater, content = offset, zlib.decompressobj(_GZIP), bytearray()
         try:
             while not inflater.eof:
                 if not (pending := pending or stream.read(READ_BYTES)):
                     raise zlib.error("the file ends inside a member")
-                parts.append(inflater.decompress(pending))
+                part = inflater.decompress(pending)
+                if not _overruns(content):
+                    content += part
                 offset += len(pending) - len(inflater.unused_data)
                 pending = inflater.unused_data
         except zlib.error:
@@ -72,7 +90,7 @@ def gzip_members(stream: BinaryIO) -> Iterator[tuple[int, bytes | None]]:
             stream.seek(offset)
         else:
             in_damage = False
-            yield start, b"".join(parts)
+            yield start, bytes(content)
 
 
 def _verify(headers: Mapping[str, str], part: str, content: bytes) -> None:
