@@ -33,6 +33,12 @@ def ssh_strings(*strings: bytes) -> bytes:
     return b"".join(len(string).to_bytes(4) + string for string in strings)
 
 
+def packet(tag: int, body: bytes) -> bytes:
+    size = len(body)
+    length = bytes([size]) if size < 192 else (size - 192 + 0xC000).to_bytes(2) if size < 8384 else None
+    return bytes([0xC0 + tag]) + (length or b"\xff" + size.to_bytes(4)) + body
+
+
 def b64(content: bytes) -> str:
     return base64.b64encode(content).decode()
 
@@ -48,6 +54,7 @@ def web_token(header: object, signature_bytes: int) -> str:
 
 ALGORITHM = der(0x30, der(6, b"\x2b\x65\x70"))
 OPENSSH_HEAD = b"openssh-key-v1\0" + ssh_strings(b"none", b"none", b"") + b"\0\0\0\1"
+KEY_PACKET_HEAD = b"\4" + bytes(4) + b"\1"
 KEYS = {
     "rsa": der(0x30, der(2, b"\0"), *integers(8)),
     "dsa": der(0x30, der(2, b"\0"), *integers(5)),
@@ -55,6 +62,7 @@ KEYS = {
     "pkcs8": der(0x30, der(2, b"\0"), ALGORITHM, der(4, der(4, CHANCE.randbytes(32)))),
     "encrypted pkcs8": der(0x30, der(0x30, der(6, b"\x2a"), der(0x30, ALGORITHM)), der(4, CHANCE.randbytes(64))),
     "openssh": OPENSSH_HEAD + ssh_strings(b"p" * 51, b"s" * 136),
+    "openpgp": packet(5, KEY_PACKET_HEAD + CHANCE.randbytes(300)),
 }
 
 
@@ -87,13 +95,40 @@ def test_a_key_whose_lengths_do_not_add_up_is_none(name):
     assert not any(map(private_key_format, [key + b"\0", *(key[:end] for end in range(len(key)))]))
 
 
+@pytest.mark.parametrize("size", [80, 185, 186, 8377, 8378])
+def test_a_key_ring_is_secret_by_its_first_packet_and_not_by_its_label(size):
+    def block(first: bytes) -> str:
+        lines = ["Version: made-up 1.0", "", *textwrap.wrap(b64(first + packet(13, b"nobody")), 64), "=AbCd"]
+        return "\r\n".join(["-----BEGIN PGP PRIVATE KEY BLOCK-----", *lines, "-----END PGP PRIVATE KEY BLOCK-----"])
+
+    body = KEY_PACKET_HEAD + CHANCE.randbytes(size)
+    new_format, old_format = block(packet(5, body)), block(b"\x95" + len(body).to_bytes(2) + body)
+    found = confirmed(f"{new_format} {block(packet(6, body))} {old_format}")
+    assert found == [("private_key", "openpgp", new_format), ("private_key", "openpgp", old_format)]
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\\n"])
+def test_an_encrypted_key_must_fill_the_blocks_of_its_cipher(line_end):
+    def encrypted(size: int) -> str:
+        headers = ["", "Proc-Type: 4,ENCRYPTED", f"DEK-Info: AES-128-CBC,{'A7' * 16}", "", ""]
+        return armoured(CHANCE.randbytes(size), line_end).replace(line_end, line_end.join(headers), 1)
+
+    whole = encrypted(640)
+    assert confirmed(f"{encrypted(632)} {whole} {encrypted(16)}") == [("private_key", "encrypted pem", whole)]
+
+
+@pytest.mark.parametrize("unit", ["-----BEGIN A-----", "\nName: x", "\\", " ", "=", "-----BEGIN A----- Name: "])
+def test_hostile_armour_takes_linear_time(unit):
+    assert find_secrets(f"-----BEGIN A-----{unit * 200_000}-----END A-----") == []
+
+
 def test_lookalikes_are_not_confirmed():
     public_key = der(0x30, ALGORITHM, der(3, CHANCE.randbytes(33)))
     nested = b""
     for _ in range(2000):
         nested = der(0x30, nested)
     tokens = [web_token({"alg": "HS256"}, 31), web_token({"typ": "JWT"}, 32), web_token({"alg": ["HS256"]}, 32)]
-    blobs = [b64(b"\x30" + CHANCE.randbytes(size)) for size in range(15, 400)]
+    blobs = [b64(first + CHANCE.randbytes(size)) for size in range(15, 400) for first in (b"\x30", b"\x94", b"\xc5")]
     others = [armoured(public_key), b64(nested), b64(b"only some harmless words")]
     assert confirmed(" ".join(others + tokens + blobs)) == []
 

@@ -8,6 +8,13 @@ _SEQUENCE, _INTEGER, _OCTETS, _OBJECT_ID = 0x30, 0x02, 0x04, 0x06
 _CONSTRUCTED = 0x20
 _MAX_DEPTH = 12
 _OPENSSH_MAGIC = b"openssh-key-v1\0"
+# OpenPGP (RFC 9580): the tag of a secret key packet, its versions, and the numbers of the public-key algorithms.
+_SECRET_KEY_PACKET = 5
+_PACKET_VERSIONS = (4, 5, 6)
+_PACKET_ALGORITHMS = (1, 2, 3, 16, 17, 18, 19, 22, 25, 26, 27, 28)
+# An encrypted PEM key names its cipher and an initial vector of one block (RFC 1423).
+_CIPHER_AND_VECTOR = re.compile(r"DEK-Info: *[A-Z0-9-]+-CBC,((?:[0-9A-Fa-f]{16}){1,2})\b")
+_MIN_ENCRYPTED_BYTES = 48
 
 # The algorithms of JSON Web Signatures (RFC 7518, RFC 8037), and the shortest signature that any of them makes.
 _SIGNING_ALGORITHM = re.compile("(HS|RS|PS|ES)(256|384|512)|ES256K|EdDSA")
@@ -89,16 +96,51 @@ def _openssh_format(data: bytes) -> str | None:
     return "openssh" if keys and all(sections) and len(sections[-1]) % 8 == 0 and len(rest) in (0, 16) else None
 
 
+def _openpgp_packets(data: bytes) -> list[tuple[int, bytes]]:
+    """The tags and bodies that fill ``data``, in the old or the new packet format."""
+    packets, place = [], 0
+    while place < len(data):
+        kind, first = data[place : place + 2]
+        if not kind & 0x80:
+            raise ValueError("not the start of a packet")
+        if kind & 0x40:
+            tag = kind & 0x3F
+            skipped, width, excess = (0, 1, 0) if first < 192 else (0, 2, 0xC000 - 192) if first < 255 else (1, 4, 0)
+        else:
+            tag, skipped, width, excess = kind >> 2 & 0x0F, 0, 1 << (kind & 3), 0
+        start = place + 1 + skipped + width
+        place = start + int.from_bytes(data[start - width : start]) - excess
+        if not start <= place <= len(data):
+            raise ValueError("a packet overruns the key")
+        packets.append((tag, data[start:place]))
+    return packets
+
+
+def _openpgp_format(data: bytes) -> str | None:
+    (tag, body), *_ = _openpgp_packets(data)
+    version, algorithm = body[0:6:5]
+    is_key = tag == _SECRET_KEY_PACKET and version in _PACKET_VERSIONS and algorithm in _PACKET_ALGORITHMS
+    return "openpgp" if is_key else None
+
+
 def private_key_format(data: bytes) -> str | None:
     """The format of the private key that ``data`` is. Public keys, certificates and cut-off keys have none."""
     try:
         if data.startswith(_OPENSSH_MAGIC):
             return _openssh_format(data)
-        return _der_format(data) if data.startswith(bytes([_SEQUENCE])) else None
+        return _der_format(data) if data.startswith(bytes([_SEQUENCE])) else _openpgp_format(data)
     except ValueError:
         return None
 
 
+def armoured_key_format(label: str, headers: str, data: bytes) -> str | None:
+    """:func:`private_key_format`, or for a key that its ``headers`` call encrypted, whether it fills whole blocks."""
+    if not (vector := _CIPHER_AND_VECTOR.search(headers)):
+        return private_key_format(data)
+    fills_blocks = len(data) >= _MIN_ENCRYPTED_BYTES and len(data) % (len(vector[1]) // 2) == 0
+    return "encrypted pem" if label.endswith("PRIVATE KEY") and fills_blocks else None
+
+
 def token_algorithm(token: str) -> str | None:
     """The algorithm of a signed web token, if its header names one and it has a payload and a signature."""
     header, payload, signature = map(from_base64, token.split("."))

@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.key_formats import decoded, from_base64, private_key_format, token_algorithm
+from tillroll.llm.key_formats import armoured_key_format, decoded, from_base64, private_key_format, token_algorithm
 from tillroll.llm.workers import column_function
 
 PATTERN_KINDS = ("assign", "access", "hex")
@@ -33,8 +33,13 @@ _NAMES = "password|passwd|secret|token|api_?key"
 _ASSIGN = re.compile(rf"""({_NAMES})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile("AKIA[A-Z0-9]{12,}")
 _HEX = re.compile("[0-9a-f]{32,}")
-_ARMOURED = re.compile(r"-----BEGIN ([A-Z0-9 ]+)-----([A-Za-z0-9+/=\s\\]++)-----END \1-----")
-_LINE_BREAKS = re.compile(r"\s|\\+[nr]")
+_LINE_BREAKS = re.compile(r"\s|(?<!\\)\\++[nr]")
+_ARMOURED = re.compile(
+    r"-----BEGIN (?P<label>[A-Z0-9 ]+)-----"
+    r"(?P<headers>(?:(?:\s|\\++[nr])++[A-Za-z][A-Za-z-]*+: (?:(?!-----)[^\r\n\\])*+)*+)"
+    r"(?P<digits>[A-Za-z0-9+/\s\\]++)[A-Za-z0-9+/=\s\\]*+"
+    r"-----END (?P=label)-----"
+)
 _WEB_TOKEN = re.compile(r"(?<![\w-])e[wy][\w-]{10,}+\.[\w-]++\.[\w-]+", re.ASCII)
 _DIGIT_RUN = re.compile(r"(?:0x(?=[0-9A-Fa-f]{20}))?([A-Za-z0-9+/_-]{20,}=*)")
 # Every finding contains one of these. Arrow searches for them at a fraction of the cost of the patterns above.
@@ -71,7 +76,8 @@ def _by_structure(text: str) -> list[Finding]:
         return " " * len(match[0])
 
     def armoured(match: re.Match) -> str:
-        return confirm(match, "private_key", private_key_format(from_base64(_LINE_BREAKS.sub("", match[2]))))
+        data = from_base64(_LINE_BREAKS.sub("", match["digits"]))
+        return confirm(match, "private_key", armoured_key_format(match["label"], match["headers"], data))
 
     rest = _WEB_TOKEN.sub(lambda match: confirm(match, "jwt", token_algorithm(match[0])), _ARMOURED.sub(armoured, text))
     for match in _DIGIT_RUN.finditer(rest):
