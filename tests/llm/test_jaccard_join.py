@@ -11,7 +11,7 @@ from tests.building import frame, rows_of
 from tests.comparing import side_by_side
 from tests.llm.corpus import documents, edited, prose
 from tillroll.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
-from tillroll.llm.shingles import Similarity
+from tillroll.llm.shingles import Similarity, in_chunks
 from tillroll.llm.signatures import set_signatures
 
 
@@ -129,6 +129,21 @@ def test_repeated_and_missing_ids(spark):
     assert rows_of(found) == [(None, 1, None), (3, 1, 3), (5, 1, 3), (5, 2, 3), (7, 2, 3)]
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_a_row_that_makes_up_most_of_the_table_is_spread_over_all_chunks(spark, split_up, doc_id):
+    rows = [(doc_id, prose("repeated", 10))] * 2000 + [(number, prose(number, 10)) for number in range(500)]
+    docs = frame(spark, rows, "doc_id long, text string")
+    dealt, chunks = in_chunks(docs, chunk_bytes=20_000)
+    assert rows_of(dealt, "doc_id", "text") == rows_of(docs)
+    assert max(count for _, count in rows_of(dealt.groupBy("chunk").count())) < 1.5 * len(rows) / chunks
+
+
+def test_every_repeat_of_a_spread_row_gets_its_group(spark):
+    long = prose("repeated", 20_000)
+    docs = frame(spark, [(9, long)] * 100 + [(4, edited(long, 0, 3)), (5, "other")], "doc_id long, text string")
+    assert rows_of(near_duplicate_groups(docs), "doc_id", "component_id") == [(4, 4), (5, 5), *[(9, 4)] * 100]
+
+
 def test_dropping_keeps_other_rows_and_columns_as_they_are(odd_docs):
     kept = drop_near_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns

@@ -23,6 +23,7 @@ from tillroll.llm.runs import bounds_of, flattened, packed
 from tillroll.llm.words import split_words
 from tillroll.llm.workers import SLICE_BYTES, supply_library
 from tillroll.operators.layout import task_count
+from tillroll.sources.scratch import materialize
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -133,6 +134,24 @@ class _Census:
         return pa.table([docs["doc_id"], sizes, *zip(*reduced)], _SETS)
 
 
+def in_chunks(docs: DataFrame, chunk_bytes: int = SLICE_BYTES) -> tuple[DataFrame, int]:
+    """Every ``doc_id`` and ``text`` with its ``chunk``, the same on every read, and the number of chunks.
+
+    Rows are dealt by their hash. The repeats of one that would fill a chunk alone are dealt by a
+    serial number instead, which has to be stored to stay the same.
+    """
+    rows = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("doc_id", "text").alias("lot"))
+    lots = rows.groupBy("lot").agg(F.sum(or_zero(F.octet_length("text")) + 64).alias("bytes"), F.count("*").alias("n"))
+    heavy_lot = F.when((F.col("n") > 1) & (F.col("bytes") > chunk_bytes), F.col("lot")).alias("lot")
+    sizes = materialize(lots.groupBy(heavy_lot).agg(F.sum("bytes").alias("bytes")))
+    size, heavy_lots = sizes.agg(total("bytes"), F.count("lot")).first()
+    if heavy_lots:
+        repeats = rows.join(sizes, "lot", "left_semi").withColumn("lot", F.xxhash64(F.monotonically_increasing_id()))
+        rows = rows.join(sizes, "lot", "left_anti").unionByName(materialize(repeats))
+    chunks = max(-(-size // chunk_bytes), task_count(docs.sparkSession))
+    return rows.select("doc_id", "text", F.pmod("lot", F.lit(chunks)).cast("int").alias("chunk")), chunks
+
+
 def shared_shingles(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """One row per document: ``doc_id``, the ``size`` of its set and, if it may link, what it shares.
 
@@ -140,12 +159,9 @@ def shared_shingles(docs: DataFrame, similarity: Similarity) -> DataFrame:
     value; ``levels`` packs those levels, the base-2 logarithm of the number of documents, rounded
     up. Equal sets have one ``digest``. All three are null if too much of the set is its own.
     """
-    spark = docs.sparkSession
-    supply_library(spark)
-    size = docs.agg(total(or_zero(F.octet_length("text")) + 64)).first()[0]
-    census = _Census(similarity, max(-(-size // SLICE_BYTES), task_count(spark)))
-    chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(census.parts)).cast("int").alias("chunk")
-    texts = docs.select(F.col("doc_id").cast("long"), "text", chunk)
+    supply_library(docs.sparkSession)
+    texts, chunks = in_chunks(docs)
+    census = _Census(similarity, chunks)
     counts = texts.groupBy("chunk").applyInArrow(lambda rows: census.count_chunk(rows), from_arrow_schema(_COUNTS))
     levels = counts.groupBy("bucket").applyInArrow(lambda rows: census.total_bucket(rows), from_arrow_schema(_LEVELS))
     answered = texts.groupBy("chunk").cogroup(levels.groupBy("asked_by"))
