@@ -6,6 +6,7 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.building import frame, rows_of
@@ -14,6 +15,7 @@ from tillroll.llm.configurations import best_configuration, fractional_cover, pl
 from tillroll.llm.packing import assemble_sequences, pack
 from tillroll.llm.queries import pack_documents, packed_sequences
 from tillroll.llm.tokens import token_pieces, vocabulary_file
+from tillroll.operators import ordering
 
 
 def sequences_in(plan, histogram, capacity: int) -> int:
@@ -112,10 +114,22 @@ def test_sequences_hold_every_piece_where_it_was_placed(spark, split_up):
     assert all(sequences[number][4 * offset : 4 * (offset + length)] == ids for number, offset, length, ids in pieces)
 
 
+def test_repeats_of_one_piece_are_numbered_by_several_tasks(spark, split_up, monkeypatch):
+    number_runs, loads = ordering.number_runs, []
+
+    def watched(ranges, *arguments):
+        loads.extend(count for _, count in rows_of(ranges.groupBy(F.spark_partition_id()).count()))
+        return number_runs(ranges, *arguments)
+
+    monkeypatch.setattr(ordering, "number_runs", watched)
+    packed = pack(frame(spark, [(None, 0, 5)] * 3000, "doc_id long, piece int, length int"), 10)
+    assert assert_gapless(packed, 10) == 1500 and max(loads) < 1500
+
+
 def test_odd_pieces(spark):
     rows = [(1, 0, 6, "a"), (1, 0, 6, "a"), (None, None, 4, "b"), (2, 0, None, "c"), (3, 0, 0, "d")]
     pieces = frame(spark, rows, "doc_id long, piece int, length int, position string")
-    packed = pack(pieces.withColumns({"offset": pieces.position, "row": pieces.position}), 10)
+    packed = pack(pieces.withColumns({"offset": pieces.position, "row": pieces.position, "_metadata": pieces.piece}), 10)
     assert rows_of(packed.where("sequence_id IS NULL"), "position", "offset") == [("c", None), ("d", None)]
     assert assert_gapless(packed.dropna(subset="sequence_id"), 10) == 2
     with pytest.raises(ValueError, match="2 pieces are longer"):

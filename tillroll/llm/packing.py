@@ -2,7 +2,7 @@
 
 Only the histogram of lengths leaves the cluster, with at most one row per token of capacity. The
 plan made from it has as many slots of each length as there are pieces, so sorting both by length
-and numbering them pairs every piece with its slot. A very common length spans many tasks.
+and numbering them pairs every piece with its slot. A very common length or key spans many tasks.
 """
 
 from collections.abc import Iterator, Sequence
@@ -53,8 +53,10 @@ def pack(pieces: DataFrame, capacity: int, key: Sequence[str] = ("doc_id", "piec
         sequence, copy = np.divmod(number - starts[run], copies)
         return pa.StructArray.from_arrays([first + sequence, offset + copy * length], ["sequence_id", "offset"])
 
-    wrapped = stored.where(has_tokens).select("length", F.xxhash64(*key).alias("lot"), F.struct("*").alias("row"))
-    placed = with_position(wrapped, ["length", "lot"]).select("row", slot("position").alias("slot"))
+    origin = stored.metadataColumn("_metadata")
+    draws = F.xxhash64(*key).alias("lot"), F.xxhash64(origin["file_name"], origin["row_index"]).alias("repeat")
+    wrapped = stored.where(has_tokens).select("length", *draws, F.struct("*").alias("row"))
+    placed = with_position(wrapped, ["length", "lot", "repeat"]).select("row", slot("position").alias("slot"))
     return placed.select("row.*", "slot.*").unionByName(stored.where(~has_tokens), allowMissingColumns=True)
 
 
