@@ -61,6 +61,13 @@ def test_words_and_stems_are_learned_but_not_the_words_of_copies(spark):
     assert rows_of(drop_toxic(new, lexicon), "doc_id") == [(1,)]
 
 
+def test_rows_that_repeat_an_id_are_one_example(spark):
+    rows = [(number, f"idiot {prose(number, 400)}") for number in range(3)]
+    labels = frame(spark, [(0, 1), (1, 0), (2, 0)], "doc_id long, toxic int")
+    once, often = (frame(spark, rows + rows[:1] * repeats, "doc_id long, text string") for repeats in (0, 50))
+    assert learn_lexicon(often, labels) == learn_lexicon(once, labels)
+
+
 def test_the_whole_text_counts_and_its_length_too(spark):
     long = prose("long", 20_000)
     scores = rows_of(with_toxicity(documents(spark, [f"{long} idiot", long + " idiot" * 200])), "doc_id", "score")

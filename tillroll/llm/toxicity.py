@@ -112,7 +112,8 @@ def learn_lexicon(
 
     At most ``max_examples`` toxic and as many clean documents are read, chosen by a hash of their
     ids, and the ``max_terms`` most telling terms are kept. Null labels are ignored, and a document
-    with several is toxic if any says so. Without examples of both kinds, no term is learned.
+    with several is toxic if any says so. Rows that repeat an id are one example, with the last of
+    their texts in code point order. Without examples of both kinds, no term is learned.
     """
     verdicts = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic"))
     known = materialize(verdicts.join(docs.select("doc_id"), "doc_id", "left_semi"))
@@ -121,7 +122,8 @@ def learn_lexicon(
         for verdict in (True, False)
     )
     chosen = materialize(toxic.union(clean))
-    examples = materialize(spread(docs.select("doc_id", "text").join(chosen, "doc_id"), "doc_id"))
+    texts = docs.select("doc_id", "text").join(chosen, "doc_id").groupBy("doc_id")
+    examples = materialize(spread(texts.agg(F.max("text").alias("text"), F.max("toxic").alias("toxic")), "doc_id"))
     words = materialize(_term_counts(examples))
     lexicon = replace(base, weights={**base.weights, **_telling_terms(words, max_terms)})
     lexicon = replace(lexicon, cut=_best_cut(examples, lexicon))
