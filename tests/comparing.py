@@ -2,7 +2,7 @@
 
 import math
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -51,6 +51,24 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def _steps(plan) -> Iterator:
+    yield plan
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        yield from _steps(plan.executedPlan())
+    elif plan.nodeName().endswith("QueryStage"):
+        yield from _steps(plan.plan())
+    for index in range(plan.children().size()):
+        yield from _steps(plan.children().apply(index))
+
+
+def largest_shuffle(rows: DataFrame, holding: str = "") -> int:
+    """Compute the rows, and return the most that any shuffle ``holding`` a column name or type has moved."""
+    rows.collect()
+    shuffles = [step for step in _steps(rows._jdf.queryExecution().executedPlan()) if step.nodeName() == "Exchange"]
+    chosen = [step for step in shuffles if holding in step.schema().catalogString()]
+    return max((step.metrics().apply("shuffleRecordsWritten").value() for step in chosen), default=0)
+
+
 def assert_scales(rows: DataFrame) -> None:
     """The plan has no join without a key and no step that leaves the JVM."""
     assert not re.findall("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", physical_plan(rows))
