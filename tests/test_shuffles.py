@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.building import basket_sales, rows_of, session_settings
 from tests.comparing import largest_shuffle
-from tillroll.graph import communities
+from tillroll.graph import centrality, communities
 from tillroll.graph.copurchase import BROADCAST_NODES_SETTING, copurchase_graph
 
 # Each basket shares half of its codes with the next one.
@@ -31,3 +31,21 @@ def test_a_community_pass_shuffles_no_links_and_chooses_as_one_that_does(spark,
         choices = communities._choices(graph, links, placed)
         assert largest_shuffle(choices) > LINES
         assert rows_of(choices) == in_place
+
+
+def test_a_page_rank_pass_shuffles_one_row_per_node(sales):
+    graph = copurchase_graph(sales)
+    state = graph.nodes.withColumn("scaled", F.lit(1.0))
+    with graph.links() as links:
+        images = centrality._with_image(graph, links, state, 0.5)
+        assert largest_shuffle(images) == 200
+        assert rows_of(images, "image") == [(39.0,)] * 200
+
+
+def test_edges_are_held_until_their_last_use(sales):
+    graph = copurchase_graph(sales)
+    with graph.held():
+        with graph.links():
+            pass
+        assert largest_shuffle(graph.partner_counts()) == 0
+    assert not graph.edges.storageLevel.useMemory
