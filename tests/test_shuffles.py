@@ -1,16 +1,20 @@
 """Pairs far outnumber lines, so what the basket analyses shuffle has to follow the lines."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import basket_sales, rows_of, session_settings
+from tests.building import basket_sales, frame, line, rows_of, session_settings
 from tests.comparing import largest_shuffle
 from tillroll.graph import centrality, communities
 from tillroll.graph.copurchase import BROADCAST_NODES_SETTING, copurchase_graph
+from tillroll.plans import refresh
+from tillroll.schema import FEED_DELIVERY
 
 # Each basket shares half of its codes with the next one.
 BASKETS = [[f"{number % 200:03d}" for number in range(start, start + 40)] for start in range(0, 200, 20)]
-LINES = 400
+LINES, PAIRS = 400, 5900
 
 
 @pytest.fixture
@@ -49,3 +53,12 @@ def test_edges_are_held_until_their_last_use(sales):
             pass
         assert largest_shuffle(graph.partner_counts()) == 0
     assert not graph.edges.storageLevel.useMemory
+
+
+def test_refreshed_pairs_are_read_without_shuffling_their_texts(spark, sales, tmp_path):
+    late = line(line_id=1, received_at=datetime(2024, 1, 3), invoice_no="0", stock_code="0", description=None)
+    pairs = refresh.refresh(refresh.PRODUCT_PAIRS, frame(spark, [late], FEED_DELIVERY), tmp_path, sales, increments=1)
+    assert largest_shuffle(pairs, "string") < PAIRS / 2
+    rows = rows_of(pairs)
+    assert len(rows) == PAIRS + 40
+    assert rows[:40] == [("0", None, code, "MUG", 1) for code in BASKETS[0]]
