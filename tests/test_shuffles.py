@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from tests.building import basket_sales, frame, line, rows_of, session_settings
 from tests.comparing import largest_shuffle
+from tests.test_baskets import brute_pair_counts, code_baskets
 from tillroll.graph import centrality, communities
 from tillroll.graph.copurchase import BROADCAST_NODES_SETTING, copurchase_graph
+from tillroll.operators import affinity
+from tillroll.operators.layout import PAIRS_PER_TASK_SETTING
 from tillroll.plans import refresh
 from tillroll.schema import FEED_DELIVERY
 
@@ -62,3 +65,20 @@ def test_refreshed_pairs_are_read_without_shuffling_their_texts(spark, sales, tm
     rows = rows_of(pairs)
     assert len(rows) == PAIRS + 40
     assert rows[:40] == [("0", None, code, "MUG", 1) for code in BASKETS[0]]
+
+
+def test_labelled_pairs_are_shuffled_without_their_texts(sales):
+    pairs = affinity.product_affinity(sales)
+    assert largest_shuffle(pairs, "string") < PAIRS / 2
+    assert len(pairs.collect()) == PAIRS
+
+
+def test_an_item_in_every_basket_is_counted_by_many_tasks(spark):
+    contents = [["bag", f"x{number % 30}", f"y{number % 7}"] for number in range(120)]
+    sales = basket_sales(spark, contents)
+    expected = sorted((*pair, count) for pair, count in brute_pair_counts(contents).items())
+    with session_settings(spark, {PAIRS_PER_TASK_SETTING: "30"}):
+        stripes = code_baskets(sales).pair_stripes()
+        assert len(set(rows_of(stripes.rows.where("a = 'bag'"), "lane"))) == 37
+        assert rows_of(stripes.counts("baskets")) == expected
+        assert rows_of(affinity.product_affinity(sales), "item_a_code", "item_b_code", "purchase_count") == expected
