@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from tillroll.graph import centrality, communities
 from tillroll.graph.copurchase import BROADCAST_NODES_SETTING, copurchase_graph
 from tillroll.operators import affinity
 from tillroll.operators.layout import PAIRS_PER_TASK_SETTING
-from tillroll.plans import refresh
+from tillroll.plans import analysis, refresh
 from tillroll.schema import FEED_DELIVERY
 
 # Each basket shares half of its codes with the next one.
@@ -82,3 +83,13 @@ def test_an_item_in_every_basket_is_counted_by_many_tasks(spark):
         assert len(set(rows_of(stripes.rows.where("a = 'bag'"), "lane"))) == 37
         assert rows_of(stripes.counts("baskets")) == expected
         assert rows_of(affinity.product_affinity(sales), "item_a_code", "item_b_code", "purchase_count") == expected
+
+
+@pytest.mark.parametrize(
+    ("settings", "codec"), [({}, "ZSTD"), ({"spark.sql.parquet.compression.codec": "gzip"}, "GZIP")]
+)
+def test_results_are_stored_tightly_or_as_the_session_says(spark, sales, tmp_path, settings, codec):
+    with session_settings(spark, settings):
+        analysis.publish(sales.select("description"), tmp_path, "product_affinity")
+    files = [pq.read_metadata(path) for path in tmp_path.glob("product_affinity/*.parquet")]
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {codec}
