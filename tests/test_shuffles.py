@@ -4,6 +4,7 @@ from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.building import basket_sales, frame, line, rows_of, session_settings
@@ -14,6 +15,7 @@ from tillroll.graph.copurchase import BROADCAST_NODES_SETTING, copurchase_graph
 from tillroll.operators import affinity
 from tillroll.operators.layout import PAIRS_PER_TASK_SETTING
 from tillroll.plans import analysis, refresh
+from tillroll.queries import jobs
 from tillroll.schema import FEED_DELIVERY
 
 # Each basket shares half of its codes with the next one.
@@ -28,6 +30,19 @@ def sales(spark):
         yield basket_sales(spark, BASKETS)
 
 
+def watch_writes(monkeypatch, column: str, holding: str = "") -> list[int]:
+    """A list that gets the :func:`largest_shuffle` of each table with this column as it is written."""
+    sizes, write = [], DataFrameWriter.parquet
+
+    def measure_and_write(writer, *args, **kwargs):
+        if column in writer._df.columns:
+            sizes.append(largest_shuffle(writer._df, holding))
+        write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", measure_and_write)
+    return sizes
+
+
 def test_a_community_pass_shuffles_no_links_and_chooses_as_one_that_does(spark, sales):
     graph = copurchase_graph(sales)
     placed = graph.nodes.withColumn("community", F.col("node") - F.col("node") % 2)
@@ -93,3 +108,12 @@ def test_results_are_stored_tightly_or_as_the_session_says(spark, sales, tmp_pat
         analysis.publish(sales.select("description"), tmp_path, "product_affinity")
     files = [pq.read_metadata(path) for path in tmp_path.glob("product_affinity/*.parquet")]
     assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {codec}
+
+
+def test_the_report_job_shuffles_no_text_per_pair(spark, sales, tmp_path, monkeypatch):
+    lines = [line(invoice_no=str(number), stock_code=code) for number, codes in enumerate(BASKETS) for code in codes]
+    frame(spark, lines).write.parquet(f"{tmp_path}/invoice_lines.parquet")
+    sizes = watch_writes(monkeypatch, "pair_label", "string")
+    points = jobs.build_chart_tables(spark, str(tmp_path))
+    assert 0 < max(sizes) < PAIRS / 2
+    assert rows_of(points.where("chart = 'top_product_pairs'"), "amount") == [(2.0,)] * 15
