@@ -117,3 +117,10 @@ def test_the_report_job_shuffles_no_text_per_pair(spark, sales, tmp_path, monkey
     points = jobs.build_chart_tables(spark, str(tmp_path))
     assert 0 < max(sizes) < PAIRS / 2
     assert rows_of(points.where("chart = 'top_product_pairs'"), "amount") == [(2.0,)] * 15
+
+
+def test_plain_pairs_shuffle_neither_their_texts_nor_any_label(sales):
+    pairs = affinity.product_pairs(sales)
+    assert largest_shuffle(pairs, "string") < PAIRS / 2
+    assert largest_shuffle(pairs, "label") == 0
+    assert {(a, b): count for a, _, b, _, count in pairs.collect()} == brute_pair_counts(BASKETS)
