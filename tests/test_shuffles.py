@@ -12,6 +12,7 @@ from tests.comparing import largest_shuffle
 from tests.test_baskets import brute_pair_counts, code_baskets
 from tillroll.graph import centrality, communities
 from tillroll.graph.copurchase import BROADCAST_NODES_SETTING, copurchase_graph
+from tillroll.models.recommendations import recommend
 from tillroll.operators import affinity
 from tillroll.operators.layout import PAIRS_PER_TASK_SETTING
 from tillroll.plans import analysis, refresh
@@ -124,3 +125,10 @@ def test_plain_pairs_shuffle_neither_their_texts_nor_any_label(sales):
     assert largest_shuffle(pairs, "string") < PAIRS / 2
     assert largest_shuffle(pairs, "label") == 0
     assert {(a, b): count for a, _, b, _, count in pairs.collect()} == brute_pair_counts(BASKETS)
+
+
+def test_recommendations_shuffle_one_row_per_owned_item(sales, monkeypatch):
+    sizes = watch_writes(monkeypatch, "score", "customer_id")
+    one_each = sales.withColumn("customer_id", F.xxhash64("invoice_no", "stock_code"))
+    assert recommend(one_each, k=1).count() == LINES
+    assert max(sizes) == LINES

@@ -9,7 +9,7 @@ from tillroll.models.history import with_age
 from tillroll.operators.affinity import best_proposals, pair_overlaps, proposals
 from tillroll.operators.catalogue import Catalogue
 from tillroll.operators.layout import spread
-from tillroll.operators.ordering import top_per_group, with_position
+from tillroll.operators.ordering import with_position
 from tillroll.operators.prepare import dated
 from tillroll.sources.scratch import materialize
 
@@ -48,7 +48,7 @@ def recommend(sales: DataFrame, k: int = 10, neighbours: int = 10, min_shared: i
     """
     codes = Catalogue.of(sales)
     owned = materialize(codes.numbered("customer_id").distinct())
-    nearest = top_per_group(pair_overlaps(codes, min_shared), neighbours, [F.desc("baskets"), "b"], ["a"])
+    nearest = pair_overlaps(codes, min_shared, neighbours)
     # Chances are added as whole millionths, so that the order of adding never decides a tie.
     chance = F.floor(1e6 * ratio("baskets", F.col("baskets_a") + DAMPING_BASKETS))
     personal = best_proposals(proposals(owned, nearest, chance), k)
