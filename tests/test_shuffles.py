@@ -14,6 +14,7 @@ from tillroll.graph import centrality, communities
 from tillroll.graph.copurchase import BROADCAST_NODES_SETTING, copurchase_graph
 from tillroll.models.recommendations import recommend
 from tillroll.operators import affinity
+from tillroll.operators.giants import top_partners
 from tillroll.operators.layout import PAIRS_PER_TASK_SETTING
 from tillroll.plans import analysis, refresh
 from tillroll.queries import jobs
@@ -132,3 +133,10 @@ def test_recommendations_shuffle_one_row_per_owned_item(sales, monkeypatch):
     one_each = sales.withColumn("customer_id", F.xxhash64("invoice_no", "stock_code"))
     assert recommend(one_each, k=1).count() == LINES
     assert max(sizes) == LINES
+
+
+def test_offers_shuffle_no_row_per_pair_or_proposal(sales):
+    assert largest_shuffle(top_partners(code_baskets(sales), 2)) == LINES
+    offers = affinity.cross_sell_offers(sales.withColumn("customer_id", F.xxhash64("invoice_no", "stock_code")), 1)
+    assert largest_shuffle(offers) == LINES
+    assert rows_of(offers, "score") == [(2,)] * LINES
