@@ -140,3 +140,16 @@ def test_offers_shuffle_no_row_per_pair_or_proposal(sales):
     offers = affinity.cross_sell_offers(sales.withColumn("customer_id", F.xxhash64("invoice_no", "stock_code")), 1)
     assert largest_shuffle(offers) == LINES
     assert rows_of(offers, "score") == [(2,)] * LINES
+
+
+def test_next_orders_shuffle_no_row_per_move(spark, sales):
+    moves = affinity.next_order_affinity(sales.withColumn("customer_id", F.lit(1)), min_steps=1)
+    assert 0 < largest_shuffle(moves, "customer_id") <= LINES
+    assert sum(row.step_count for row in moves.collect()) == 9 * 40 * 40
+
+
+def test_customers_who_always_buy_one_item_count_once(spark):
+    sales = basket_sales(spark, [["bag", str(number)] for number in range(60)])
+    with session_settings(spark, {PAIRS_PER_TASK_SETTING: "20"}):
+        moves = affinity.next_order_affinity(sales.withColumn("customer_id", F.col("customer_id") % 3))
+        assert rows_of(moves) == [("bag", "bag", 57, 3)]

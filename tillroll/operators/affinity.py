@@ -12,6 +12,7 @@ from tillroll.operators.grid import described_totals
 from tillroll.operators.layout import spread, task_count
 from tillroll.operators.ordering import top_per_group, with_position
 from tillroll.operators.prepare import dated
+from tillroll.operators.stripes import Stripes
 from tillroll.schema import PRODUCT
 from tillroll.sources.scratch import materialize
 
@@ -154,10 +155,10 @@ def cross_sell_offers(sales: DataFrame, offers: int = 3, partners: int = 5) -> D
 
 
 def _moves(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """For the tiles of the two orders of each step, every item ``a`` of the first with every ``b`` of the second."""
+    """For the tiles of the two orders of each step, each ``a`` of the first with its ``partners`` in the second."""
     rows = earlier.select("basket", "tile", "items").toDF("basket", "row", "firsts")
-    cells = spread(rows.join(later, "basket"), "basket", "row", "tile")
-    return cells.withColumn("a", F.explode("firsts")).select("basket", "a", F.explode("items").alias("b"))
+    cells = materialize(rows.join(later, "basket").select("basket", "row", "tile", "firsts", "items"))
+    return spread(cells, "basket", "row", "tile").selectExpr("basket", "explode(firsts) AS a", "items AS partners")
 
 
 def _frequent_moves(earlier: DataFrame, later: DataFrame, min_steps: int) -> DataFrame:
@@ -167,9 +168,10 @@ def _frequent_moves(earlier: DataFrame, later: DataFrame, min_steps: int) -> Dat
     large = materialize(large.select("basket", F.greatest("tile_count", "other_count").alias("tile_count")))
     firsts, seconds = (materialize(side.drop("tile_count").join(large, "basket")) for side in (earlier, later))
     proposing, skipped = skip_largest(firsts, min_steps - 1)
-    between = crossed(proposing, seconds).select("basket", "a", F.explode("partners"))
-    proposed = _moves(earlier.join(large, "basket", "left_anti"), later).union(between)
-    return proposed.unionByName(skipped_meetings(proposed.select("a", "b").distinct(), skipped, seconds))
+    proposed = _moves(earlier.join(large, "basket", "left_anti"), later).union(crossed(proposing, seconds))
+    pairs = proposed.join(skipped, "a", "left_semi").selectExpr("a", "explode(partners) AS b").distinct()
+    further = materialize(skipped_meetings(pairs, skipped, seconds))
+    return proposed.union(further.select("basket", "a", F.array("b")))
 
 
 def next_order_affinity(sales: DataFrame, min_steps: int = 3) -> DataFrame:
@@ -191,7 +193,6 @@ def next_order_affinity(sales: DataFrame, min_steps: int = 3) -> DataFrame:
         return contents.select(step.alias("basket"), "tile_count", "tile", "items")
 
     moves = _frequent_moves(steps(0), steps(1), min_steps) if baskets.has_large else _moves(steps(0), steps(1))
-    counts = moves.groupBy("a", "b").agg(
-        F.count("*").alias("step_count"), F.count_distinct("basket.customer_id").alias("customers")
-    )
+    stripes = Stripes.of(moves.select("basket.customer_id", "a", "partners"))
+    counts = stripes.counts("step_count", F.count_distinct("customer_id").alias("customers"))
     return codes.with_codes(counts.where(F.col("step_count") >= min_steps), a="from_code", b="to_code")
