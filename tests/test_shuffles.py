@@ -128,6 +128,19 @@ def test_plain_pairs_shuffle_neither_their_texts_nor_any_label(sales):
     assert {(a, b): count for a, _, b, _, count in pairs.collect()} == brute_pair_counts(BASKETS)
 
 
+def test_plain_pairs_shuffle_no_row_per_pair_and_no_description_per_line(sales, monkeypatch):
+    described = watch_writes(monkeypatch, "items", "desc")
+    pairs = affinity.product_pairs(sales)
+    assert largest_shuffle(pairs) == LINES
+    assert max([*described, largest_shuffle(pairs, "desc")]) == 200
+
+
+def test_more_tasks_need_no_more_copies_of_the_texts(spark, sales):
+    copies = largest_shuffle(affinity.product_pairs(sales), "desc")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "100"}):
+        assert largest_shuffle(affinity.product_pairs(sales), "desc") == copies
+
+
 def test_recommendations_shuffle_one_row_per_owned_item(sales, monkeypatch):
     sizes = watch_writes(monkeypatch, "score", "customer_id")
     one_each = sales.withColumn("customer_id", F.xxhash64("invoice_no", "stock_code"))
